@@ -34,8 +34,33 @@ def with_coords(df: DataFrame, dim: int, features: str = "features",
     return df.select("*", *[arr.getItem(i).alias(n) for i, n in enumerate(coord_names(dim, prefix))])
 
 
+def double_sql(x: float) -> str:
+    """A SQL double literal that reads back as exactly ``x`` (exponent form is double)."""
+    return format(float(x), ".17e")
+
+
+def sqdist_sql(xs: Sequence[str], center: Sequence[float]) -> str:
+    """Squared Euclidean distance as SQL text, summed from the first coordinate to the last.
+
+    The whole expression is parsed in one call, which keeps query construction cheap
+    when a loop rebuilds it every iteration.
+    """
+    terms = []
+    for x, c in zip(xs, center):
+        diff = f"({x} - ({double_sql(c)}))"
+        terms.append(f"{diff} * {diff}")
+    return " + ".join(terms)
+
+
+def sqdist_array_sql(features: str, center: Sequence[float]) -> str:
+    """The same distance with array lambdas, for large k x dim."""
+    arr = "array(" + ", ".join(double_sql(c) for c in center) + ")"
+    return (f"aggregate(zip_with({features}, {arr}, (u, v) -> (u - v) * (u - v)), "
+            f"CAST(0 AS DOUBLE), (acc, t) -> acc + t)")
+
+
 def sqdist_cols(xs: Sequence[Column], center: Sequence[float]) -> Column:
-    """Squared Euclidean distance, summed from the first coordinate to the last."""
+    """Squared Euclidean distance of coordinate columns to a literal center."""
     terms = [(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(xs, center)]
     return reduce(add, terms)
 
@@ -50,13 +75,20 @@ def center_literal(center: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(c)) for c in center])
 
 
-def sqdists_to_centers(features: Column, xs: Sequence[Column] | None,
+def sqdists_sql(features: str, coords: Sequence[str] | None,
+                centers: Sequence[Sequence[float]]) -> list[str]:
+    """One squared-distance SQL expression per literal center."""
+    dim = len(centers[0]) if centers else 0
+    if coords and len(centers) * dim <= UNROLL_LIMIT:
+        return [sqdist_sql(coords, c) for c in centers]
+    return [sqdist_array_sql(features, c) for c in centers]
+
+
+def sqdists_to_centers(features: Column | str, xs: Sequence[str] | None,
                        centers: Sequence[Sequence[float]]) -> list[Column]:
     """One squared-distance expression per center (literal centers)."""
-    dim = len(centers[0]) if centers else 0
-    if xs is not None and len(centers) * dim <= UNROLL_LIMIT:
-        return [sqdist_cols(xs, c) for c in centers]
-    return [sqdist_arrays(features, center_literal(c)) for c in centers]
+    name = features if isinstance(features, str) else "features"
+    return [F.expr(e) for e in sqdists_sql(name, xs, centers)]
 
 
 def vector_key(features: Column, digits: int = 4) -> Column:

@@ -14,7 +14,6 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import scaled_int
 from ..functions.vectors import norm_of_difference
 from .distances import Model, assign
 
@@ -23,15 +22,22 @@ from .distances import Model, assign
 DECIMAL_SLACK = 1e-6
 
 
+EXACT_SUM_LIMIT = 2.0 ** 53
+
+
 def mean_parts(xs: Sequence[Column], digits: int | None, prefix: str = "_m") -> list[Column]:
-    """Aggregate columns from which ``mean_of_parts`` rebuilds exact-or-double means."""
+    """Aggregate columns from which ``mean_of_parts`` rebuilds exact-or-double means.
+
+    Besides the plain sums: the sums of rint(x * 10^digits), which doubles hold
+    exactly below 2^53, and the largest distance of x * 10^digits to an integer.
+    """
     out = [F.count(F.lit(1)).alias(f"{prefix}n")]
     for i, x in enumerate(xs):
         out.append(F.sum(x).alias(f"{prefix}s{i}"))
         if digits is not None:
-            scale = 10.0 ** digits
-            out.append(F.try_sum(scaled_int(x, digits)).alias(f"{prefix}i{i}"))
-            out.append(F.max(F.abs(x * F.lit(scale) - F.round(x * F.lit(scale)))).alias(f"{prefix}e{i}"))
+            scaled = x * F.lit(10.0 ** digits)
+            out.append(F.sum(F.rint(scaled)).alias(f"{prefix}i{i}"))
+            out.append(F.max(F.abs(scaled - F.rint(scaled))).alias(f"{prefix}e{i}"))
     return out
 
 
@@ -44,22 +50,9 @@ def mean_of_parts(dim: int, digits: int | None, prefix: str = "_m") -> list[Colu
         if digits is None:
             out.append(plain)
             continue
-        exact = F.when(F.col(f"{prefix}e{i}") <= DECIMAL_SLACK,
-                       F.col(f"{prefix}i{i}").cast("double") / n / F.lit(10.0 ** digits))
-        out.append(F.coalesce(exact, plain))
-    return out
-
-
-def mean_from_row(row, dim: int, digits: int | None, prefix: str = "_m") -> list[float]:
-    """The same rule on a collected aggregate row (driver side, k rows only)."""
-    n = row[f"{prefix}n"]
-    out = []
-    for i in range(dim):
-        if digits is not None and row[f"{prefix}i{i}"] is not None \
-                and row[f"{prefix}e{i}"] is not None and row[f"{prefix}e{i}"] <= DECIMAL_SLACK:
-            out.append(float(row[f"{prefix}i{i}"]) / n / 10.0 ** digits)
-        else:
-            out.append(float(row[f"{prefix}s{i}"]) / n)
+        ints = F.col(f"{prefix}i{i}")
+        ok = (F.col(f"{prefix}e{i}") <= DECIMAL_SLACK) & (F.abs(ints) < F.lit(EXACT_SUM_LIMIT))
+        out.append(F.when(ok, ints / n / F.lit(10.0 ** digits)).otherwise(plain))
     return out
 
 
@@ -67,8 +60,9 @@ def centroids(df: DataFrame, by: str | Sequence[str], dim: int, features: str =
               digits: int | None = 4) -> DataFrame:
     """``by..., n, center``: size and mean vector of each group (empty groups have no row)."""
     keys = [by] if isinstance(by, str) else list(by)
-    xs = [F.col(features).getItem(i) for i in range(dim)]
-    parts = df.groupBy(*keys).agg(*mean_parts(xs, digits))
+    xs = [F.col(f"_f{i}") for i in range(dim)]
+    flat = df.select(*keys, *[F.col(features).getItem(i).alias(f"_f{i}") for i in range(dim)])
+    parts = flat.groupBy(*keys).agg(*mean_parts(xs, digits))
     return parts.select(*keys, F.col("_mn").alias("n"), F.array(*mean_of_parts(dim, digits)).alias("center"))
 
 

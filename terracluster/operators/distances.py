@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vectors import sqdists_to_centers
+from ..functions.vectors import sqdists_sql, sqdists_to_centers
 
 
 @dataclass(frozen=True)
@@ -55,36 +55,47 @@ def load_model(centers: DataFrame, model_name: str) -> Model:
                     [r["weight"] for r in rows])
 
 
-def _coords(features: str, dim: int) -> list[Column]:
-    arr = F.col(features)
-    return [arr.getItem(i) for i in range(dim)]
+def _coords(features: str, dim: int) -> list[str]:
+    return [f"{features}[{i}]" for i in range(dim)]
 
 
-def sqdist_exprs(model: Model, features: str = "features") -> list[Column]:
-    return sqdists_to_centers(F.col(features), _coords(features, model.dim), model.centers)
+def sqdist_exprs(model: Model, features: str = "features", coords: list[str] | None = None) -> list[Column]:
+    """Squared distance to each center; ``coords`` names per-coordinate columns if present."""
+    return sqdists_to_centers(features, coords or _coords(features, model.dim), model.centers)
 
 
-def nearest_expr(dists: list[Column], ids: Sequence[int]) -> tuple[Column, Column]:
-    """(cluster, sqdist) of the nearest center; the lowest id wins a tie."""
+def nearest_sql(dists: list[str], ids: Sequence[int]) -> tuple[str, str]:
+    """SQL of (cluster, sqdist) of the nearest center; the lowest id wins a tie."""
     if len(dists) == 1:
-        return F.lit(int(ids[0])), dists[0]
-    arr = F.array(*dists)
-    best = F.array_min(arr)
-    pos = F.array_position(arr, best).cast("int") - 1
-    id_arr = F.array(*[F.lit(int(i)) for i in ids])
-    return F.element_at(id_arr, pos + 1), best
+        return str(int(ids[0])), dists[0]
+    arr = "array(" + ", ".join(dists) + ")"
+    best = f"array_min({arr})"
+    pos = f"CAST(array_position({arr}, {best}) AS INT)"
+    if list(ids) == list(range(len(ids))):
+        return f"({pos} - 1)", best
+    id_arr = "array(" + ", ".join(str(int(i)) for i in ids) + ")"
+    return f"element_at({id_arr}, {pos})", best
+
+
+def nearest_expr(dists: list, ids: Sequence[int]) -> tuple[Column, Column]:
+    """(cluster, sqdist) of the nearest center given SQL texts of the distances."""
+    cluster, best = nearest_sql(dists, ids)
+    return F.expr(cluster), F.expr(best)
+
+
+def sqdist_texts(model: Model, features: str = "features", coords: list[str] | None = None) -> list[str]:
+    return sqdists_sql(features, coords or _coords(features, model.dim), model.centers)
 
 
 def distances(df: DataFrame, model: Model, features: str = "features", out: str = "sqdists") -> DataFrame:
     """Add ``sqdists``: element i is the squared distance to the i-th center (ascending id)."""
-    return df.withColumn(out, F.array(*sqdist_exprs(model, features)))
+    return df.withColumn(out, F.expr("array(" + ", ".join(sqdist_texts(model, features)) + ")"))
 
 
 def assign(df: DataFrame, model: Model, features: str = "features") -> DataFrame:
     """Add ``cluster`` (nearest center) and ``sqdist`` (squared distance to it)."""
-    cluster, best = nearest_expr(sqdist_exprs(model, features), model.ids)
-    return df.withColumn("_d", F.struct(cluster.alias("c"), best.alias("d"))).select(
-        *[c for c in df.columns], F.col("_d.c").alias("cluster"), F.col("_d.d").alias("sqdist"))
+    cluster, best = nearest_expr(sqdist_texts(model, features), model.ids)
+    return df.select("*", cluster.alias("cluster"), best.alias("sqdist"))
 
 
 def nearest_two(df: DataFrame, model: Model, features: str = "features") -> DataFrame:
@@ -94,9 +105,8 @@ def nearest_two(df: DataFrame, model: Model, features: str = "features") -> Data
     """
     if model.k < 2:
         raise ValueError("nearest_two needs a model with at least two centers")
-    pairs = [F.struct(d.alias("d"), F.lit(int(i)).alias("id"))
-             for d, i in zip(sqdist_exprs(model, features), model.ids)]
-    ranked = F.slice(F.array_sort(F.array(*pairs)), 1, 2)
+    pairs = [f"named_struct('d', {d}, 'id', {int(i)})" for d, i in zip(sqdist_texts(model, features), model.ids)]
+    ranked = F.expr("slice(array_sort(array(" + ", ".join(pairs) + ")), 1, 2)")
     tmp = df.withColumn("_r", ranked)
     return tmp.select(*df.columns,
                       F.col("_r")[0]["id"].alias("cluster"), F.col("_r")[0]["d"].alias("sqdist"),

@@ -20,8 +20,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.vectors import coord_names, norm_of_difference, sqdists_to_centers, vector_key
-from ..operators.aggregates import mean_from_row, mean_parts
+from ..functions.vectors import coord_names, norm_of_difference, sqdists_sql, vector_key
+from ..operators.aggregates import DECIMAL_SLACK
 from ..operators.distances import Model, nearest_expr
 
 DEFAULT_K = 3
@@ -40,41 +40,87 @@ class FitResult:
         return len(self.trace)
 
 
+# Rows per partition wanted for cached point sets: fewer, fuller partitions cut the
+# per-task overhead of every iteration; a larger input keeps its own partitioning.
+ROWS_PER_PARTITION = 200_000
+EXACT_SUM_LIMIT = 2.0 ** 53
+
+
+@dataclass
+class PointSet:
+    """Cached vectors with one double column per coordinate.
+
+    ``digits`` is set when every coordinate is a multiple of 10^-digits: sums are
+    then taken over the integers rint(x * 10^digits), which doubles hold exactly,
+    so means do not depend on row order or partitioning.
+    """
+    frame: DataFrame
+    dim: int
+    rows: int
+    digits: int | None
+
+    def unpersist(self) -> None:
+        self.frame.unpersist()
+
+
 def prepare_points(df: DataFrame, dim: int, features: str = "features",
-                   keep: Sequence[str] = (), persist: bool = True) -> DataFrame:
-    """The vectors with one double column per coordinate, spread over the cluster and cached.
+                   keep: Sequence[str] = (), digits: int | None = 4) -> PointSet:
+    """Cache the vectors, checking in the same pass how many rows there are and
+    whether every coordinate has at most ``digits`` decimals.
 
-    An input with fewer partitions than the cluster has cores (a single large file)
-    is spread once by round-robin, so every iteration uses every core.
+    An input spread over too few partitions (one large file) or over many nearly
+    empty ones is repartitioned once, round-robin, before the iterations start.
     """
     arr = F.col(features)
-    pts = df.select(*keep, arr.alias("features"),
-                    *[arr.getItem(i).alias(n) for i, n in enumerate(coord_names(dim))])
+    names = coord_names(dim)
+    pts = df.select(*keep, arr.alias("features"), *[arr.getItem(i).alias(n) for i, n in enumerate(names)])
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    checks = [F.count(F.lit(1)).alias("n")]
+    if digits is not None:
+        scale = F.lit(10.0 ** digits)
+        checks += [F.max(F.abs(F.col(n) * scale - F.rint(F.col(n) * scale))).alias(f"e{i}")
+                   for i, n in enumerate(names)]
+    row = pts.agg(*checks).first()
+    rows = int(row["n"])
+    exact = digits
+    if digits is not None and not all(row[f"e{i}"] is not None and row[f"e{i}"] <= DECIMAL_SLACK
+                                      for i in range(dim)):
+        exact = None
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if pts.rdd.getNumPartitions() < cores:
-        pts = pts.repartition(cores)
-    return pts.persist(StorageLevel.MEMORY_AND_DISK) if persist else pts
+    current = pts.rdd.getNumPartitions()
+    wanted = max(1, min(cores, -(-rows // ROWS_PER_PARTITION)))
+    if current < wanted or (current > wanted and rows // max(current, 1) < ROWS_PER_PARTITION // 20):
+        spread = pts.repartition(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+        spread.count()
+        pts.unpersist()
+        pts = spread
+    return PointSet(pts, dim, rows, exact)
+
+
+def _coords(points: DataFrame) -> list[str]:
+    return [c for c in points.columns if c.startswith("_x") and c[2:].isdigit()]
 
 
-def _coords(points: DataFrame) -> list[Column]:
-    return [F.col(c) for c in points.columns if c.startswith("_x") and c[2:].isdigit()]
+def _frame(points) -> DataFrame:
+    return points.frame if isinstance(points, PointSet) else points
 
 
-def assignment(points: DataFrame, model: Model) -> tuple[Column, Column]:
+def assignment(points, model: Model) -> tuple[Column, Column]:
     """(cluster, sqdist) expressions of the nearest center of ``model``."""
-    dists = sqdists_to_centers(F.col("features"), _coords(points) or None, model.centers)
+    frame = _frame(points)
+    dists = sqdists_sql("features", _coords(frame) or None, model.centers)
     return nearest_expr(dists, model.ids)
 
 
-def hash_seeds(points: DataFrame, k: int, digits: int = 4) -> Model:
+def hash_seeds(points, k: int, digits: int = 4) -> Model:
     """The k distinct vectors with the smallest MD5 key, ids 0..k-1 in key order.
 
     One small aggregate per seed: each pass keeps the smallest key above the last
     one found, so no pass shuffles more than one row per task.
     """
     key = vector_key(F.col("features"), digits)
-    keyed = points.select(key.alias("_key"), F.col("features"))
+    keyed = _frame(points).select(key.alias("_key"), F.col("features"))
     seeds, last = [], None
     for _ in range(k):
         rest = keyed if last is None else keyed.filter(F.col("_key") > F.lit(last))
@@ -88,59 +134,117 @@ def hash_seeds(points: DataFrame, k: int, digits: int = 4) -> Model:
     return Model.of(seeds)
 
 
-def lloyd_step(points: DataFrame, model: Model, digits: int | None = 4):
-    """One assignment + update.  Returns (new model, cost before the move, counts by id)."""
-    xs = _coords(points)
-    dim = model.dim
-    if not xs:
-        xs = [F.col("features").getItem(i) for i in range(dim)]
-    cluster, best = assignment(points, model)
-    agg = (points.select(cluster.alias("cluster"), best.alias("sqdist"), *[x.alias(f"_c{i}") for i, x in enumerate(xs)])
-           .groupBy("cluster")
-           .agg(*mean_parts([F.col(f"_c{i}") for i in range(dim)], digits), F.sum("sqdist").alias("cost")))
-    rows = {r["cluster"]: r for r in agg.collect()}
-    centers, cost, counts = [], 0.0, {}
-    for cid, old in zip(model.ids, model.centers):
-        r = rows.get(cid)
-        if r is None:
-            centers.append(old)
-            counts[cid] = 0
-        else:
-            centers.append(tuple(mean_from_row(r, dim, digits)))
-            counts[cid] = r["_mn"]
-    cost = sum(float(rows[c]["cost"]) for c in sorted(rows))
-    return model.with_centers(centers), cost, counts
-
-
-def lloyd(points: DataFrame, start: Model, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
-          digits: int | None = 4) -> FitResult:
+def _combined_pass(points: PointSet, models: dict, with_sums: bool = True):
+    """Assign every row under every model in one pass and aggregate.
+
+    The aggregate groups by the tuple of per-model cluster ids, so one job and one
+    small shuffle (at most the product of the k's rows per task) serve all models;
+    the driver then adds the tuples up per model.  Returns, per model key, a dict
+    cluster -> [n, cost, sum_0, ..., sum_{dim-1}].
+    """
+    frame, dim = points.frame, points.dim
+    keys = sorted(models)
+    xs = [F.col(c) for c in _coords(frame)]
+    sel, aggs = [], [F.count(F.lit(1)).alias("n")]
+    for j, key in enumerate(keys):
+        cluster, best = assignment(frame, models[key])
+        sel += [cluster.alias(f"_k{j}"), best.alias(f"_d{j}")]
+        aggs.append(F.sum(f"_d{j}").alias(f"cost{j}"))
+    if with_sums:
+        scale = None if points.digits is None else F.lit(10.0 ** points.digits)
+        for i, x in enumerate(xs):
+            sel.append(x.alias(f"_c{i}"))
+            value = F.col(f"_c{i}") if scale is None else F.rint(F.col(f"_c{i}") * scale)
+            aggs.append(F.sum(value).alias(f"s{i}"))
+    rows = frame.select(*sel).groupBy(*[f"_k{j}" for j in range(len(keys))]).agg(*aggs).collect()
+    rows.sort(key=lambda r: tuple(r[f"_k{j}"] for j in range(len(keys))))
+    out = {}
+    for j, key in enumerate(keys):
+        per: dict = {}
+        for r in rows:
+            acc = per.setdefault(r[f"_k{j}"], [0, 0.0] + [0.0] * (dim if with_sums else 0))
+            acc[0] += r["n"]
+            acc[1] += float(r[f"cost{j}"])
+            if with_sums:
+                for i in range(dim):
+                    acc[2 + i] += float(r[f"s{i}"])
+        out[key] = per
+    return out
+
+
+def _mean(acc, dim: int, digits: int | None) -> tuple[float, ...]:
+    n = acc[0]
+    if digits is not None and all(abs(acc[2 + i]) < EXACT_SUM_LIMIT for i in range(dim)):
+        return tuple(acc[2 + i] / n / 10.0 ** digits for i in range(dim))
+    if digits is not None:
+        return tuple(acc[2 + i] / 10.0 ** digits / n for i in range(dim))
+    return tuple(acc[2 + i] / n for i in range(dim))
+
+
+def _step_many(points: PointSet, models: dict):
+    stats = _combined_pass(points, models)
+    out = {}
+    for key, model in models.items():
+        per = stats[key]
+        centers = [_mean(per[cid], points.dim, points.digits) if cid in per else old
+                   for cid, old in zip(model.ids, model.centers)]
+        cost = sum(per[c][1] for c in sorted(per))
+        out[key] = (model.with_centers(centers), cost)
+    return out
+
+
+def lloyd_step(points: PointSet, model: Model):
+    """One assignment + update.  Returns (new model, cost before the move)."""
+    return _step_many(points, {0: model})[0]
+
+
+def lloyd_many(points: PointSet, starts: dict, max_iter: int = DEFAULT_MAX_ITER,
+               tol: float = DEFAULT_TOL) -> dict:
+    """Run several independent fits side by side; each stops on its own rule.
+
+    A fit that has converged drops out of later passes.
+    """
+    models = dict(starts)
+    traces = {key: [] for key in models}
+    active = set(models)
+    for it in range(1, max_iter + 1):
+        if not active:
+            break
+        stepped = _step_many(points, {k: models[k] for k in sorted(active)})
+        for key, (new, cost) in stepped.items():
+            shift = max(norm_of_difference(a, b) for a, b in zip(new.centers, models[key].centers))
+            traces[key].append({"iteration": it, "wssse": cost, "max_shift": shift})
+            models[key] = new
+            if shift <= tol:
+                active.discard(key)
+    return {key: FitResult(models[key], traces[key]) for key in models}
+
+
+def lloyd(points: PointSet, start: Model, max_iter: int = DEFAULT_MAX_ITER,
+          tol: float = DEFAULT_TOL) -> FitResult:
     """Iterate until no center moves more than ``tol`` or ``max_iter`` iterations ran.
 
     An empty cluster keeps its center.  ``tol=0`` runs exactly ``max_iter`` iterations
     unless the centers stop moving altogether.
     """
-    model, trace = start, []
-    for it in range(1, max_iter + 1):
-        new, cost, counts = lloyd_step(points, model, digits)
-        shift = max(norm_of_difference(a, b) for a, b in zip(new.centers, model.centers))
-        trace.append({"iteration": it, "wssse": cost, "max_shift": shift})
-        model = new
-        if shift <= tol:
-            break
-    return FitResult(model, trace)
+    return lloyd_many(points, {0: start}, max_iter, tol)[0]
+
+
+def final_counts_many(points, models: dict) -> dict:
+    """Per model: (members of each center, zero included; total cost), one pass for all."""
+    ps = points if isinstance(points, PointSet) else PointSet(points, 0, -1, None)
+    stats = _combined_pass(ps, models, with_sums=False)
+    out = {}
+    for key, model in models.items():
+        per = stats[key]
+        counts = {cid: (per[cid][0] if cid in per else 0) for cid in model.ids}
+        out[key] = (counts, sum(per[c][1] for c in sorted(per)))
+    return out
 
 
-def final_counts(points: DataFrame, model: Model) -> tuple[dict[int, int], float]:
+def final_counts(points, model: Model) -> tuple[dict[int, int], float]:
     """Members of each center (zero included) and the total cost, in one pass."""
-    cluster, best = assignment(points, model)
-    rows = (points.select(cluster.alias("cluster"), best.alias("sqdist"))
-            .groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("sqdist").alias("cost"))
-            .collect())
-    counts = {cid: 0 for cid in model.ids}
-    for r in rows:
-        counts[r["cluster"]] = r["n"]
-    cost = sum(float(r["cost"]) for r in sorted(rows, key=lambda r: r["cluster"]))
-    return counts, cost
+    return final_counts_many(points, {0: model})[0]
 
 
 def summary_frame(spark: SparkSession, model: Model, counts: dict[int, int],
@@ -154,32 +258,33 @@ def summary_frame(spark: SparkSession, model: Model, counts: dict[int, int],
     return spark.createDataFrame(rows, schema)
 
 
-def fit(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
-        init: str | Model = "hash", seed: int = 42, digits: int | None = 4) -> FitResult:
+def fit(points: PointSet, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
+        init: str | Model = "hash", seed: int = 42) -> FitResult:
     """Fit k-means.  ``init``: ``"hash"``, ``"parallel"`` (MLlib k-means||) or a start model."""
     if isinstance(init, Model):
-        return lloyd(points, init, max_iter, tol, digits)
+        return lloyd(points, init, max_iter, tol)
     if init == "hash":
-        return lloyd(points, hash_seeds(points, k), max_iter, tol, digits)
+        return lloyd(points, hash_seeds(points, k), max_iter, tol)
     if init == "parallel":
         return fit_parallel(points, k, max_iter, tol, seed)
     raise ValueError(f"unknown init {init!r}")
 
 
-def fit_parallel(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
+def fit_parallel(points: PointSet, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                  tol: float = DEFAULT_TOL, seed: int = 42) -> FitResult:
     """MLlib k-means with k-means|| seeding; cluster ids follow MLlib's center order."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vec = points.select(array_to_vector("features").alias("v"))
+    vec = _frame(points).select(array_to_vector("features").alias("v"))
     km = KMeans(featuresCol="v", k=k, maxIter=max_iter, tol=tol, seed=seed, initMode="k-means||")
     fitted = km.fit(vec)
     centers = [[float(x) for x in c] for c in fitted.clusterCenters()]
     return FitResult(Model.of(centers), [{"iteration": fitted.summary.numIter}])
 
 
-def members(points: DataFrame, model: Model, cluster: int) -> DataFrame:
+def members(points, model: Model, cluster: int) -> DataFrame:
     """The rows whose nearest center is ``cluster``."""
-    cid, _ = assignment(points, model)
-    return points.filter(cid == F.lit(int(cluster)))
+    frame = _frame(points)
+    cid, _ = assignment(frame, model)
+    return frame.filter(cid == F.lit(int(cluster)))

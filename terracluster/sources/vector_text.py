@@ -25,18 +25,22 @@ def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_vectors(df: DataFrame, line: str = "line", dim: int = 5,
                   keep: tuple[str, ...] = ("vec_line_id",)) -> DataFrame:
-    """Per input row: kept columns, ``valid``, ``reason`` and ``features`` (null unless valid)."""
+    """Per input row: kept columns, ``valid``, ``reason`` and ``features`` (null unless valid).
+
+    The width is fixed, so the per-token checks are unrolled into plain expressions
+    (no array lambdas) and stay inside generated code.
+    """
     body = trim_blanks(F.col(line))
     tokens = F.split(body, r"[ \t]+", -1)
-    values = F.transform(tokens, lambda t: finite_double(t))
-    n_tokens = F.size(tokens)
-    all_ok = F.forall(values, lambda v: v.isNotNull())
+    values = [finite_double(F.get(tokens, i)) for i in range(dim)]
+    all_ok = values[0].isNotNull()
+    for v in values[1:]:
+        all_ok = all_ok & v.isNotNull()
     reason = (F.when(body == "", F.lit(EMPTY))
-              .when(n_tokens != dim, F.lit(WIDTH))
+              .when(F.size(tokens) != dim, F.lit(WIDTH))
               .when(~all_ok, F.lit(BAD_NUMBER)))
-    parsed = df.select(*keep, reason.alias("reason"), values.alias("_values"))
-    return parsed.select(*keep, F.col("reason").isNull().alias("valid"), "reason",
-                         F.when(F.col("reason").isNull(), F.col("_values")).alias("features"))
+    features = F.when(reason.isNull(), F.array(*values))
+    return df.select(*keep, reason.isNull().alias("valid"), reason.alias("reason"), features.alias("features"))
 
 
 def valid_vectors(df: DataFrame, line: str = "line", dim: int = 5,
