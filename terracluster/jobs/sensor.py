@@ -137,8 +137,12 @@ def cluster_share_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per local hour of day and cluster (unparseable times left out)."""
     scored = _scored(spark, data_dir, keep=())
-    ts = F.try_to_timestamp(F.col("local_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    return (scored.select(F.hour(ts).alias("hour"), "cluster").filter(F.col("hour").isNotNull())
+    text = F.col("local_time")
+    ts = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    # The hour is read from the text itself, so the session time zone plays no part.
+    hour = F.when(ts.isNotNull() & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+                  F.substring(text, 12, 2).cast("int"))
+    return (scored.select(hour.alias("hour"), "cluster").filter(F.col("hour").isNotNull())
             .groupBy("hour", "cluster").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -185,3 +189,19 @@ def fit_kmeans_given_centers(spark: SparkSession, data_dir: str) -> DataFrame:
         return km.summary_frame(spark, result.model, counts)
     finally:
         pts.unpersist()
+
+
+def cluster_readings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Which k groups do the readings form, and how large and tight is each?
+
+    Valid log rows, scaled, k-means from the hash start; one row per cluster with its
+    center, member count and the total cost.
+    """
+    sr = scaled_readings(spark, data_dir, keep=())
+    pts = km.prepare_points(sr.frame, DIM)
+    try:
+        model = km.fit(pts, k=k, init="hash").model
+        counts, cost = km.final_counts(pts, model)
+        return km.summary_frame(spark, model, counts, cost)
+    finally:
+        pts.unpersist()
