@@ -11,6 +11,8 @@ from functools import reduce
 from operator import add
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,3 +112,29 @@ def bracket_text(features: Column) -> Column:
 def norm_of_difference(a: Sequence[float], b: Sequence[float]) -> float:
     """Euclidean distance of two small driver-side vectors (model parameters only)."""
     return sum((float(x) - float(y)) ** 2 for x, y in zip(a, b)) ** 0.5
+
+
+def nearest_center_udf(centers: Sequence[Sequence[float]], ids: Sequence[int]):
+    """A pandas UDF of ``features`` giving ``struct<cluster int, sqdist double>``.
+
+    For wide vectors, where unrolled arithmetic would make generated code too large
+    and array lambdas run row by row, each Arrow batch is compared with the centers
+    in NumPy.  Squared distances are summed from the first coordinate to the last, as
+    the SQL form does, and the lowest id wins a tie.
+    """
+    c = np.asarray(centers, dtype=np.float64)
+    id_arr = np.asarray(ids, dtype=np.int32)
+
+    @F.pandas_udf("struct<cluster int, sqdist double>")
+    def nearest(features: pd.Series) -> pd.DataFrame:
+        if len(features) == 0:
+            return pd.DataFrame({"cluster": pd.Series([], dtype="int32"), "sqdist": pd.Series([], dtype="float64")})
+        x = np.stack(features.to_numpy())
+        d = np.zeros((x.shape[0], c.shape[0]))
+        for i in range(c.shape[1]):
+            diff = x[:, i:i + 1] - c[None, :, i]
+            d += diff * diff
+        best = d.argmin(axis=1)
+        return pd.DataFrame({"cluster": id_arr[best], "sqdist": d[np.arange(len(best)), best]})
+
+    return nearest

@@ -16,13 +16,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.vectors import coord_names, norm_of_difference, sqdists_sql, vector_key
+from ..functions.vectors import (UNROLL_LIMIT, coord_names, nearest_center_udf, norm_of_difference,
+                                 sqdists_sql, vector_key)
 from ..operators.aggregates import DECIMAL_SLACK
-from ..operators.distances import Model, nearest_expr
+from ..operators.distances import Model, nearest_expr, nearest_sql
 
 DEFAULT_K = 3
 DEFAULT_MAX_ITER = 30
@@ -63,6 +66,12 @@ class PointSet:
         self.frame.unpersist()
 
 
+# Vectors up to this width also get one double column per coordinate, so that
+# distances are unrolled arithmetic in generated code; wider vectors stay arrays and
+# each pass compares them with the centers batch by batch in NumPy.
+MAX_UNROLLED_DIM = 16
+
+
 def prepare_points(df: DataFrame, dim: int, features: str = "features",
                    keep: Sequence[str] = (), digits: int | None = 4) -> PointSet:
     """Cache the vectors, checking in the same pass how many rows there are and
@@ -72,19 +81,24 @@ def prepare_points(df: DataFrame, dim: int, features: str = "features",
     empty ones is repartitioned once, round-robin, before the iterations start.
     """
     arr = F.col(features)
-    names = coord_names(dim)
+    names = coord_names(dim) if dim <= MAX_UNROLLED_DIM else []
     pts = df.select(*keep, arr.alias("features"), *[arr.getItem(i).alias(n) for i, n in enumerate(names)])
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     checks = [F.count(F.lit(1)).alias("n")]
     if digits is not None:
         scale = F.lit(10.0 ** digits)
-        checks += [F.max(F.abs(F.col(n) * scale - F.rint(F.col(n) * scale))).alias(f"e{i}")
-                   for i, n in enumerate(names)]
+        if names:
+            checks += [F.max(F.abs(F.col(n) * scale - F.rint(F.col(n) * scale))).alias(f"e{i}")
+                       for i, n in enumerate(names)]
+        else:
+            worst = F.aggregate(F.col("features"), F.lit(0.0),
+                                lambda acc, x: F.greatest(acc, F.abs(x * scale - F.rint(x * scale))))
+            checks.append(F.max(worst).alias("e0"))
     row = pts.agg(*checks).first()
     rows = int(row["n"])
     exact = digits
     if digits is not None and not all(row[f"e{i}"] is not None and row[f"e{i}"] <= DECIMAL_SLACK
-                                      for i in range(dim)):
+                                      for i in range(len(names) or 1)):
         exact = None
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -109,6 +123,9 @@ def _frame(points) -> DataFrame:
 def assignment(points, model: Model) -> tuple[Column, Column]:
     """(cluster, sqdist) expressions of the nearest center of ``model``."""
     frame = _frame(points)
+    if _is_wide({0: model}):
+        udf = nearest_center_udf(model.centers, model.ids)
+        return udf("features")["cluster"], udf("features")["sqdist"]
     dists = sqdists_sql("features", _coords(frame) or None, model.centers)
     return nearest_expr(dists, model.ids)
 
@@ -134,6 +151,74 @@ def hash_seeds(points, k: int, digits: int = 4) -> Model:
     return Model.of(seeds)
 
 
+def _is_wide(models: dict) -> bool:
+    return any(m.dim > MAX_UNROLLED_DIM or m.k * m.dim > UNROLL_LIMIT for m in models.values())
+
+
+def _wide_partials(frame: DataFrame, models: dict, keys: list, dim: int, digits: int | None,
+                   with_sums: bool) -> DataFrame:
+    """Per partition, one row per (model, cluster) met: members, cost and coordinate sums.
+
+    Each Arrow batch is compared with every center in NumPy, summing squared
+    differences from the first coordinate to the last; the lowest id wins a tie
+    (ids ascend, and argmin keeps the first minimum).  Only these partial rows, at
+    most k per model and partition, leave the task.
+    """
+    cs = [np.asarray(models[key].centers, dtype=np.float64) for key in keys]
+    ids = [np.asarray(models[key].ids, dtype=np.int64) for key in keys]
+    scale = None if digits is None else 10.0 ** digits
+    sums = [f"s{i}" for i in range(dim)] if with_sums else []
+    schema = "m int, cluster int, n bigint, cost double" + "".join(f", {s} double" for s in sums)
+
+    def partial(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            xs = x if scale is None else np.rint(x * scale)
+            for j, c in enumerate(cs):
+                d = np.zeros((x.shape[0], c.shape[0]))
+                for i in range(c.shape[1]):
+                    diff = x[:, i:i + 1] - c[None, :, i]
+                    d += diff * diff
+                best = d.argmin(axis=1)
+                cost = d[np.arange(len(best)), best]
+                for b in np.unique(best):
+                    hit = best == b
+                    prev = acc.get((j, int(b)))
+                    part = [int(hit.sum()), float(cost[hit].sum())]
+                    vec = xs[hit].sum(axis=0) if with_sums else None
+                    if prev is None:
+                        acc[(j, int(b))] = [part[0], part[1], vec]
+                    else:
+                        prev[0] += part[0]
+                        prev[1] += part[1]
+                        if with_sums:
+                            prev[2] = prev[2] + vec
+        rows = []
+        for (j, b), (n, cost, vec) in sorted(acc.items()):
+            rows.append([j, int(ids[j][b]), n, cost] + ([float(v) for v in vec] if with_sums else []))
+        cols = ["m", "cluster", "n", "cost"] + sums
+        yield pd.DataFrame(rows, columns=cols).astype({"m": "int32", "cluster": "int32", "n": "int64"})
+
+    parts = frame.select("features").mapInPandas(partial, schema)
+    return (parts.groupBy("m", "cluster")
+            .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(s).alias(s) for s in sums]))
+
+
+def _wide_pass(points: PointSet, models: dict, with_sums: bool):
+    keys = sorted(models)
+    rows = _wide_partials(points.frame, models, keys, points.dim, points.digits, with_sums).collect()
+    out = {key: {} for key in keys}
+    for r in sorted(rows, key=lambda r: (r["m"], r["cluster"])):
+        acc = [int(r["n"]), float(r["cost"])]
+        if with_sums:
+            acc += [float(r[f"s{i}"]) for i in range(points.dim)]
+        out[keys[r["m"]]][r["cluster"]] = acc
+    return out
+
+
 def _combined_pass(points: PointSet, models: dict, with_sums: bool = True):
     """Assign every row under every model in one pass and aggregate.
 
@@ -142,20 +227,31 @@ def _combined_pass(points: PointSet, models: dict, with_sums: bool = True):
     the driver then adds the tuples up per model.  Returns, per model key, a dict
     cluster -> [n, cost, sum_0, ..., sum_{dim-1}].
     """
+    if _is_wide(models):
+        return _wide_pass(points, models, with_sums)
     frame, dim = points.frame, points.dim
     keys = sorted(models)
     xs = [F.col(c) for c in _coords(frame)]
-    sel, aggs = [], [F.count(F.lit(1)).alias("n")]
+    # Distances first, one column each; the nearest center is then picked from those
+    # columns, so no distance expression is repeated inside another.
+    dist_cols, pick = [], []
     for j, key in enumerate(keys):
-        cluster, best = assignment(frame, models[key])
-        sel += [cluster.alias(f"_k{j}"), best.alias(f"_d{j}")]
-        aggs.append(F.sum(f"_d{j}").alias(f"cost{j}"))
+        model = models[key]
+        texts = sqdists_sql("features", _coords(frame) or None, model.centers)
+        names = [f"_q{j}_{c}" for c in range(len(texts))]
+        dist_cols += [F.expr(t).alias(n) for t, n in zip(texts, names)]
+        cluster, best = nearest_sql(names, model.ids)
+        pick += [F.expr(cluster).alias(f"_k{j}"), F.expr(best).alias(f"_d{j}")]
+    coord_cols = [x.alias(f"_c{i}") for i, x in enumerate(xs)] if with_sums else []
+    staged = frame.select(*coord_cols, *dist_cols)
+    sel = pick + ([F.col(f"_c{i}") for i in range(len(xs))] if with_sums else [])
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(f"_d{j}").alias(f"cost{j}") for j in range(len(keys))]
     if with_sums:
         scale = None if points.digits is None else F.lit(10.0 ** points.digits)
-        for i, x in enumerate(xs):
-            sel.append(x.alias(f"_c{i}"))
+        for i in range(len(xs)):
             value = F.col(f"_c{i}") if scale is None else F.rint(F.col(f"_c{i}") * scale)
             aggs.append(F.sum(value).alias(f"s{i}"))
+    frame = staged
     rows = frame.select(*sel).groupBy(*[f"_k{j}" for j in range(len(keys))]).agg(*aggs).collect()
     rows.sort(key=lambda r: tuple(r[f"_k{j}"] for j in range(len(keys))))
     out = {}
