@@ -222,9 +222,10 @@ def _wide_pass(points: PointSet, models: dict, with_sums: bool):
 def _combined_pass(points: PointSet, models: dict, with_sums: bool = True):
     """Assign every row under every model in one pass and aggregate.
 
-    The aggregate groups by the tuple of per-model cluster ids, so one job and one
-    small shuffle (at most the product of the k's rows per task) serve all models;
-    the driver then adds the tuples up per model.  Returns, per model key, a dict
+    Each row yields one (model, cluster, distance) triple per model (a ``stack``
+    generator inside the same generated stage), and one hash aggregate by (model,
+    cluster) with a map-side partial step serves all models: a task shuffles at
+    most the sum of the k's rows.  Returns, per model key, a dict
     cluster -> [n, cost, sum_0, ..., sum_{dim-1}].
     """
     if _is_wide(models):
@@ -242,29 +243,26 @@ def _combined_pass(points: PointSet, models: dict, with_sums: bool = True):
         dist_cols += [F.expr(t).alias(n) for t, n in zip(texts, names)]
         cluster, best = nearest_sql(names, model.ids)
         pick += [F.expr(cluster).alias(f"_k{j}"), F.expr(best).alias(f"_d{j}")]
-    coord_cols = [x.alias(f"_c{i}") for i, x in enumerate(xs)] if with_sums else []
-    staged = frame.select(*coord_cols, *dist_cols)
-    sel = pick + ([F.col(f"_c{i}") for i in range(len(xs))] if with_sums else [])
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(f"_d{j}").alias(f"cost{j}") for j in range(len(keys))]
-    if with_sums:
-        scale = None if points.digits is None else F.lit(10.0 ** points.digits)
-        for i in range(len(xs)):
-            value = F.col(f"_c{i}") if scale is None else F.rint(F.col(f"_c{i}") * scale)
-            aggs.append(F.sum(value).alias(f"s{i}"))
-    frame = staged
-    rows = frame.select(*sel).groupBy(*[f"_k{j}" for j in range(len(keys))]).agg(*aggs).collect()
-    rows.sort(key=lambda r: tuple(r[f"_k{j}"] for j in range(len(keys))))
-    out = {}
-    for j, key in enumerate(keys):
-        per: dict = {}
-        for r in rows:
-            acc = per.setdefault(r[f"_k{j}"], [0, 0.0] + [0.0] * (dim if with_sums else 0))
-            acc[0] += r["n"]
-            acc[1] += float(r[f"cost{j}"])
-            if with_sums:
-                for i in range(dim):
-                    acc[2 + i] += float(r[f"s{i}"])
-        out[key] = per
+    n_sums = len(xs) if with_sums else 0
+    coord_cols = [x.alias(f"_c{i}") for i, x in enumerate(xs)][:n_sums]
+    picked = frame.select(*coord_cols, *dist_cols).select(*pick, *[f"_c{i}" for i in range(n_sums)])
+    if len(keys) == 1:
+        long = picked.select(F.lit(0).alias("_m"), F.col("_k0").alias("_k"), F.col("_d0").alias("_d"),
+                             *[f"_c{i}" for i in range(n_sums)])
+    else:
+        triples = ", ".join(f"{j}, _k{j}, _d{j}" for j in range(len(keys)))
+        long = picked.select(F.expr(f"stack({len(keys)}, {triples}) AS (_m, _k, _d)"),
+                             *[f"_c{i}" for i in range(n_sums)])
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost")]
+    scale = None if points.digits is None else F.lit(10.0 ** points.digits)
+    for i in range(n_sums):
+        value = F.col(f"_c{i}") if scale is None else F.rint(F.col(f"_c{i}") * scale)
+        aggs.append(F.sum(value).alias(f"s{i}"))
+    rows = long.groupBy("_m", "_k").agg(*aggs).collect()
+    out = {key: {} for key in keys}
+    for r in sorted(rows, key=lambda r: (r["_m"], r["_k"])):
+        out[keys[r["_m"]]][r["_k"]] = ([int(r["n"]), float(r["cost"])]
+                                       + [float(r[f"s{i}"]) for i in range(n_sums)])
     return out
 
 
