@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from typing import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +123,7 @@ def _frame(points) -> DataFrame:
 def assignment(points, model: Model) -> tuple[Column, Column]:
     """(cluster, sqdist) expressions of the nearest center of ``model``."""
     frame = _frame(points)
-    if _is_wide({0: model}):
+    if _in_numpy({0: model}):
         udf = nearest_center_udf(model.centers, model.ids)
         return udf("features")["cluster"], udf("features")["sqdist"]
     dists = sqdists_sql("features", _coords(frame) or None, model.centers)
@@ -133,33 +133,45 @@ def assignment(points, model: Model) -> tuple[Column, Column]:
 def hash_seeds(points, k: int, digits: int = 4) -> Model:
     """The k distinct vectors with the smallest MD5 key, ids 0..k-1 in key order.
 
-    One small aggregate per seed: each pass keeps the smallest key above the last
-    one found, so no pass shuffles more than one row per task.
+    Each pass is an ordered limit (a per-partition top-N merged on the driver, no
+    shuffle of rows) of the 4k smallest keys above the last one seen; a further
+    pass is needed only when repeated vectors leave fewer than k distinct keys.
     """
     key = vector_key(F.col("features"), digits)
     keyed = _frame(points).select(key.alias("_key"), F.col("features"))
-    seeds, last = [], None
-    for _ in range(k):
+    seeds, seen, last = [], set(), None
+    while len(seeds) < k:
         rest = keyed if last is None else keyed.filter(F.col("_key") > F.lit(last))
-        row = rest.agg(F.min("_key").alias("key"), F.min_by("features", "_key").alias("v")).first()
-        if row["key"] is None:
+        rows = rest.orderBy("_key").limit(4 * k).collect()
+        if not rows:
             break
-        seeds.append([float(x) for x in row["v"]])
-        last = row["key"]
+        for r in rows:
+            if r["_key"] not in seen and len(seeds) < k:
+                seen.add(r["_key"])
+                seeds.append([float(x) for x in r["features"]])
+        last = rows[-1]["_key"]
     if not seeds:
         raise ValueError("no vectors to seed from")
     return Model.of(seeds)
 
 
-def _is_wide(models: dict) -> bool:
-    return any(m.dim > MAX_UNROLLED_DIM or m.k * m.dim > UNROLL_LIMIT for m in models.values())
+def _in_numpy(models: dict) -> bool:
+    """Wide vectors, or several models in one pass: compare in NumPy batches.
+
+    Centers are literals of generated code, so each iteration compiles a new stage;
+    for one narrow model that is cheap, but k x dim terms over several models make
+    the compile, repeated every iteration, cost more than the pass itself.
+    """
+    return len(models) > 1 or any(m.dim > MAX_UNROLLED_DIM or m.k * m.dim > UNROLL_LIMIT
+                                  for m in models.values())
 
 
 def _wide_partials(frame: DataFrame, models: dict, keys: list, dim: int, digits: int | None,
                    with_sums: bool) -> DataFrame:
     """Per partition, one row per (model, cluster) met: members, cost and coordinate sums.
 
-    Each Arrow batch is compared with every center in NumPy, summing squared
+    Each Arrow batch (its vectors flattened to one matrix without a copy per row)
+    is compared with every center in NumPy, summing squared
     differences from the first coordinate to the last; the lowest id wins a tie
     (ids ascend, and argmin keeps the first minimum).  Only these partial rows, at
     most k per model and partition, leave the task.
@@ -167,15 +179,16 @@ def _wide_partials(frame: DataFrame, models: dict, keys: list, dim: int, digits:
     cs = [np.asarray(models[key].centers, dtype=np.float64) for key in keys]
     ids = [np.asarray(models[key].ids, dtype=np.int64) for key in keys]
     scale = None if digits is None else 10.0 ** digits
+    width = cs[0].shape[1]
     sums = [f"s{i}" for i in range(dim)] if with_sums else []
     schema = "m int, cluster int, n bigint, cost double" + "".join(f", {s} double" for s in sums)
 
     def partial(batches):
         acc: dict = {}
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
             xs = x if scale is None else np.rint(x * scale)
             for j, c in enumerate(cs):
                 d = np.zeros((x.shape[0], c.shape[0]))
@@ -186,23 +199,21 @@ def _wide_partials(frame: DataFrame, models: dict, keys: list, dim: int, digits:
                 cost = d[np.arange(len(best)), best]
                 for b in np.unique(best):
                     hit = best == b
-                    prev = acc.get((j, int(b)))
-                    part = [int(hit.sum()), float(cost[hit].sum())]
-                    vec = xs[hit].sum(axis=0) if with_sums else None
-                    if prev is None:
-                        acc[(j, int(b))] = [part[0], part[1], vec]
-                    else:
-                        prev[0] += part[0]
-                        prev[1] += part[1]
-                        if with_sums:
-                            prev[2] = prev[2] + vec
-        rows = []
-        for (j, b), (n, cost, vec) in sorted(acc.items()):
-            rows.append([j, int(ids[j][b]), n, cost] + ([float(v) for v in vec] if with_sums else []))
-        cols = ["m", "cluster", "n", "cost"] + sums
-        yield pd.DataFrame(rows, columns=cols).astype({"m": "int32", "cluster": "int32", "n": "int64"})
-
-    parts = frame.select("features").mapInPandas(partial, schema)
+                    cell = acc.setdefault((j, int(b)), [0, 0.0, np.zeros(dim) if with_sums else None])
+                    cell[0] += int(hit.sum())
+                    cell[1] += float(cost[hit].sum())
+                    if with_sums:
+                        cell[2] = cell[2] + xs[hit].sum(axis=0)
+        cells = sorted(acc.items())
+        cols = {"m": pa.array([j for (j, _), _ in cells], pa.int32()),
+                "cluster": pa.array([int(ids[j][b]) for (j, b), _ in cells], pa.int32()),
+                "n": pa.array([v[0] for _, v in cells], pa.int64()),
+                "cost": pa.array([v[1] for _, v in cells], pa.float64())}
+        for i, name in enumerate(sums):
+            cols[name] = pa.array([float(v[2][i]) for _, v in cells], pa.float64())
+        yield pa.RecordBatch.from_pydict(cols)
+
+    parts = frame.select("features").mapInArrow(partial, schema)
     return (parts.groupBy("m", "cluster")
             .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(s).alias(s) for s in sums]))
 
@@ -228,7 +239,7 @@ def _combined_pass(points: PointSet, models: dict, with_sums: bool = True):
     most the sum of the k's rows.  Returns, per model key, a dict
     cluster -> [n, cost, sum_0, ..., sum_{dim-1}].
     """
-    if _is_wide(models):
+    if _in_numpy(models):
         return _wide_pass(points, models, with_sums)
     frame, dim = points.frame, points.dim
     keys = sorted(models)
