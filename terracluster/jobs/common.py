@@ -54,14 +54,27 @@ def stored_model(spark: SparkSession, data_dir: str, model_name: str) -> Model:
     return load_model(read_table(spark, data_dir, "centers"), model_name)
 
 
+def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor_log row parsed once per application: ids, field count, validity,
+    reason, node code, local time, the five readings, and the line text of the
+    unreadable rows only (the readable ones are fully described by their fields)."""
+    def build():
+        log = read_table(spark, data_dir, "sensor_log")
+        parsed = parse_log(log, keep=("line_id", "node_id", "file_name", "line_no", "line"))
+        return parsed.select("*", F.when(~F.col("valid"), F.col("line")).alias("bad_line")).drop("line")
+    return clean_table(spark, data_dir, "parsed_log", build)
+
+
+def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unreadable log rows unchanged (``line_id, file_name, line_no, line``) with the reason."""
+    bad = parsed_log(spark, data_dir).filter(~F.col("valid"))
+    return bad.select("line_id", "file_name", "line_no", F.col("bad_line").alias("line"), "reason")
+
+
 def raw_readings(spark: SparkSession, data_dir: str,
                  keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Valid sensor_log rows (repeats included) with their five raw readings."""
-    def build():
-        log = read_table(spark, data_dir, "sensor_log")
-        parsed = parse_log(log, keep=("line_id", "node_id"))
-        return parsed.filter("valid").select("line_id", "node_id", "local_time", *FEATURES)
-    return clean_table(spark, data_dir, "readings", build).select(*keep, "local_time", *FEATURES)
+    return parsed_log(spark, data_dir).filter("valid").select(*keep, "local_time", *FEATURES)
 
 
 @dataclass

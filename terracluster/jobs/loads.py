@@ -18,8 +18,8 @@ from ..session import work_path
 from ..sinks.files import write_clusters, write_table, write_vectors
 from ..sinks.tables import reload_table, replace_clusters, vector_columns
 from ..sources.cluster_files import parse_cluster_lines
-from ..sources.sensor_log import FEATURES, quarantine
-from .common import DIM, read_table, scaled_readings, vectors
+from ..sources.sensor_log import FEATURES
+from .common import DIM, log_quarantine, read_table, scaled_readings, vectors
 
 RESULT_COLUMNS = FEATURES
 
@@ -72,7 +72,7 @@ def batch_flow(spark: SparkSession, data_dir: str, target, k: int = 3) -> DataFr
     Returns the report: ``cluster, center, n, wssse``.
     """
     out = work_path(spark, "batch_flow")
-    write_table(quarantine(read_table(spark, data_dir, "sensor_log")), f"{out}/quarantine")
+    write_table(log_quarantine(spark, data_dir), f"{out}/quarantine")
     sr = scaled_readings(spark, data_dir, keep=())
     write_vectors(sr.frame, f"{out}/vectors", sep="\t")
     pts = km.prepare_points(sr.frame, DIM)

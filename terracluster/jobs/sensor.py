@@ -18,19 +18,19 @@ from ..operators.scaling import column_ranges, scale, unscale_center
 from ..plans import lloyd as km
 from ..session import work_path
 from ..sinks.files import write_table, write_vectors
-from ..sources.sensor_log import FEATURES, parse_log, quarantine, select_features
-from .common import DIM, raw_readings, read_table, scaled_readings, stored_model
+from ..sources.sensor_log import FEATURES, select_features
+from .common import DIM, log_quarantine, parsed_log, raw_readings, read_table, scaled_readings, stored_model
 
 
 def parse_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row split into fields: field count, validity, node code and readings."""
-    parsed = parse_log(read_table(spark, data_dir, "sensor_log"))
+    parsed = parsed_log(spark, data_dir)
     return parsed.select("line_id", "n_fields", "valid", "node_code", *FEATURES)
 
 
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable log rows with a reason, also written to their own table."""
-    bad = quarantine(read_table(spark, data_dir, "sensor_log"))
+    bad = log_quarantine(spark, data_dir)
     write_table(bad, work_path(spark, "quarantine_log_lines"))
     return bad
 
@@ -48,8 +48,7 @@ def column_ranges_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_sensor_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled readings per valid row; invalid rows are quarantined, vectors written as text."""
-    log = read_table(spark, data_dir, "sensor_log")
-    write_table(quarantine(log), work_path(spark, "scale_sensor_log", "quarantine"))
+    write_table(log_quarantine(spark, data_dir), work_path(spark, "scale_sensor_log", "quarantine"))
     raw = raw_readings(spark, data_dir)
     ranges = column_ranges(raw, FEATURES, include_zero=True)
     scaled = scale(raw.select("line_id", *FEATURES), ranges)
@@ -65,7 +64,7 @@ def scale_readings_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable and unreadable rows per sending node (null node is its own group)."""
-    parsed = parse_log(read_table(spark, data_dir, "sensor_log"), keep=("node_id",))
+    parsed = parsed_log(spark, data_dir)
     count_if = lambda cond: F.sum(F.when(cond, 1).otherwise(0)).cast("long")
     return parsed.groupBy("node_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
