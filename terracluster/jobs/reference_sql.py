@@ -73,6 +73,12 @@ SELECT node_id, count(*) AS n_rows, count(*) FILTER (WHERE valid) AS n_valid,
   count(*) FILTER (WHERE NOT valid AND n_fields >= 8) AS n_bad_number
 FROM log_v GROUP BY node_id"""
 
+LOG_DELIVERY_BY_NODE = """SELECT node_id, count(*) AS n_rows,
+  count(*) - count(DISTINCT line_id) AS n_replayed,
+  count(DISTINCT line_id) - count(DISTINCT (file_name, line_no)) AS n_resent,
+  count(DISTINCT (file_name, line_no)) AS n_positions
+FROM sensor_log GROUP BY node_id"""
+
 NODE_COLUMN_RANGES = f"""WITH {_LOG},
 per_node AS (SELECT node_id, count(*) AS n,
   {", ".join(f"min({n}) AS {n}_min, max({n}) AS {n}_max, avg({n}) AS {n}_mean" for n in FEATURES)}
@@ -244,6 +250,7 @@ ALL = {
     "scale_sensor_log": SCALE_SENSOR_LOG,
     "scale_readings_minmax": SCALE_READINGS_MINMAX,
     "log_validation_summary": LOG_VALIDATION_SUMMARY,
+    "log_delivery_by_node": LOG_DELIVERY_BY_NODE,
     "node_column_ranges": NODE_COLUMN_RANGES,
     "node_centroids": NODE_CENTROIDS,
     "score_readings_with_model": SCORE_READINGS_WITH_MODEL,

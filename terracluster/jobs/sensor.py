@@ -73,6 +73,27 @@ def log_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         count_if(F.col("reason") == "bad_number").alias("n_bad_number"))
 
 
+def log_delivery_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each node's lines were delivered: rows received, whole replays (a line_id
+    received again), resends (a new line_id for a file position already delivered)
+    and distinct file positions.  The null node is its own group.
+
+    One shuffle, on (node, file, line position), serves both de-duplications; the
+    per-node totals are then a partial aggregate, so a node that sends a third of
+    all lines ships one row per task.
+    """
+    log = read_table(spark, data_dir, "sensor_log").select("node_id", "file_name", "line_no", "line_id")
+    spread = log.repartition("node_id", "file_name", "line_no")
+    per_id = spread.groupBy("node_id", "file_name", "line_no", "line_id").agg(F.count(F.lit(1)).alias("c"))
+    per_pos = per_id.groupBy("node_id", "file_name", "line_no").agg(
+        F.sum("c").alias("rows"), F.count(F.lit(1)).alias("ids"))
+    return per_pos.groupBy("node_id").agg(
+        F.sum("rows").alias("n_rows"),
+        (F.sum("rows") - F.sum("ids")).alias("n_replayed"),
+        (F.sum("ids") - F.count(F.lit(1))).alias("n_resent"),
+        F.count(F.lit(1)).alias("n_positions"))
+
+
 def node_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw minimum, maximum and mean of every feature per node, with its node code.
 

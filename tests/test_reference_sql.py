@@ -20,6 +20,7 @@ JOBS = {
     "scale_sensor_log": sensor.scale_sensor_log,
     "scale_readings_minmax": sensor.scale_readings_minmax,
     "log_validation_summary": sensor.log_validation_summary,
+    "log_delivery_by_node": sensor.log_delivery_by_node,
     "node_column_ranges": sensor.node_column_ranges,
     "node_centroids": sensor.node_centroids,
     "score_readings_with_model": sensor.score_readings_with_model,
