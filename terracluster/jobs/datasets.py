@@ -10,6 +10,7 @@ from ..operators.margins import margin_bands
 from ..plans import grouped
 from ..plans import lloyd as km
 from ..sources.sensor_log import select_features
+from ..session import work_path
 from .common import DIM, clean_table, lineitem_vectors, read_table, scaled_readings
 
 LINEITEM_COLS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_linenumber")
@@ -102,11 +103,13 @@ def kmeans_per_node(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame
     """A separate k = 2 model per node (k = 1 for a node with one distinct reading)."""
     sr = scaled_readings(spark, data_dir, keep=("node_id",))
     pts = km.prepare_points(sr.frame.filter(F.col("node_id").isNotNull()), DIM, keep=("node_id",))
+    path = work_path(spark, "kmeans_per_node")
     try:
         seeds = grouped.grouped_seeds(pts, "node_id", k)
         model = grouped.grouped_lloyd(pts, "node_id", seeds, k)
         out = grouped.grouped_counts(pts, "node_id", model, k)
-        rows = out.collect()
+        out.select(F.col("node_id").cast("bigint"), F.col("cluster").cast("int"), "center",
+                   F.col("n").cast("bigint")).write.mode("overwrite").parquet(path)
     finally:
         pts.unpersist()
-    return spark.createDataFrame([tuple(r) for r in rows], "node_id bigint, cluster int, center array<double>, n bigint")
+    return spark.read.parquet(path)

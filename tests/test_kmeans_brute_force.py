@@ -145,3 +145,22 @@ def test_embeddings_label_purity(spark, data_dir):
     for j, (n, top, purity) in want.items():
         assert got[j][0] == n and got[j][1] == top
         assert got[j][2] == pytest.approx(purity)
+
+
+def test_kmeans_per_node(spark, data_dir):
+    scaled = sensor.scale_sensor_log(spark, data_dir).toPandas()
+    log = pd.read_parquet(os.path.join(data_dir, "sensor_log.parquet"), columns=["line_id", "node_id"])
+    rows = scaled.merge(log.drop_duplicates("line_id"), on="line_id")
+    rows = rows[rows["node_id"].notna()]
+    want = {}
+    for node, g in rows.groupby("node_id"):
+        x = g[["light", "temp", "humi", "soiltemp", "soilhumi"]].to_numpy(dtype=np.float64)
+        c, n, _ = brute_lloyd(x, hash_start(x, 2))
+        for j in range(len(c)):
+            want[(int(node), j)] = (c[j], int(n[j]))
+    got = {(r["node_id"], r["cluster"]): (r["center"], r["n"])
+           for r in datasets.kmeans_per_node(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, (c, n) in want.items():
+        assert got[key][1] == n
+        assert np.allclose(got[key][0], c, rtol=0, atol=1e-7)
