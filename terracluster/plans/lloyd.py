@@ -6,6 +6,11 @@ aggregate by cluster with a map-side partial step, so only k rows per task are
 shuffled.  The k new centers come back to the driver, as in MLlib, and become the
 next iteration's literals; the plan never grows with the iteration count.
 
+Wide vectors, and passes that serve several models at once, are compared with the
+centers in NumPy over Arrow batches instead (``mapInArrow``), with the same partial
+aggregate after it: the arithmetic is the same, but no generated stage has to be
+compiled again for each iteration's new literals.
+
 Starts: ``hash`` takes the k distinct vectors with the smallest MD5 of their integer
 coordinates (deterministic whatever the partitioning), ``given`` takes a stored
 model, ``parallel`` uses MLlib's randomized k-means||.
