@@ -7,6 +7,7 @@ can reach, so a lost executor never takes a written table with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        # One machine runs everything, so its own temporary folder is shared by all tasks.
+        root = tempfile.mkdtemp(prefix="terracluster-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
