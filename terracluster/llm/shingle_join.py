@@ -5,9 +5,9 @@ two of them link when they share one.  Large sets are found over inverted lists
 rarest shingles.  The boundary between the two is where enumerating starts to cost more.
 
 Before that, a count of shared shingles leaves out every document that can't have a partner,
-and equal sets become one.  Each list compares its members with its first one only; members
-that end up in another component are compared further, unless their distances to that first
-one rule a link out (the Jaccard distance obeys the triangle inequality).
+and equal sets become one.  Each list compares its members with its first one only.  Members
+that end up in different components are compared further.  A short bitmap of each set tells
+without its shingles that most pairs can't link: sets differ at least where their bitmaps do.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
@@ -28,6 +28,7 @@ WORDS = 5
 SAMPLE = 0.6         # share of each set, by smallest hash, whose shingles are counted first
 FREQUENT = 1 << 18   # the most shingles whose frequency orders the lists; others count as rare
 LARGEST_SMALL = 12   # sets above this size are never enumerated
+BITMAP = 16          # 64-bit words of the bitmap of a set
 CHUNK = 2 << 20
 
 _U = np.uint64
@@ -180,11 +181,19 @@ def boundary(mean_list: float) -> int:
     return max(fits, default=0)
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    bits = np.zeros(64 * BITMAP, np.uint8)
+    bits[(shingles >> _U(40)).astype(np.int64) % len(bits)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _sets(batches):
     for batch in slices(batches, 1 << 18):
         sets, at = shingle_sets(batch["text"])
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([sets[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())],
-                                         names=["doc_id", "shingles"])
+        sets = [sets[a:b] for a, b in zip(at[:-1], at[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array([_bitmap(x) for x in sets], pa.list_(pa.int64())),
+             pa.array([x.tobytes() for x in sets], pa.binary())], names=["doc_id", "n", "bits", "shingles"])
 
 
 def _frequencies(batches):
@@ -238,30 +247,50 @@ def _overlaps(batches):
                                          names=["a", "b", "total", "common"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, distance, linked`` for pairs of documents, from their whole sets."""
+def _may_link(x: str, y: str) -> Column:
+    """False if sizes or bitmaps show that two sets can't link.
+
+    Linked sets of m and n shingles differ in (m + n) / 7 at most.
+    """
+    differ = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(BITMAP)), F.lit(0))
+    return ((4 * F.least(f"{x}.n", f"{y}.n") >= 3 * F.greatest(f"{x}.n", f"{y}.n")) & (7 * differ <= F.col(f"{x}.n") + F.col(f"{y}.n")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs ``a, b`` of documents that link, by their whole sets."""
     x, y = (sets.select(F.col("doc_id").alias(a), F.col("shingles").alias(s)) for a, s in (("a", "x"), ("b", "y")))
     both = pairs.join(y, "b").join(x, "a").select("a", "b", ((F.length("x") + F.length("y")) / 8).cast("long").alias("total"), "x", "y")
     counted = both.mapInArrow(_overlaps, "a long, b long, total long, common long")
-    return counted.select("a", "b", (1 - F.col("common") / (F.col("total") - F.col("common"))).alias("distance"),
-                          (100 * F.col("common") >= 75 * (F.col("total") - F.col("common"))).alias("linked"))
+    return stored(counted.filter("100 * common >= 75 * (total - common)").select("a", "b"), "set-links")
+
+
+def _first_pairs(lists: DataFrame, marks: DataFrame) -> DataFrame:
+    """Every member of a list with the smallest document in it, if they may link."""
+    heads = stored(lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("members")).filter("members > 1")
+                   .select("key", "head"), "heads")
+    pairs = stored(lists.join(heads, "key").filter("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct(), "pairs")
+    return (pairs.join(marks.alias("x"), F.col("a") == F.col("x.doc_id")).join(marks.alias("y"), (F.col("b") == F.col("y.doc_id")) & _may_link("x", "y"))
+            .select("a", "b"))
 
 
-def _further_pairs(lists: DataFrame, heads: DataFrame, tested: DataFrame, found: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs in a common list but in different components that could still link."""
+def _further_pairs(lists: DataFrame, found: DataFrame, marks: DataFrame) -> DataFrame:
+    """Pairs from different components of one list that may link.
+
+    In each list the members outside its largest component meet all other components of it,
+    and there every document.
+    """
     labels = found.select(F.col("id").alias("doc_id"), "component")
-    distance = tested.select(F.col("a").alias("doc_id"), F.col("b").alias("head"), "distance")
-    members = (lists.join(heads, "key").join(labels, "doc_id", "left").join(distance, ["doc_id", "head"], "left").join(sizes, "doc_id")
-               .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("distance", F.lit(0.0)).alias("distance"), "n"))
-    counts = members.groupBy("key", "component").agg(F.count("*").alias("size"))
-    main = counts.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("main")).filter("parts > 1")
-    members = stored(members.join(main, "key"), "open-lists")
-    a, b = members.filter("component <> main").alias("a"), members.alias("b")
-    close = ((F.col("a.component") != F.col("b.component")) & (F.abs(F.col("a.distance") - F.col("b.distance")) <= 0.2500001)
-             & (4 * F.least("a.n", "b.n") >= 3 * F.greatest("a.n", "b.n")))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & close)
-    return (pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
-            .join(tested.select("a", "b"), ["a", "b"], "left_anti"))
+    labelled = stored(marks.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "labelled-sets")
+    members = lists.join(labelled.select("doc_id", "component"), "doc_id")
+    parts = stored(members.groupBy("key", "component").agg(F.count("*").alias("size")), "list-parts")
+    main = parts.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("main")).filter("parts > 1")
+    main = stored(main.select("key", "main"), "main-parts")
+    other = parts.join(main, "key").select("key", F.col("component").alias("other"))
+    apart = members.join(main, "key").filter("component <> main").select("key", "doc_id", "component")
+    meets = stored(apart.join(other, "key").filter("component <> other").select("doc_id", "other").distinct(), "meetings")
+    x = meets.join(marks, "doc_id").alias("x")
+    pairs = x.join(labelled.alias("y"), (F.col("x.other") == F.col("y.component")) & _may_link("x", "y"))
+    return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -281,7 +310,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     shared = possible_partners(known, buckets)
     open_ = (classes.withColumnRenamed("first", "doc_id").join(shared, "doc_id").filter("100 * shared >= 35 * n").select("doc_id", "n"))
     open_ = stored(open_, "open-sets")
-    sets = stored(known.join(open_, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_sets, "doc_id long, shingles binary"), "sets")
+    sets = stored(known.join(open_, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(
+        _sets, "doc_id long, n long, bits array<long>, shingles binary"), "sets")
     often = (sets.select("shingles").mapInArrow(_frequencies, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
     frequent = often["shingle"].to_numpy(np.int64).view(np.uint64)
@@ -289,13 +319,12 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     frequent, often = frequent[order], often["n"].to_numpy(np.int64)[order]
     small = boundary(float(often.mean()) if len(often) else 1.0)
     lists = stored(sets.mapInArrow(_keys(frequent, often, small), "key long, doc_id long"), "lists")
-    heads = stored(lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("members")).filter("members > 1").select("key", "head"), "heads")
-    pairs = lists.join(heads, "key").filter("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
-    tested = stored(_compared(pairs, sets), "compared")
-    found = stored(components(tested.filter("linked")), "components")
-    further = stored(_compared(_further_pairs(lists, heads, tested, found, open_), sets), "compared")
-    if not further.filter("linked").isEmpty():
-        found = components(tested.unionByName(further).filter("linked").select("a", "b"))
+    marks = sets.select("doc_id", "n", "bits")
+    links = _linked(_first_pairs(lists, marks), sets)
+    found = stored(components(links), "components")
+    further = _linked(_further_pairs(lists, found, marks), sets)
+    if not further.isEmpty():
+        found = components(links.unionByName(further))
     roots = stored(classes.join(found.withColumnRenamed("id", "first"), "first", "left")
                    .select(*signature, F.coalesce("component", "first").alias("root")), "roots")
     return sizes.join(roots, signature, "left").select(
