@@ -9,6 +9,7 @@ turns the trees' margins into calibrated scores.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -49,9 +50,9 @@ def _plain(text: str) -> str:
 
 
 def _terms(plain: str) -> set[str]:
-    """The words of a text (with the blank at either end) and their first four and five letters."""
+    """The words of a text (with the blank at either end) and their first four to eight letters."""
     words = set(plain.split())
-    return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in (4, 5) if len(w) > n}
+    return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in (4, 5, 6, 7, 8) if len(w) > n}
 
 
 def _count_terms(batches):
@@ -67,10 +68,15 @@ def _count_terms(batches):
 
 
 def learn_lexicon(sample: DataFrame) -> list[str]:
-    """At most ``LEXICON_SIZE`` terms that mark toxic documents, from ``text, label`` rows."""
+    """At most ``LEXICON_SIZE`` terms that mark toxic documents, from ``text, label`` rows.
+
+    A term counts if chance alone would hardly put it into so many toxic documents and so
+    few others, given how many of the documents are toxic.
+    """
+    share = min(max(sample.agg(F.avg("label")).first()[0] or 0.0, 0.001), 0.999)
     counts = (sample.select("text", "label").mapInArrow(_count_terms, "term string, toxic long, other long")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    telling = counts.filter("toxic >= 8 and toxic >= 12 * other")
+    telling = counts.filter((F.col("toxic") * -math.log(share) >= 10) & (F.col("toxic") >= 8 * F.col("other")))
     return [r.term for r in telling.orderBy(F.desc(F.col("toxic") - 12 * F.col("other")), "term").limit(LEXICON_SIZE).collect()]
 
 
