@@ -1,9 +1,8 @@
 """Streaming jobs: parse the stream lines, train the streaming model, score a stream.
 
-The line tables are read with ``readStream`` from the folder that holds them (the
-parquet file source watches that folder for new files of the table), so the same
-code runs on a live landing folder with ``processingTime`` triggers and on the
-stored tables with ``availableNow``.
+Each line table is read with ``readStream`` from its own folder, which the file source
+watches for new files, so the same code runs on a live landing folder with
+``processingTime`` triggers and on the stored tables with ``availableNow``.
 """
 
 from __future__ import annotations
@@ -34,16 +33,18 @@ def parse_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A streaming frame over the table's files in ``data_dir``."""
+    """A streaming frame over all files of the table, be it a folder or a single file.
+
+    A plain path must be a folder for the file source; a pattern may match either.
+    """
     schema = read_table(spark, data_dir, table).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(data_dir))
+    return spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def training_rows(lines: DataFrame) -> DataFrame:
-    v = training_vector("line", DIM)
-    return (lines.select(hour_index(F.col("file_mtime")).alias("hour"), v.alias("features"))
-            .filter(F.col("features").isNotNull()))
+    """``hour, features`` of every line; unreadable lines stay with null features, for
+    their hour is a training batch all the same."""
+    return lines.select(hour_index(F.col("file_mtime")).alias("hour"), training_vector("line", DIM).alias("features"))
 
 
 def scoring_rows(lines: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def run_training(spark: SparkSession, data_dir: str, start: Model, decay: float,
 
 
 def final_model_frame(spark: SparkSession, base: str, start: Model) -> DataFrame:
-    model, _ = skm.latest_model(spark, f"{base}/snapshots", start)
+    model = skm.latest_model(spark, f"{base}/snapshots", start)
     rows = [(int(i), [float(x) for x in c], float(w)) for i, c, w in zip(model.ids, model.centers, model.weights)]
     return spark.createDataFrame(rows, FINAL_SCHEMA)
 

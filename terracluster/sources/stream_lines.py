@@ -17,8 +17,12 @@ from ..functions.numbers import DECIMAL_PATTERN
 _MAX = "1.7976931348623157E308"
 
 
+# SQL string literals take one backslash of each pair away.
+_DECIMAL_SQL = DECIMAL_PATTERN.replace("\\", "\\\\")
+
+
 def _finite_sql(t: str) -> str:
-    return (f"CASE WHEN {t} RLIKE '{DECIMAL_PATTERN}' AND abs(try_cast({t} AS DOUBLE)) <= {_MAX} "
+    return (f"CASE WHEN {t} RLIKE '{_DECIMAL_SQL}' AND abs(try_cast({t} AS DOUBLE)) <= {_MAX} "
             f"THEN try_cast({t} AS DOUBLE) END")
 
 

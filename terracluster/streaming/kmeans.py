@@ -10,9 +10,11 @@ The model is small (k centers) but global: every vector needs every center, so
 keyed state does not fit.  Instead each micro-batch is handled by ``foreachBatch``:
 per hour, one job assigns the hour's vectors with the current centers as literals
 and aggregates (cluster -> count, sums) with a map-side step; the k updated centers
-are the new model.  Every model version is written to a snapshot table, one folder
-per micro-batch (epoch), so a replayed epoch overwrites its own snapshot with the
-same content and a restarted query resumes from the last committed epoch.
+are the new model.  Every hour's model is saved as soon as it is applied, with the
+micro-batch (epoch) that brought it and the hour's counts and sums.  A replayed epoch
+goes on after the last hour it saved.  When a later epoch brings more files of an hour,
+their counts and sums are added to the saved ones and the hour is applied again to the
+model before it, so an hour is one batch however its files arrive.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from bisect import bisect_right
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ DYING_RATIO = 1e-8
 SPLIT_SCALE = 1e-14
 
 SNAPSHOT_SCHEMA = ("epoch long, batch_id long, hour long, cluster int, center array<double>, "
-                   "weight double, m long")
+                   "weight double, m long, sums array<double>")
 
 
 class StreamStopped(RuntimeError):
@@ -44,7 +47,8 @@ class Snapshot:
     batch_id: int
     hour: int | None
     model: Model
-    counts: dict
+    stats: dict          # cluster id -> [m, exact?, sum_0, ...]
+    epoch: int | None = None
 
 
 def update_model(model: Model, stats: dict, decay: float, digits: int | None = 4) -> Model:
@@ -95,7 +99,7 @@ def batch_stats(batch: DataFrame, model: Model, digits: int | None = 4) -> dict:
             scaled = x * F.lit(10.0 ** digits)
             aggs.append(F.sum(F.rint(scaled)).alias(f"r{i}"))
             aggs.append(F.max(F.abs(scaled - F.rint(scaled))).alias(f"e{i}"))
-    rows = batch.select(cluster.alias("cluster"), "features").groupBy("cluster").agg(*aggs).collect()
+    rows = batch.filter("features IS NOT NULL").select(cluster.alias("cluster"), "features").groupBy("cluster").agg(*aggs).collect()
     out = {}
     for r in rows:
         exact = digits is not None and all(
@@ -105,50 +109,86 @@ def batch_stats(batch: DataFrame, model: Model, digits: int | None = 4) -> dict:
     return out
 
 
-def train_hours(batch: DataFrame, model: Model, decay: float, first_batch_id: int,
-                stop_after: int | None = None, digits: int | None = 4) -> list[Snapshot]:
-    """Apply every hour present in ``batch`` (columns ``hour``, ``features``) in time order."""
+def _added(stats: dict, saved: dict, digits: int | None) -> dict:
+    """Counts and sums of two parts of one hour."""
+    plain = lambda st: [st[0], False, *(x / 10.0 ** digits if st[1] else x for x in st[2:])]
+    out = {cid: plain(st) for cid, st in saved.items() if st[0]}
+    for cid, st in stats.items():
+        st = plain(st)
+        old = out.get(cid, [0, False, *[0.0] * (len(st) - 2)])
+        out[cid] = [old[0] + st[0], False, *(a + b for a, b in zip(old[2:], st[2:]))]
+    return out
+
+
+def train_hours(batch: DataFrame, epoch: int, start: Model, decay: float, state_path: str,
+                stop_after: int | None = None, digits: int | None = 4) -> None:
+    """Apply every hour present in ``batch`` (columns ``hour``, ``features``) in time order
+    and save the model after each one.
+
+    Hours that this epoch has saved before are skipped; an hour that an earlier epoch saved
+    last is applied anew with both parts.  Files of still older hours count for the last one.
+    """
+    spark = batch.sparkSession
     hours = [r["hour"] for r in batch.select("hour").distinct().orderBy("hour").collect()]
-    snaps, batch_id = [], first_batch_id
-    for h in hours:
-        stats = batch_stats(batch.filter(F.col("hour") == F.lit(h)), model, digits)
-        counts = {cid: (stats[cid][0] if cid in stats else 0) for cid in model.ids}
-        model = update_model(model, stats, decay, digits)
-        snaps.append(Snapshot(batch_id, h, model, counts))
-        batch_id += 1
-        if stop_after is not None and len(snaps) >= stop_after:
-            raise StreamStopped(f"stopped after {len(snaps)} batches")
-    return snaps
-
-
-def snapshot_frame(spark: SparkSession, epoch: int, snaps: list[Snapshot]) -> DataFrame:
-    rows = [(int(epoch), int(s.batch_id), s.hour, int(cid), [float(x) for x in c], float(w), int(s.counts[cid]))
-            for s in snaps for cid, c, w in zip(s.model.ids, s.model.centers, s.model.weights)]
+    last, before = latest_snapshots(spark, state_path, start)
+    if last.epoch == epoch:
+        hours = [h for h in hours if h > last.hour]
+    late = [h for h in hours if last.hour is not None and h <= last.hour]
+    parts = ([(last.hour, late)] if late else []) + [(h, [h]) for h in hours if h not in late]
+    for done, (hour, own) in enumerate(parts, 1):
+        again = hour == last.hour
+        model, batch_id = (before, last.batch_id) if again else (last.model, last.batch_id + 1)
+        stats = batch_stats(batch.filter(F.col("hour").isin(own)), model, digits)
+        if again:
+            stats = _added(stats, last.stats, digits)
+        before, last = model, Snapshot(batch_id, hour, update_model(model, stats, decay, digits), stats, epoch)
+        snapshot_frame(spark, last, digits).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}/epoch={epoch}")
+        if stop_after is not None and done >= stop_after:
+            raise StreamStopped(f"stopped after {done} batches")
+
+
+def snapshot_frame(spark: SparkSession, snap: Snapshot, digits: int | None = 4) -> DataFrame:
+    whole = _added({}, snap.stats, digits)
+    rows = [(int(snap.epoch), int(snap.batch_id), snap.hour, int(cid), [float(x) for x in c], float(w),
+             int(whole[cid][0]) if cid in whole else 0, whole[cid][2:] if cid in whole else None)
+            for cid, c, w in zip(snap.model.ids, snap.model.centers, snap.model.weights)]
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
 
 def read_snapshots(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """The saved models, of each batch the newest version; None before the first is saved."""
     try:
-        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(state_path)
-    except Exception as exc:  # the table does not exist before the first batch commits
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        saved = spark.read.schema(SNAPSHOT_SCHEMA).parquet(state_path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+    newest = saved.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+    return saved.join(newest, ["batch_id", "epoch"])
 
 
-def latest_model(spark: SparkSession, state_path: str, start: Model, before_epoch: int | None = None):
-    """(model, next batch id): the newest snapshot written by an earlier epoch, else ``start``."""
-    snaps = read_snapshots(spark, state_path)
-    if snaps is None:
-        return start, 0
-    if before_epoch is not None:
-        snaps = snaps.filter(F.col("epoch") < F.lit(before_epoch))
-    last = snaps.agg(F.max("batch_id").alias("b")).first()["b"]
-    if last is None:
-        return start, 0
-    rows = snaps.filter(F.col("batch_id") == F.lit(last)).collect()
+def _snapshot(rows: list) -> Snapshot:
+    rows = sorted(rows, key=lambda r: r["cluster"])
     model = Model.of([r["center"] for r in rows], [r["cluster"] for r in rows], [r["weight"] for r in rows])
-    return model, int(last) + 1
+    stats = {r["cluster"]: [r["m"], False, *r["sums"]] for r in rows if r["m"]}
+    return Snapshot(rows[0]["batch_id"], rows[0]["hour"], model, stats, rows[0]["epoch"])
+
+
+def latest_snapshots(spark: SparkSession, state_path: str, start: Model) -> tuple[Snapshot, Model]:
+    """The last saved hour (``start`` as batch -1 if there is none) and the model before it."""
+    first = Snapshot(-1, None, start, {})
+    snaps = read_snapshots(spark, state_path)
+    top = snaps.agg(F.max("batch_id")).first()[0] if snaps is not None else None
+    if top is None:
+        return first, start
+    rows = snaps.filter(F.col("batch_id") >= top - 1).collect()
+    before = [r for r in rows if r["batch_id"] == top - 1]
+    return _snapshot([r for r in rows if r["batch_id"] == top]), _snapshot(before).model if before else start
+
+
+def latest_model(spark: SparkSession, state_path: str, start: Model) -> Model:
+    """The model after the last saved hour."""
+    return latest_snapshots(spark, state_path, start)[0].model
 
 
 def model_versions(snaps: DataFrame | None, start: Model) -> tuple[list, list]:
@@ -199,17 +239,13 @@ def train_stream(train: DataFrame, start: Model, decay: float, state_path: str,
     """Start the training query over a streaming frame with ``hour, features``.
 
     ``trigger`` is passed to ``writeStream.trigger`` (default: once an hour).
-    ``stop_after`` aborts the running micro-batch after that many model updates,
-    before it commits, as a lost driver would; a restart replays it.
+    ``stop_after`` aborts the running micro-batch after that many hours, before it
+    commits, as a lost driver would; a restart goes on after the last saved hour.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            model, next_id = latest_model(spark, state_path, start, before_epoch=epoch)
-            snaps = train_hours(batch, model, decay, next_id, stop_after, digits)
-            if snaps:
-                snapshot_frame(spark, epoch, snaps).write.mode("overwrite").parquet(f"{state_path}/epoch={epoch}")
+            train_hours(batch, epoch, start, decay, state_path, stop_after, digits)
         finally:
             batch.unpersist()
 
@@ -231,14 +267,8 @@ def train_and_score_stream(lines: DataFrame, start: Model, decay: float, state_p
         spark = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            model, next_id = latest_model(spark, state_path, start, before_epoch=epoch)
-            snaps = train_hours(batch.filter(F.col("role") == "train"), model, decay, next_id, None, digits)
-            if snaps:
-                snapshot_frame(spark, epoch, snaps).write.mode("overwrite").parquet(f"{state_path}/epoch={epoch}")
-            all_snaps = read_snapshots(spark, state_path)
-            if all_snaps is not None:
-                all_snaps = all_snaps.filter(F.col("epoch") <= F.lit(epoch))
-            hours, models = model_versions(all_snaps, start)
+            train_hours(batch.filter(F.col("role") == "train"), epoch, start, decay, state_path, None, digits)
+            hours, models = model_versions(read_snapshots(spark, state_path), start)
             to_score = batch.filter(F.col("role") == "score").select("id", "label", "hour", "features")
             scored = score_as_of(to_score, hours, models).select("id", "label", "hour", "cluster")
             scored.write.mode("overwrite").parquet(f"{scores_path}/epoch={epoch}")

@@ -8,8 +8,13 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from terracluster.jobs import streams, vectors
+from terracluster.session import work_path
+from terracluster.sources.stream_lines import labeled_point, training_vector
+from terracluster.streaming import kmeans
 
 from .test_kmeans_brute_force import nearest, vector_matrix
 
@@ -37,12 +42,13 @@ def replay(batches, centers, weights, decay):
 
 
 def training_batches(spark, data_dir):
-    parsed = streams.parse_training_stream(spark, data_dir).filter("valid").toPandas()
+    parsed = streams.parse_training_stream(spark, data_dir).toPandas()
     lines = pd.read_parquet(os.path.join(data_dir, "train_lines.parquet"), columns=["tl_id", "file_mtime"])
     rows = parsed.merge(lines, on="tl_id")
     hour = pd.to_datetime(rows["file_mtime"], utc=True).dt.floor("h")
     rows = rows.assign(hour=hour)
-    return [np.array(g["features"].tolist(), dtype=np.float64) for _, g in rows.groupby("hour", sort=True)]
+    return [np.array(g["features"][g["valid"]].tolist(), dtype=np.float64).reshape(-1, 5)
+            for _, g in rows.groupby("hour", sort=True)]
 
 
 def stored(data_dir, name):
@@ -83,6 +89,70 @@ def test_resume_equals_uninterrupted(spark, data_dir):
                 [r["weight"] for r in sorted(whole, key=lambda r: r["cluster"])])
 
 
+@pytest.fixture
+def parted_dir(spark, small_dir, tmp_path):
+    """The stream tables as folders of several files that split every hour, with one more hour
+    that holds only an unreadable line made up for this test."""
+    for name, key in (("train_lines", "tl_id"), ("score_lines", "sl_id")):
+        lines = pd.read_parquet(os.path.join(small_dir, f"{name}.parquet"))
+        bad = lines.sort_values("file_mtime").iloc[[0]].assign(line="no vector", **{key: 10**9})
+        bad["file_mtime"] -= pd.Timedelta(hours=5)
+        lines = pd.concat([lines, bad])
+        (tmp_path / f"{name}.parquet").mkdir()
+        for part in range(3):
+            lines.iloc[part::3].to_parquet(
+                tmp_path / f"{name}.parquet" / f"part-{part}.parquet", index=False, coerce_timestamps="us")
+    centers = pd.read_parquet(os.path.join(small_dir, "centers.parquet"))
+    centers.to_parquet(tmp_path / "centers.parquet", index=False)
+    return str(tmp_path)
+
+
+def test_tables_of_several_files_are_read_whole(spark, parted_dir):
+    c0, w0 = stored(parted_dir, "stream_k4_warm")
+    batches = training_batches(spark, parted_dir)
+    assert len(batches[0]) == 0
+    c, w = replay(batches, c0, w0, 0.5)
+    check_model(streams.train_stream_decay_half(spark, parted_dir).collect(), c, w)
+    sizes = streams.stream_batch_sizes(spark, parted_dir).groupBy("batch_id").agg({"m": "sum"}).collect()
+    assert {r[0]: r[1] for r in sizes} == {i: len(b) for i, b in enumerate(batches)}
+    scored = {r.sl_id: r.cluster for r in streams.score_stream(spark, parted_dir).collect()}
+    assert scored == {r.sl_id: r.cluster for r in streams.stream_train_and_score(spark, parted_dir).collect()}
+    assert len(scored) == streams.parse_scoring_stream(spark, parted_dir).filter("valid").count()
+
+
+def test_an_hour_split_over_triggers_is_one_batch(spark, parted_dir, tmp_path):
+    """Each file in a trigger of its own, in an hour that all of them share."""
+    start = streams.fresh_start(spark, parted_dir)
+    rows = streams.training_rows(spark.read.parquet(f"{parted_dir}/train_lines.parquet")).filter("features is not null").withColumn(
+        "hour", F.lit(7).cast("long"))
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    kmeans.train_hours(rows, 0, start, 1.0, whole)
+    for epoch in range(3):
+        kmeans.train_hours(rows.filter(F.pmod(F.hash("features"), F.lit(3)) == epoch), epoch, start, 1.0, parts)
+    a, b = kmeans.latest_model(spark, whole, start), kmeans.latest_model(spark, parts, start)
+    assert np.allclose(a.centers, b.centers, atol=1e-12) and np.allclose(a.weights, b.weights)
+    assert kmeans.read_snapshots(spark, parts).select("batch_id").distinct().count() == 1
+
+
+def test_restart_goes_on_after_the_last_saved_hour(spark, small_dir):
+    start, base = streams.fresh_start(spark, small_dir), work_path(spark, "restart")
+    with pytest.raises(StreamingQueryException, match="stopped after"):
+        streams.run_training(spark, small_dir, start, 1.0, "restart", state=base, stop_after=2)
+    saved = kmeans.read_snapshots(spark, f"{base}/snapshots")
+    assert sorted(r[0] for r in saved.select("batch_id").distinct().collect()) == [0, 1]
+    files = {f for f in saved.inputFiles()}
+    streams.run_training(spark, small_dir, start, 1.0, "restart", state=base)
+    after = kmeans.read_snapshots(spark, f"{base}/snapshots")
+    assert files <= set(after.inputFiles())
+    assert after.select("batch_id").distinct().count() == len(training_batches(spark, small_dir))
+
+
+@pytest.mark.parametrize("line", ["[1d,0,0,0,0]", "[1,0,0,0,2f]", "(5,[0],[1d])", "[0x1,0,0,0,0]"])
+def test_numbers_with_suffixes_are_unreadable(spark, line):
+    row = spark.createDataFrame([(line, f"(1.0,{line})", f"1d,{line}")], "a string, b string, c string")
+    assert row.select(training_vector("a"), labeled_point("b"), labeled_point("c")).first() == (None, None, None)
+
+
 def test_fit_kmeans_parallel_is_a_lloyd_fixed_point(spark, data_dir):
     x = vector_matrix(spark, data_dir)
     rows = sorted(vectors.fit_kmeans_parallel(spark, data_dir).collect(), key=lambda r: r["cluster"])
