@@ -281,13 +281,18 @@ def _further_pairs(lists: DataFrame, found: DataFrame, marks: DataFrame) -> Data
     """
     labels = found.select(F.col("id").alias("doc_id"), "component")
     labelled = stored(marks.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "labelled-sets")
-    members = lists.join(labelled.select("doc_id", "component"), "doc_id")
-    parts = stored(members.groupBy("key", "component").agg(F.count("*").alias("size")), "list-parts")
-    main = parts.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("main")).filter("parts > 1")
+    ranges = stored(labelled.groupBy("component").agg(F.min("n").alias("least"), F.max("n").alias("most")), "component-sizes")
+    members = lists.join(labelled.select("doc_id", "component", "n"), "doc_id")
+    parts = stored(members.groupBy("key", "component").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("who")), "list-parts")
+    # Lists with the same members lead to the same pairs, so one of them is enough.
+    same = [F.bit_xor(F.xxhash64("who", "component")).alias("who"), F.sum("size").alias("size"), F.sum(F.hash("who")).alias("also")]
+    main = (parts.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("main"), *same)
+            .filter("parts > 1").groupBy("parts", "main", "who", "size", "also").agg(F.min("key").alias("key")))
     main = stored(main.select("key", "main"), "main-parts")
-    other = parts.join(main, "key").select("key", F.col("component").alias("other"))
-    apart = members.join(main, "key").filter("component <> main").select("key", "doc_id", "component")
-    meets = stored(apart.join(other, "key").filter("component <> other").select("doc_id", "other").distinct(), "meetings")
+    other = parts.join(main, "key").select("key", "component").join(ranges, "component").withColumnRenamed("component", "other")
+    apart = members.join(main, "key").filter("component <> main").select("key", "doc_id", "component", "n")
+    fits = "component <> other AND 4 * most >= 3 * n AND 3 * least <= 4 * n"
+    meets = stored(apart.join(other, "key").filter(fits).select("doc_id", "other").distinct(), "meetings")
     x = meets.join(marks, "doc_id").alias("x")
     pairs = x.join(labelled.alias("y"), (F.col("x.other") == F.col("y.component")) & _may_link("x", "y"))
     return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
