@@ -17,7 +17,7 @@ from ..operators.margins import narrow_width
 from ..session import work_path
 from ..sinks.files import write_clusters, write_table, write_vectors
 from ..sinks.tables import reload_table, replace_clusters, vector_columns
-from ..sources.cluster_files import parse_cluster_lines
+from ..sources.cluster_files import parse_cluster_lines, run_of
 from ..sources.sensor_log import FEATURES
 from .common import DIM, log_quarantine, read_table, scaled_readings, vectors
 
@@ -53,9 +53,12 @@ def load_fit(spark: SparkSession, data_dir: str, target, pruned: bool = False, c
 
 
 def newest_run_members(cluster_lines: DataFrame) -> DataFrame:
-    """Members of the newest run (greatest run name) with ``type`` and the five columns."""
+    """Members of the newest run (greatest run name) with ``type`` and the five columns.
+
+    A newest run whose files hold only banners has no members.
+    """
     parsed = parse_cluster_lines(cluster_lines)
-    newest = parsed.agg(F.max("run")).first()[0]
+    newest = cluster_lines.agg(F.max(run_of(F.col("file_name")))).first()[0]
     rows = parsed.filter(F.col("run") == F.lit(newest)).select("features", F.col("cluster").alias("type"))
     return vector_columns(rows, RESULT_COLUMNS)
 
