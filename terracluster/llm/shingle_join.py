@@ -216,8 +216,12 @@ def _frequencies(batches):
 
 
 def _keys(frequent: np.ndarray, often: np.ndarray, small: int):
-    """Keys of the lists that a set stands in: its subsets, its rarest shingles, or both."""
-    def of(values: np.ndarray) -> np.ndarray:
+    """Keys of the lists that a set stands in: its subsets, its rarest shingles, or both.
+
+    Of two sets that link, the larger shares one of its rarest n - 0.75 n + 1 shingles with
+    the rarest n - 6/7 n + 1 of the smaller.  ``early`` marks the latter, and all subsets.
+    """
+    def of(values: np.ndarray) -> tuple[np.ndarray, int]:
         n, keys = len(values), []
         if n <= small:
             for c in subset_sizes(n):
@@ -227,15 +231,17 @@ def _keys(frequent: np.ndarray, often: np.ndarray, small: int):
             at = np.minimum(np.searchsorted(frequent, values), max(0, len(frequent) - 1))
             known = frequent[at] == values if len(frequent) else np.zeros(n, bool)
             order = np.lexsort((values, np.where(known, often[at] if len(frequent) else 0, 0)))
-            return np.r_[np.array(keys, np.int64), values[order[:n - -(-3 * n // 4) + 1]].view(np.int64)]
-        return np.array(keys, np.int64)
+            rarest = values[order[:n - -(-3 * n // 4) + 1]].view(np.int64)
+            return np.r_[np.array(keys, np.int64), rarest], len(keys) + n - needed(n, n) + 1
+        return np.array(keys, np.int64), len(keys)
 
     def run(batches):
         for batch in slices(batches, 1 << 20):
-            keys = [of(np.frombuffer(blob, np.uint64)) for blob in batch["shingles"].to_pylist()]
+            keys, early = zip(*(of(np.frombuffer(blob, np.uint64)) for blob in batch["shingles"].to_pylist()))
             n = [len(k) for k in keys]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(batch["doc_id"].to_numpy(), n))],
-                                             names=["key", "doc_id"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys)), pa.array(np.repeat(batch["doc_id"].to_numpy(), n)),
+                 pa.array(np.concatenate([np.arange(m) < e for m, e in zip(n, early)]))], names=["key", "doc_id", "early"])
     return run
 
 
@@ -264,11 +270,16 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(counted.filter("100 * common >= 75 * (total - common)").select("a", "b"), "set-links")
 
 
+def _shared_lists(lists: DataFrame) -> DataFrame:
+    """The lists that can hold a link, each entry with the smallest document of its list."""
+    heads = (lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("members"), F.max("early").alias("any_early"))
+             .filter("members > 1 and any_early").select("key", "head"))
+    return stored(lists.join(stored(heads, "heads"), "key"), "shared-lists")
+
+
 def _first_pairs(lists: DataFrame, marks: DataFrame) -> DataFrame:
     """Every member of a list with the smallest document in it, if they may link."""
-    heads = stored(lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("members")).filter("members > 1")
-                   .select("key", "head"), "heads")
-    pairs = stored(lists.join(heads, "key").filter("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct(), "pairs")
+    pairs = stored(lists.filter("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct(), "pairs")
     return (pairs.join(marks.alias("x"), F.col("a") == F.col("x.doc_id")).join(marks.alias("y"), (F.col("b") == F.col("y.doc_id")) & _may_link("x", "y"))
             .select("a", "b"))
 
@@ -276,22 +287,26 @@ def _first_pairs(lists: DataFrame, marks: DataFrame) -> DataFrame:
 def _further_pairs(lists: DataFrame, found: DataFrame, marks: DataFrame) -> DataFrame:
     """Pairs from different components of one list that may link.
 
-    In each list the members outside its largest component meet all other components of it,
-    and there every document.
+    In each list the members outside its largest component meet the other components of it
+    that hold a set of fitting size there, the smaller of the two being early in the list;
+    in such a component they meet every document.
     """
     labels = found.select(F.col("id").alias("doc_id"), "component")
     labelled = stored(marks.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "labelled-sets")
-    ranges = stored(labelled.groupBy("component").agg(F.min("n").alias("least"), F.max("n").alias("most")), "component-sizes")
-    members = lists.join(labelled.select("doc_id", "component", "n"), "doc_id")
-    parts = stored(members.groupBy("key", "component").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("who")), "list-parts")
+    members = lists.join(labelled.select("doc_id", "component", "n"), "doc_id").select("key", "doc_id", "early", "component", "n")
+    early_n = F.when(F.col("early"), F.col("n"))
+    parts = stored(members.groupBy("key", "component").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id", "early")).alias("who"), F.min("n").alias("least"), F.max("n").alias("most"),
+        F.min(early_n).alias("early_least"), F.max(early_n).alias("early_most")), "list-parts")
     # Lists with the same members lead to the same pairs, so one of them is enough.
     same = [F.bit_xor(F.xxhash64("who", "component")).alias("who"), F.sum("size").alias("size"), F.sum(F.hash("who")).alias("also")]
     main = (parts.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("main"), *same)
             .filter("parts > 1").groupBy("parts", "main", "who", "size", "also").agg(F.min("key").alias("key")))
     main = stored(main.select("key", "main"), "main-parts")
-    other = parts.join(main, "key").select("key", "component").join(ranges, "component").withColumnRenamed("component", "other")
-    apart = members.join(main, "key").filter("component <> main").select("key", "doc_id", "component", "n")
-    fits = "component <> other AND 4 * most >= 3 * n AND 3 * least <= 4 * n"
+    other = parts.join(main, "key").select("key", F.col("component").alias("other"), "least", "most", "early_least", "early_most")
+    apart = members.join(main, "key").filter("component <> main").select("key", "doc_id", "early", "component", "n")
+    fits = ("component <> other AND (early AND most >= n AND 3 * least <= 4 * n"
+            " OR early_least <= n AND 4 * early_most >= 3 * n)")
     meets = stored(apart.join(other, "key").filter(fits).select("doc_id", "other").distinct(), "meetings")
     x = meets.join(marks, "doc_id").alias("x")
     pairs = x.join(labelled.alias("y"), (F.col("x.other") == F.col("y.component")) & _may_link("x", "y"))
@@ -323,7 +338,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     order = np.argsort(frequent)
     frequent, often = frequent[order], often["n"].to_numpy(np.int64)[order]
     small = boundary(float(often.mean()) if len(often) else 1.0)
-    lists = stored(sets.mapInArrow(_keys(frequent, often, small), "key long, doc_id long"), "lists")
+    lists = _shared_lists(stored(sets.mapInArrow(_keys(frequent, often, small), "key long, doc_id long, early boolean"), "lists"))
     marks = sets.select("doc_id", "n", "bits")
     links = _linked(_first_pairs(lists, marks), sets)
     found = stored(components(links), "components")

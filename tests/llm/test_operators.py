@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,33 @@ def test_small_sets_share_a_subset_exactly_when_they_link():
                 assert shingle_join.needed(m, n) in set(shingle_join.subset_sizes(m)) & set(shingle_join.subset_sizes(n))
 
 
+@pytest.mark.parametrize("small", [0, 6])
+def test_linked_sets_share_an_early_key_of_the_smaller(small):
+    rng = np.random.default_rng(3)
+    shingles = np.sort(rng.integers(1, 2**63, 400, dtype=np.uint64))
+    frequent, often = shingles[::3], rng.integers(3, 9, 134)
+    rows = []
+    for _ in range(300):
+        n = int(rng.integers(1, 40))
+        one = rng.choice(shingles, n, replace=False)
+        other = np.union1d(one[rng.random(n) < 0.93], rng.choice(shingles, int(rng.integers(0, 1 + n // 8)), replace=False))
+        rows += [np.sort(one), other]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(rows))), pa.array([r.tobytes() for r in rows], pa.binary())],
+                                       names=["doc_id", "shingles"])
+    keys = [{} for _ in rows]
+    for part in shingle_join._keys(frequent, often, small)([batch]):
+        for key, doc, early in zip(*(c.to_pylist() for c in part.columns)):
+            keys[doc][key] = early or keys[doc].get(key, False)
+    linked = 0
+    for i in range(0, len(rows), 2):
+        x, y = sorted((i, i + 1), key=lambda d: len(rows[d]))
+        common = len(np.intersect1d(rows[x], rows[y]))
+        if common and 100 * common >= 75 * (len(rows[x]) + len(rows[y]) - common):
+            linked += 1
+            assert any(early and key in keys[y] for key, early in keys[x].items())
+    assert linked > 100
+
+
 def test_packing_keeps_every_token_once(docs, texts, nothing):
     from tokenizers import Tokenizer
     reference = Tokenizer.from_file(packing.vocabulary_file())
