@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare
@@ -23,6 +23,27 @@ def finite_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & value.between(-_MAX_DOUBLE, _MAX_DOUBLE), value)
 
 
+def with_finite_doubles(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    """``df`` with one more column per name: its text as by ``finite_double``.
+
+    Text, cast and check are steps of their own, so that each text is made and read once.
+    """
+    df = df.select("*", *[t.alias(f"__text_{n}") for n, t in texts.items()])
+    df = df.select("*", *[F.col(f"__text_{n}").try_cast("double").alias(f"__value_{n}") for n in texts])
+    checked = [F.when(F.col(f"__text_{n}").rlike(DECIMAL_PATTERN) & F.col(f"__value_{n}").between(-_MAX_DOUBLE, _MAX_DOUBLE),
+                      F.col(f"__value_{n}")).alias(n) for n in texts]
+    return df.select("*", *checked)
+
+
+def select_once(df: DataFrame, keep: tuple[str, ...], computed: list[Column]) -> DataFrame:
+    """``keep`` and the computed columns, which later filters read but never compute again.
+
+    The optimizer copies a projection's expressions into filters above it, and with them
+    all the parsing they stand for; it leaves the output of a generator alone.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*computed))))
+
+
 def round_half_up(value: Column, digits: int = 4) -> Column:
     """Round half up on the decimal form of the double (0.00015 -> 0.0002)."""
     return F.round(value, digits)

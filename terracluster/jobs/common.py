@@ -8,13 +8,10 @@ columns a job uses, so parquet reads only those.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_path
-
 from ..operators.distances import Model, load_model
 from ..operators.scaling import Ranges, column_ranges, scale
 from ..sources.sensor_log import FEATURES, parse_log, select_features
@@ -27,48 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-# Clean tables already written in this application: (application id, data folder,
-# name) -> path.  Input tables are treated as immutable while an application runs.
-_CLEAN: dict[tuple[str, str, str], str] = {}
-
-
-def clean_table(spark: SparkSession, data_dir: str, name: str,
-                build: Callable[[], DataFrame]) -> DataFrame:
-    """Parse a raw input once, write it as parquet under the shared work folder, and
-    read it from there in every later job of the application.
-
-    Raw lines are parsed with many string expressions; a written table stops the
-    optimizer from re-deriving them wherever a later filter or projection refers
-    to a parsed column, and later scans read only the columns they need.
-    """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
-    path = _CLEAN.get(key)
-    if path is None:
-        path = work_path(spark, "clean", name)
-        build().write.mode("overwrite").parquet(path)
-        _CLEAN[key] = path
-    return spark.read.parquet(path)
-
-
 def stored_model(spark: SparkSession, data_dir: str, model_name: str) -> Model:
     return load_model(read_table(spark, data_dir, "centers"), model_name)
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor_log row parsed once per application: ids, field count, validity,
-    reason, node code, local time, the five readings, and the line text of the
-    unreadable rows only (the readable ones are fully described by their fields)."""
-    def build():
-        log = read_table(spark, data_dir, "sensor_log")
-        parsed = parse_log(log, keep=("line_id", "node_id", "file_name", "line_no", "line"))
-        return parsed.select("*", F.when(~F.col("valid"), F.col("line")).alias("bad_line")).drop("line")
-    return clean_table(spark, data_dir, "parsed_log", build)
+    """Every sensor_log row with its ids and line text, field count, validity, reason,
+    node code, local time and the five readings."""
+    return parse_log(read_table(spark, data_dir, "sensor_log"), keep=("line_id", "node_id", "file_name", "line_no", "line"))
 
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable log rows unchanged (``line_id, file_name, line_no, line``) with the reason."""
-    bad = parsed_log(spark, data_dir).filter(~F.col("valid"))
-    return bad.select("line_id", "file_name", "line_no", F.col("bad_line").alias("line"), "reason")
+    return parsed_log(spark, data_dir).filter("not valid").select("line_id", "file_name", "line_no", "line", "reason")
 
 
 def raw_readings(spark: SparkSession, data_dir: str,
@@ -97,9 +65,7 @@ def scaled_readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] =
 
 def vectors(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("vec_line_id",)) -> DataFrame:
     """Readable vector_lines rows: kept columns and ``features``; repeats stay."""
-    def build():
-        return valid_vectors(read_table(spark, data_dir, "vector_lines"), keep=("vec_line_id",))
-    return clean_table(spark, data_dir, "vectors", build).select(*keep, "features")
+    return valid_vectors(read_table(spark, data_dir, "vector_lines"), keep=keep)
 
 
 def lineitem_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Ranges]:

@@ -11,7 +11,7 @@ from ..plans import grouped
 from ..plans import lloyd as km
 from ..sources.sensor_log import select_features
 from ..session import work_path
-from .common import DIM, clean_table, lineitem_vectors, read_table, scaled_readings
+from .common import DIM, lineitem_vectors, read_table, scaled_readings
 
 LINEITEM_COLS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_linenumber")
 EMBED_DIM = 64
@@ -54,14 +54,12 @@ def margin_bands_lineitem(spark: SparkSession, data_dir: str, width: float = 0.2
 def embedding_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings as ``vec_id, label, features array<double>``; rows with a null embedding,
     a null or non-finite value or another width are left out."""
-    def build():
-        emb = read_table(spark, data_dir, "embeddings")
-        arr = F.transform("embedding", lambda x: x.cast("double"))
-        ok = (F.col("embedding").isNotNull() & (F.size("embedding") == EMBED_DIM)
-              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
-                         & (F.abs(x) != F.lit(float("inf")))))
-        return emb.filter(ok).select("vec_id", "label", arr.alias("features"))
-    return clean_table(spark, data_dir, "embedding_vectors", build)
+    emb = read_table(spark, data_dir, "embeddings")
+    arr = F.transform("embedding", lambda x: x.cast("double"))
+    ok = (F.col("embedding").isNotNull() & (F.size("embedding") == EMBED_DIM)
+          & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
+                     & (F.abs(x) != F.lit(float("inf")))))
+    return emb.filter(ok).select("vec_id", "label", arr.alias("features"))
 
 
 def _embedding_fit(spark: SparkSession, data_dir: str):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import finite_double, trim_spaces
+from ..functions.numbers import select_once, trim_spaces, with_finite_doubles
 
 FEATURES = ("light", "temp", "humi", "soiltemp", "soilhumi")
 FEATURE_FIELDS = (3, 4, 5, 6, 7)
@@ -37,48 +37,23 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def reading_values(fields: Column, positions=FEATURE_FIELDS) -> list[Column]:
-    """The measurement fields as finite doubles (null when missing or unreadable)."""
-    return [finite_double(trim_spaces(_field(fields, p))) for p in positions]
-
-
 def parse_log(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",),
               positions=FEATURE_FIELDS, names=FEATURES) -> DataFrame:
     """Per input row: the kept columns, ``n_fields``, ``valid``, ``reason``, ``node_code``,
-    the local time text and the five readings (null unless the row is valid)."""
-    fields = split_fields(F.col(line))
-    values = reading_values(fields, positions)
-    n_fields = F.size(fields)
-    all_ok = reduce_and([v.isNotNull() for v in values])
-    valid = (n_fields >= MIN_FIELDS) & all_ok
+    the local time text and the five readings (null unless the row is valid).  Each line
+    is split once."""
+    fields, n_fields = F.col("__fields"), F.size("__fields")
+    read = with_finite_doubles(df.select(*dict.fromkeys([*keep, line]), split_fields(F.col(line)).alias("__fields")),
+                               {f"__{n}": trim_spaces(_field(fields, p)) for n, p in zip(names, positions)})
     reason = (F.when(n_fields < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
-              .when(~all_ok, F.lit(BAD_NUMBER)))
+              .when(F.greatest(*[F.col(f"__{n}").isNull() for n in names]), F.lit(BAD_NUMBER)))
+    judged = read.select("*", reason.alias("__reason"))
+    valid = F.col("__reason").isNull()
     node_code = F.when(n_fields >= 2, F.upper(trim_spaces(_field(fields, 1))))
-    cols = [F.col(c) for c in keep]
-    cols += [n_fields.cast("int").alias("n_fields"), valid.alias("valid"), reason.alias("reason"),
-             node_code.alias("node_code"), trim_spaces(_field(fields, 2)).alias("local_time")]
-    cols += [F.when(valid, v).alias(n) for v, n in zip(values, names)]
-    return df.select(*cols)
-
-
-def reduce_and(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
-def valid_readings(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Only the valid rows: kept columns plus the five raw readings."""
-    parsed = parse_log(df, line, keep)
-    return parsed.filter("valid").select(*keep, "local_time", *FEATURES)
-
-
-def quarantine(df: DataFrame, line: str = "line",
-               keep: tuple[str, ...] = ("line_id", "file_name", "line_no")) -> DataFrame:
-    """The rows that cannot become readings, unchanged, with the reason."""
-    parsed = parse_log(df, line, keep=keep + (line,))
-    return parsed.filter(~F.col("valid")).select(*keep, line, "reason")
+    return select_once(judged, keep, [
+        n_fields.cast("int").alias("n_fields"), valid.alias("valid"), F.col("__reason").alias("reason"),
+        node_code.alias("node_code"), trim_spaces(_field(fields, 2)).alias("local_time"),
+        *[F.when(valid, F.col(f"__{n}")).alias(n) for n in names]])
 
 
 def select_features(df: DataFrame, names=FEATURES, out: str = "features") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import finite_double, trim_blanks
+from ..functions.numbers import select_once, trim_blanks, with_finite_doubles
 
 EMPTY = "empty"
 WIDTH = "width"
@@ -28,19 +28,19 @@ def parse_vectors(df: DataFrame, line: str = "line", dim: int = 5,
     """Per input row: kept columns, ``valid``, ``reason`` and ``features`` (null unless valid).
 
     The width is fixed, so the per-token checks are unrolled into plain expressions
-    (no array lambdas) and stay inside generated code.
+    (no array lambdas) and stay inside generated code.  Each line is trimmed and split once.
     """
-    body = trim_blanks(F.col(line))
-    tokens = F.split(body, r"[ \t]+", -1)
-    values = [finite_double(F.get(tokens, i)) for i in range(dim)]
-    all_ok = values[0].isNotNull()
-    for v in values[1:]:
-        all_ok = all_ok & v.isNotNull()
-    reason = (F.when(body == "", F.lit(EMPTY))
-              .when(F.size(tokens) != dim, F.lit(WIDTH))
-              .when(~all_ok, F.lit(BAD_NUMBER)))
-    features = F.when(reason.isNull(), F.array(*values))
-    return df.select(*keep, reason.isNull().alias("valid"), reason.alias("reason"), features.alias("features"))
+    names = [f"__v{i}" for i in range(dim)]
+    split = (df.select(*dict.fromkeys([*keep, line]), trim_blanks(F.col(line)).alias("__body"))
+             .select("*", F.split("__body", r"[ \t]+", -1).alias("__tokens")))
+    read = with_finite_doubles(split, {n: F.get("__tokens", i) for i, n in enumerate(names)})
+    reason = (F.when(F.col("__body") == "", F.lit(EMPTY))
+              .when(F.size("__tokens") != dim, F.lit(WIDTH))
+              .when(F.greatest(*[F.col(n).isNull() for n in names]), F.lit(BAD_NUMBER)))
+    judged = read.select("*", reason.alias("__reason"))
+    valid = F.col("__reason").isNull()
+    return select_once(judged, keep, [valid.alias("valid"), F.col("__reason").alias("reason"),
+                                      F.when(valid, F.array(*names)).alias("features")])
 
 
 def valid_vectors(df: DataFrame, line: str = "line", dim: int = 5,
