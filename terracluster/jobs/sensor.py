@@ -169,26 +169,15 @@ def cluster_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def farthest_readings_topk(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k readings farthest from their nearest center (a replayed row counts once).
 
-    A top-k of the ordered rows is taken per task and merged (no full sort); replays
-    share line_id and distance, so they sit side by side in the order and are
-    dropped among the candidates.  The candidate count grows until k distinct
-    readings are found or the input is exhausted.
+    Replays merge before and after one shuffle of three numbers a reading, so that many
+    replays of one reading fill neither a task nor the result; the top k are then taken
+    per task and merged, without a full sort.
     """
     scored = _scored(spark, data_dir).select("line_id", "cluster", "sqdist")
-    order = [F.col("sqdist").desc(), F.col("line_id").asc()]
-    take = 2 * k
-    while True:
-        cand = scored.orderBy(*order).limit(take).collect()
-        seen, rows = set(), []
-        for r in cand:
-            if r["line_id"] not in seen:
-                seen.add(r["line_id"])
-                rows.append(r)
-        if len(rows) >= k or len(cand) < take:
-            break
-        take *= 4
-    out = [(i + 1, r["line_id"], r["cluster"], float(r["sqdist"])) for i, r in enumerate(rows[:k])]
-    return spark.createDataFrame(out, "rank int, line_id bigint, cluster int, sqdist double")
+    once = scored.groupBy("line_id").agg(F.max_by("cluster", "sqdist").alias("cluster"), F.max("sqdist").alias("sqdist"))
+    order = [F.desc("sqdist"), F.asc("line_id")]
+    top = once.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "line_id", "cluster", "sqdist")
 
 
 def cluster_radius(spark: SparkSession, data_dir: str) -> DataFrame:

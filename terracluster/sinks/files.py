@@ -25,14 +25,13 @@ def write_vectors(df: DataFrame, path: str, sep: str = "\t", features: str = "fe
 
 
 def write_clusters(df: DataFrame, path: str, clusters, banner: str | None = "=== cluster {c} ===",
-                   features: str = "features", cluster: str = "cluster",
-                   partitions: int | None = None) -> str:
+                   features: str = "features", cluster: str = "cluster") -> str:
     """One folder ``cluster=<C>`` per cluster id in ``clusters``, holding its members as
     ``[a,b,...]`` lines.  With a banner, each cluster's first line is its banner, and a
     cluster without members still gets a file holding only the banner.
 
-    Rows are range-partitioned by (cluster, banner first, a hash of the line), so a
-    large cluster is written by many tasks in parallel; read in part-file order, a
+    Rows are range-partitioned by (cluster, banner first, a number of their own), so a
+    large cluster, or one vector repeated many times, is written by many tasks; read in part-file order, a
     cluster's folder starts with its banner.  The folder is overwritten as a whole,
     so the files of a cluster that is now empty do not survive.
     """
@@ -43,9 +42,8 @@ def write_clusters(df: DataFrame, path: str, clusters, banner: str | None = "===
         banners = spark.createDataFrame([(int(c), 0, banner.format(c=c)) for c in clusters],
                                         "cluster int, _order int, value string")
         members = members.unionByName(banners)
-    n = partitions or spark.sparkContext.defaultParallelism
-    salted = members.withColumn("_salt", F.xxhash64("value"))
-    (salted.repartitionByRange(n, "cluster", "_order", "_salt")
+    salted = members.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+    (salted.repartitionByRange("cluster", "_order", "_salt")
      .sortWithinPartitions("cluster", "_order", "_salt")
      .select("cluster", "value")
      .write.mode("overwrite").partitionBy("cluster").text(path))

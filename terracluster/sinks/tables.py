@@ -1,11 +1,9 @@
 """Result tables: reload a table, or replace the rows of some cluster ids.
 
-A target is a parquet table folder or a JDBC table.  A replacement first computes
-the table's whole final content (rows of other ids kept, rows of the replaced ids
-swapped for the new members; a replaced id without members simply loses its rows),
-writes it to a staging folder under the shared work folder, and only then replaces
-the target from the staging copy.  The target is never read while it is being
-written, and loading the same members twice leaves the same content.
+A target is a folder of table versions or a JDBC table.  A replacement computes the
+table's whole final content: rows of other ids kept, rows of the replaced ids swapped for
+the new members (a replaced id without members simply loses its rows).  Loading the same
+members twice leaves the same content.
 """
 
 from __future__ import annotations
@@ -21,22 +19,38 @@ from ..session import work_path
 
 @dataclass(frozen=True)
 class PathTable:
-    """A table stored as a parquet folder."""
+    """A table stored as a folder that holds one parquet folder per version.
+
+    An overwrite writes the next version.  Spark marks it with a ``_SUCCESS`` file once all
+    its rows are there, and only marked versions are read: a load that breaks off leaves the
+    table as it was.  Earlier versions stay until their owner removes them.  One load at a
+    time may write to a table.
+    """
     path: str
 
+    def versions(self, spark: SparkSession) -> list[int]:
+        """The numbers of all complete versions, ascending."""
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v*/_SUCCESS")
+        found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return sorted(int(f.getPath().getParent().getName()[1:]) for f in found)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return spark.read.parquet(f"{self.path}/v{self.versions(spark)[-1]}")
 
     def overwrite(self, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path)
+        following = max(self.versions(df.sparkSession), default=0) + 1
+        # What a broken load left under this number has no mark and is written over.
+        df.write.mode("overwrite").parquet(f"{self.path}/v{following}")
 
 
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table reached through Spark's JDBC source (driver jar on the classpath).
 
-    Overwrites truncate the table, keeping its definition, and insert in batches
-    through one connection, so the inserts commit as one transaction.
+    The new content is first written to the shared work folder, since it may depend on the
+    table.  The table is then truncated, keeping its definition, and filled in batches
+    through one connection.  The inserts commit as one transaction, but the truncation comes
+    before it: after a broken load, load again from the copy in the work folder.
     """
     url: str
     table: str
@@ -47,7 +61,7 @@ class JdbcTable:
         return spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
 
     def overwrite(self, df: DataFrame) -> None:
-        (df.coalesce(1).write.mode("overwrite").option("truncate", "true")
+        (_staged(df, self.table).coalesce(1).write.mode("overwrite").option("truncate", "true")
          .option("batchsize", self.batch_size).jdbc(self.url, self.table, properties=dict(self.properties)))
 
 
@@ -60,7 +74,7 @@ def _staged(df: DataFrame, name: str) -> DataFrame:
 
 def reload_table(df: DataFrame, target, columns: Sequence[str]) -> None:
     """Truncate the target and insert every row of ``df`` (its ``columns``, in order)."""
-    target.overwrite(_staged(df.select(*columns), "reload"))
+    target.overwrite(df.select(*columns))
 
 
 def replace_clusters(members: DataFrame, target, columns: Sequence[str], clusters=(0, 1, 2),
@@ -75,7 +89,7 @@ def replace_clusters(members: DataFrame, target, columns: Sequence[str], cluster
     current = target.read(spark).select(*columns, type_col)
     kept = current.filter(F.col(type_col).isNull() | ~F.col(type_col).isin(ids))
     fresh = members.select(*columns, F.col(type_col).cast("int").alias(type_col)).filter(F.col(type_col).isin(ids))
-    target.overwrite(_staged(kept.unionByName(fresh), "replace"))
+    target.overwrite(kept.unionByName(fresh))
 
 
 def vector_columns(df: DataFrame, names: Sequence[str], features: str = "features") -> DataFrame:
