@@ -22,7 +22,7 @@ def _round4(x: str) -> str:
 
 
 _LOG = f"""
-log_f AS (SELECT line_id, node_id, file_name, line_no, line, string_split(line, chr(9)) AS fs FROM sensor_log),
+log_f AS (SELECT line_id, node_id, file_name, line_no, line, arrived_at, string_split(line, chr(9)) AS fs FROM sensor_log),
 log_p AS (SELECT *, len(fs) AS n_fields,
     {", ".join(f"{_finite(f"trim(fs[{i + 4}], ' ')")} AS {n}" for i, n in enumerate(FEATURES))}
   FROM log_f),
@@ -242,7 +242,64 @@ SCALE_LINEITEM_FEATURES = f"""WITH kept AS (SELECT {", ".join(f"CAST({c} AS DOUB
 ranges AS (SELECT {", ".join(f"least(0, min({c})) AS {c}_lo, greatest(0, max({c})) AS {c}_hi" for c in _LI_COLS)} FROM kept)
 SELECT {", ".join(f"{_scaled_expr(c)} AS {c}" for c in _LI_COLS)} FROM kept, ranges"""
 
+_FIRST_ARRIVALS = """,
+copies AS (SELECT *, row_number() OVER (PARTITION BY file_name, line_no, line ORDER BY arrived_at NULLS LAST, line_id) AS copy
+  FROM readings),
+firsts AS (SELECT * FROM copies WHERE copy = 1)"""
+
+UNIQUE_READINGS = f"""WITH {_LOG}{_FIRST_ARRIVALS}
+SELECT line_id, node_id, file_name, line_no, make_timestamp(epoch_us(arrived_at)) AS arrived_at, {", ".join(FEATURES)} FROM firsts"""
+
+
+def _local(t: str) -> str:
+    """A text as timestamp if it is a real date and time in the log's format, else null."""
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN TRY_CAST({t} AS TIMESTAMP) END")
+
+
+_SENT = f"""WITH {_LOG},
+sent AS (SELECT l.*, {_local("trim(fs[3], ' ')")} - to_minutes(utc_offset_min) AS sent
+  FROM log_f l LEFT JOIN node_clocks c ON l.node_id = c.node_id)"""
+
+LATE_ARRIVALS_BY_NODE = f"""{_SENT},
+once AS (SELECT DISTINCT line_id, node_id, sent, make_timestamp(epoch_us(arrived_at)) AS arrived FROM sent)
+SELECT node_id, count(*) AS n_lines, count(*) FILTER (WHERE arrived - sent > INTERVAL 24 HOURS) AS n_late,
+  count(*) FILTER (WHERE arrived IS NULL) AS n_no_arrival,
+  count(*) FILTER (WHERE arrived IS NOT NULL AND sent IS NULL) AS n_no_time
+FROM once GROUP BY node_id"""
+
+RETIRED_NODE_LINES = f"""{_SENT},
+once AS (SELECT DISTINCT node_id, file_name, line_no, line, sent FROM sent),
+retired AS (SELECT node_id, node_code, make_timestamp(epoch_us(retired_at)) AS retired_at FROM nodes)
+SELECT r.node_id, node_code, retired_at, count(*) AS n_lines, min(sent) AS first_sent, max(sent) AS last_sent
+FROM once JOIN retired r ON once.node_id = r.node_id WHERE sent > retired_at GROUP BY ALL"""
+
+_WEEK_CENTER = ", ".join(f"avg({n})" for n in FEATURES)
+
+NODE_DRIFT_BY_WEEK = f"""WITH {_LOG}{_RANGES}{_SCALED},
+timed AS (SELECT *, date_trunc('week', {_local("trim(fs[3], ' ')")})::DATE AS week_start FROM scaled WHERE node_id IS NOT NULL),
+whole AS (SELECT node_id, [{_WEEK_CENTER}] AS centroid FROM timed GROUP BY node_id),
+weekly AS (SELECT node_id, week_start, count(*) AS n, [{_WEEK_CENTER}] AS center
+  FROM timed WHERE week_start IS NOT NULL GROUP BY node_id, week_start),
+far AS (SELECT w.*, sqrt({_dist('center', 'centroid')}) AS dist FROM weekly w JOIN whole ON w.node_id = whole.node_id)
+SELECT node_id, week_start, n, center, CASE WHEN dist < 1e-9 THEN 0 ELSE dist END AS dist FROM far"""
+
+CLUSTER_TRANSITIONS = f"""WITH {_LOG}{_FIRST_ARRIVALS},
+points AS (SELECT row_number() OVER () AS rid, *, [{", ".join(FEATURES)}] AS features, {_local("trim(fs[3], ' ')")} AS moment FROM firsts),
+{_ranked('points', 'rid', 'raw_k3')},
+steps AS (SELECT cluster AS from_cluster, lead(cluster) OVER w AS to_cluster, epoch(lead(moment) OVER w) - epoch(moment) AS seconds
+  FROM ranked WHERE rn = 1 AND node_id IS NOT NULL AND moment IS NOT NULL
+  WINDOW w AS (PARTITION BY node_id ORDER BY moment, file_name, line_no, line))
+SELECT from_cluster, to_cluster, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY from_cluster) AS share,
+  avg(seconds) / 3600 AS mean_hours
+FROM steps WHERE to_cluster IS NOT NULL GROUP BY from_cluster, to_cluster"""
+
 ALL = {
+    "unique_readings": UNIQUE_READINGS,
+    "late_arrivals_by_node": LATE_ARRIVALS_BY_NODE,
+    "retired_node_lines": RETIRED_NODE_LINES,
+    "node_drift_by_week": NODE_DRIFT_BY_WEEK,
+    "cluster_transitions": CLUSTER_TRANSITIONS,
     "parse_log_fields": PARSE_LOG_FIELDS,
     "quarantine_log_lines": QUARANTINE_LOG_LINES,
     "select_readings": SELECT_READINGS,

@@ -3,7 +3,7 @@
 The models live in a Spark table with one row per group (its k and its centers as
 columns), not on the driver, so the number of groups is not bounded by driver
 memory.  Every iteration joins the rows of groups still moving with that table
-(broadcast when its size is checked small, a shuffle join otherwise), assigns each
+(broadcast when its size is checked small, a shuffle join with spread groups otherwise), assigns each
 row to the nearest of its group's centers, and aggregates per (group, cluster) with
 a map-side step, so a group holding a third of all rows costs no more shuffle than
 a small one.  The updated table is written to the shared work folder each
@@ -20,14 +20,25 @@ from ..session import work_path
 from .lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, EXACT_SUM_LIMIT, PointSet, _coords
 
 BROADCAST_ROWS = 200_000
+SPREAD = 16
 
 
 def _c(j: int, i: int) -> str:
     return f"_c{j}_{i}"
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def _with_models(points: DataFrame, models: DataFrame, group: str, n_groups: int) -> DataFrame:
+    """Every point with its group's row of ``models``.
+
+    Where the models are too many to broadcast, each is copied ``SPREAD`` times, and points
+    look for the copy numbered by the partition they lie in: a busy group is joined by that
+    many tasks.  The number follows from where the cached points lie, so a task that runs
+    again finds the same copy.
+    """
+    if n_groups <= BROADCAST_ROWS:
+        return points.join(F.broadcast(models), group)
+    copies = models.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return points.withColumn("_copy", F.spark_partition_id() % SPREAD).join(copies, [group, "_copy"]).drop("_copy")
 
 
 def grouped_seeds(points: PointSet, group: str, k: int, digits: int = 4) -> DataFrame:
@@ -39,7 +50,7 @@ def grouped_seeds(points: PointSet, group: str, k: int, digits: int = 4) -> Data
     for j in range(k):
         rest = keyed
         if prev is not None:
-            rest = keyed.join(_maybe_broadcast(prev, n_groups), group).filter(F.col("_key") > F.col("_last"))
+            rest = _with_models(keyed, prev, group, n_groups).filter(F.col("_key") > F.col("_last"))
         found = rest.groupBy(group).agg(F.min("_key").alias("_last"), F.min_by("features", "_key").alias("_v"))
         found = found.select(group, "_last", *[F.col("_v")[i].alias(_c(j, i)) for i in range(dim)])
         path = work_path(points.frame.sparkSession, "grouped", f"seed{j}")
@@ -77,7 +88,7 @@ def grouped_lloyd(points: PointSet, group: str, seeds: DataFrame, k: int,
     n_groups = state.count()
     for _ in range(max_iter):
         active = state.filter(~F.col("_done")).drop("_done")
-        joined = points.frame.join(_maybe_broadcast(active, n_groups), group)
+        joined = _with_models(points.frame, active, group, n_groups)
         cluster, _ = _assign_expr(k, dim, coords)
         sums = [F.sum(F.col(x) if scale is None else F.rint(F.col(x) * F.lit(scale))).alias(f"_s{i}")
                 for i, x in enumerate(coords)]
@@ -123,7 +134,7 @@ def grouped_counts(points: PointSet, group: str, model: DataFrame, k: int) -> Da
     dim, coords = points.dim, _coords(points.frame)
     n_groups = model.count()
     cluster, _ = _assign_expr(k, dim, coords)
-    counts = (points.frame.join(_maybe_broadcast(model, n_groups), group)
+    counts = (_with_models(points.frame, model, group, n_groups)
               .select(group, cluster.alias("cluster")).groupBy(group, "cluster").agg(F.count(F.lit(1)).alias("n")))
     centers = model.select(group, F.explode(F.array(*[
         F.struct(F.lit(j).alias("cluster"), F.array(*[F.col(_c(j, i)) for i in range(dim)]).alias("center"),

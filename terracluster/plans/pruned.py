@@ -20,10 +20,11 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..functions.vectors import norm_of_difference
-from ..operators.distances import Model, nearest_sql, sqdist_texts
+from ..functions.vectors import norm_of_difference, sqdists_sql
+from ..operators.distances import Model, nearest_sql
 from ..operators.margins import band_expr
 from .lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, FitResult, PointSet, _coords, _mean
 
@@ -44,11 +45,16 @@ def _stats(rows, dim: int, keys) -> dict:
     return out
 
 
+def _coordinates(points: PointSet) -> list[Column]:
+    """Every coordinate of a point; wide vectors have no column of their own for each."""
+    return [F.col(c) for c in _coords(points.frame)] or [F.col("features")[i] for i in range(points.dim)]
+
+
 class _Anchor:
     def __init__(self, points: PointSet, model: Model, width: float):
         frame, dim = points.frame, points.dim
         coords = _coords(frame)
-        dists = sqdist_texts(model, "features", coords)
+        dists = sqdists_sql("features", coords, model.centers)
         pairs = [f"named_struct('d', {d}, 'id', {int(i)})" for d, i in zip(dists, model.ids)]
         ranked = F.expr("slice(array_sort(array(" + ", ".join(pairs) + ")), 1, 2)")
         with_rank = frame.select("features", *coords, ranked.alias("_r"))
@@ -56,7 +62,7 @@ class _Anchor:
         anchored = (with_rank.select("features", *coords, F.col("_r")[0]["id"].alias("cluster"),
                                      band_expr(margin, width, bands=None).alias("band"))
                     .sortWithinPartitions("band").persist(StorageLevel.MEMORY_AND_DISK))
-        xs = [F.col(c) for c in coords]
+        xs = _coordinates(points)
         rows = anchored.groupBy("cluster", "band").agg(F.count(F.lit(1)).alias("n"), *_sums(points, xs)).collect()
         self.frame = anchored
         self.model = model
@@ -102,11 +108,12 @@ def fit_pruned(points: PointSet, start: Model, width: float, max_iter: int = DEF
                     if b >= first_settled:
                         per[c] = _add(per.get(c), v)
                 coords = _coords(anchor.frame)
-                cluster, _ = nearest_sql(sqdist_texts(model, "features", coords), model.ids)
-                xs = [F.col(c) for c in coords]
+                cluster, _ = nearest_sql(sqdists_sql("features", coords, model.centers), model.ids)
+                xs = [x.alias(f"x{i}") for i, x in enumerate(_coordinates(points))]
                 fresh = (anchor.frame.filter(F.col("band") < first_settled)
                          .select(F.expr(cluster).alias("cluster"), *xs)
-                         .groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *_sums(points, xs)).collect())
+                         .groupBy("cluster").agg(F.count(F.lit(1)).alias("n"),
+                                                 *_sums(points, [F.col(f"x{i}") for i in range(dim)])).collect())
                 for (c,), v in sorted(_stats(fresh, dim, ("cluster",)).items()):
                     per[c] = _add(per.get(c), v)
                 rechecked, anchored = recheck_n, False

@@ -17,6 +17,9 @@ import pandas as pd
 import pytest
 
 from terracluster.jobs import datasets, margins, sensor, vectors
+from terracluster.plans import grouped
+from terracluster.plans import lloyd as km
+from terracluster.plans.pruned import fit_pruned
 
 
 def _int4(x: float) -> int:
@@ -164,3 +167,17 @@ def test_kmeans_per_node(spark, data_dir):
     for key, (c, n) in want.items():
         assert got[key][1] == n
         assert np.allclose(got[key][0], c, rtol=0, atol=1e-7)
+
+
+def test_kmeans_per_node_with_spread_groups(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(grouped, "BROADCAST_ROWS", 0)
+    test_kmeans_per_node(spark, small_dir)
+
+
+def test_pruned_fit_of_wide_vectors_matches_plain(spark, small_dir):
+    pts = km.prepare_points(datasets.embedding_vectors(spark, small_dir), 64)
+    start = km.hash_seeds(pts, 4)
+    plain, pruned = km.lloyd(pts, start), fit_pruned(pts, start, width=0.05)
+    pts.unpersist()
+    assert len(pruned.trace) > 1
+    assert np.allclose(plain.model.centers, pruned.model.centers, rtol=0, atol=1e-9)

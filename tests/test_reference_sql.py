@@ -8,11 +8,16 @@ import os
 import duckdb
 import pytest
 
-from terracluster.jobs import datasets, loads, margins, reference_sql, sensor, vectors
+from terracluster.jobs import datasets, loads, margins, nodes, reference_sql, sensor, vectors
 
 from .conftest import same_rows
 
 JOBS = {
+    "unique_readings": nodes.unique_readings,
+    "late_arrivals_by_node": nodes.late_arrivals_by_node,
+    "retired_node_lines": nodes.retired_node_lines,
+    "node_drift_by_week": nodes.node_drift_by_week,
+    "cluster_transitions": nodes.cluster_transitions,
     "parse_log_fields": sensor.parse_log_fields,
     "quarantine_log_lines": sensor.quarantine_log_lines,
     "select_readings": sensor.select_readings,
@@ -49,7 +54,7 @@ JOBS = {
     "scale_lineitem_features": datasets.scale_lineitem_features,
 }
 
-TABLES = ("sensor_log", "vector_lines", "cluster_files", "centers", "nodes", "lineitem")
+TABLES = ("sensor_log", "vector_lines", "cluster_files", "centers", "nodes", "node_clocks", "lineitem")
 
 
 def run_sql(data_dir: str, sql: str):
