@@ -56,12 +56,15 @@ def _terms(plain: str) -> set[str]:
 
 
 def _count_terms(batches):
-    """Per partition: in how many toxic and how many other documents each term stands."""
+    """Per partition: in how many toxic and how many other documents each term stands.
+
+    No term is left out here: one that is rare or one-sided in a partition need not be so in all.
+    """
     toxic, other = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
             (toxic if label else other).update(_terms(_plain(text or "")))
-    terms = [t for t in toxic if toxic[t] > 1 or not other[t]]
+    terms = list(toxic | other)
     yield pa.RecordBatch.from_arrays(
         [pa.array(terms, pa.string()), pa.array([toxic[t] for t in terms], pa.int64()),
          pa.array([other[t] for t in terms], pa.int64())], names=["term", "toxic", "other"])

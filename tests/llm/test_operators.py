@@ -226,6 +226,15 @@ def test_held_out_documents_are_judged_well(spark, data_root, query, label, thre
         assert (rows.predicted[rows[label] == value] == value).mean() >= right
 
 
+def test_lexicon_does_not_depend_on_partitions(spark):
+    # Made-up documents: "scoundrel" stands in toxic ones only, "ordinary" in as many others.
+    rows = [(f"word{i} " + ("ordinary " if i % 100 < 20 else "") + ("scoundrel" if i % 2 and i % 100 < 60 else ""), i % 2)
+            for i in range(400)]
+    sample = spark.createDataFrame(rows, "text string, label int")
+    mixed, apart = map(toxicity.learn_lexicon, (sample.repartition(1), sample.repartitionByRange(2, "label")))
+    assert mixed == apart and " scoundrel " in apart and " ordinary " not in apart
+
+
 def test_scores_without_labels(docs, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert {r.score for r in toxicity.score_toxicity(docs, none).collect()} == {0.0}
