@@ -107,24 +107,30 @@ def assign(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int,
     """
     cost = lambda n: LINEAR * n + QUADRATIC * n * n
     count = -(-sum(lengths) // capacity)
-    used, open_ = [0] * count, [(0.0, s) for s in range(count)]
+    used, spent = [0] * count, [0.0] * count
     pieces: list[list[tuple[int, int, int, int]]] = [[] for _ in lengths]
     homeless = []
+    # Lengths only fall, so a sequence too full for a part waits by its free room until parts are that short.
+    fitting: list[tuple[float, int]] = []
+    waiting: list[list[int]] = [[] for _ in range(capacity)] + [list(range(count))]
+    shortest = capacity + 1
     for part in sorted(range(len(lengths)), key=lambda p: (-lengths[p], p)):
-        n, full = lengths[part], []
-        while open_ and used[open_[0][1]] + n > capacity:
-            full.append(heapq.heappop(open_))
-            if len(full) == 64:  # the cheapest are also the emptiest, but for the curve of the cost
-                break
-        if open_ and used[open_[0][1]] + n <= capacity:
-            spent, s = heapq.heappop(open_)
-            pieces[part].append((0, n, s, used[s]))
-            used[s] += n
-            heapq.heappush(open_, (spent + cost(n), s))
-        else:
+        n = lengths[part]
+        while shortest > n:
+            shortest -= 1
+            for s in waiting[shortest]:
+                heapq.heappush(fitting, (spent[s], s))
+        if not fitting:
             homeless.append(part)
-        for entry in full:
-            heapq.heappush(open_, entry)
+            continue
+        s = heapq.heappop(fitting)[1]
+        pieces[part].append((0, n, s, used[s]))
+        used[s] += n
+        spent[s] += cost(n)
+        if capacity - used[s] >= n:
+            heapq.heappush(fitting, (spent[s], s))
+        else:
+            waiting[capacity - used[s]].append(s)
     room = sorted((s for s in range(count) if used[s] < capacity), key=lambda s: (used[s], s))
     for part in homeless:
         at = 0

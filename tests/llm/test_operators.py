@@ -139,6 +139,24 @@ def test_packing_keeps_every_token_once(docs, texts, nothing):
     assert packing.pack_documents(nothing, packing.vocabulary_file()).count() == 0
 
 
+def test_parts_go_to_the_cheapest_sequence_with_room():
+    pick = random.Random(4)
+    lengths = [512] * 400 + [850] * 100 + [pick.randint(1, 500) for _ in range(600)]
+    cost = lambda n: packing.LINEAR * n + packing.QUADRATIC * n * n
+    count = -(-sum(lengths) // 1024)
+    used, spent, whole = [0] * count, [0.0] * count, {}
+    for part in sorted(range(len(lengths)), key=lambda p: (-lengths[p], p)):
+        n = lengths[part]
+        if fitting := [(spent[s], s) for s in range(count) if used[s] + n <= 1024]:
+            s = min(fitting)[1]
+            whole[part] = [(0, n, s, used[s])]
+            used[s] += n
+            spent[s] += cost(n)
+    placed = packing.assign(lengths, 1024)
+    assert {part: placed[part] for part in whole} == whole
+    assert [sum(n for _, n, _, _ in pieces) for pieces in placed] == lengths
+
+
 def test_pieces_equal_sentencepiece(docs, texts):
     from sentencepiece import SentencePieceProcessor
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
