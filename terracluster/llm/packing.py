@@ -41,7 +41,8 @@ class ChunkEncoder(dict):
 
     def __init__(self, vocabulary: str):
         with open(vocabulary, encoding="utf-8") as f:
-            vocab = json.load(f)["model"]["vocab"]
+            content = json.load(f)
+        vocab = content["model"]["vocab"]
         # The file writes each byte as a printable character; these are the bytes that stand for themselves.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in plain]
@@ -50,7 +51,10 @@ class ChunkEncoder(dict):
                  if all(c in to_byte for c in piece) and not re.fullmatch(r"<\|.*\|>", piece)}
         self._encode = tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
-        self.dtype = np.dtype("<u2" if max(vocab.values(), default=0) < 65536 else "<u4")
+        added = {token["content"]: token["id"] for token in content.get("added_tokens") or []}
+        self.dtype = np.dtype("<u2" if max([*vocab.values(), *added.values()], default=0) < 65536 else "<u4")
+        self._added = {token: np.array([i], self.dtype).tobytes() for token, i in added.items()}
+        self._around_added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})")
 
     def __missing__(self, chunk: str) -> bytes:
         ids = np.array(self._encode(chunk), self.dtype).tobytes()
@@ -61,6 +65,9 @@ class ChunkEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return b"".join(self._added.get(part) or b"".join(map(self.__getitem__, CHUNKS.findall(part)))
+                            for part in self._around_added.split(text))
         return b"".join(map(self.__getitem__, CHUNKS.findall(text)))
 
 
@@ -166,8 +173,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> Da
     """Pack the token ids of all documents into sequences of at most ``capacity`` ids.
 
     ``docs`` holds ``doc_id`` and ``text``; other columns are ignored.  A document's ids
-    are those of its whole text (null counts as empty; the strings of special tokens are
-    ordinary text) and a closing 0.  Returns one row per piece: ``doc_id, start`` (ids of
+    are those of its whole text (null counts as empty; where it holds the string of an
+    added token of the vocabulary, that token's id) and a closing 0.  Returns one row per piece: ``doc_id, start`` (ids of
     the document before it), ``length, ids`` (little-endian unsigned 32-bit integers),
     ``doc_tokens, sequence_id, offset``.  Every id lies in exactly one piece and the pieces
     of a sequence follow each other from offset 0 without gaps.  Repeated documents are

@@ -126,7 +126,6 @@ def test_linked_sets_share_an_early_key_of_the_smaller(small):
 def test_packing_keeps_every_token_once(docs, texts, nothing):
     from tokenizers import Tokenizer
     reference = Tokenizer.from_file(packing.vocabulary_file())
-    reference.encode_special_tokens = True
     pieces = packing.pack_documents(docs, packing.vocabulary_file(), 256).toPandas().sort_values(["doc_id", "start"])
     for doc_id, own in pieces.groupby("doc_id"):
         ids = reference.encode(texts[doc_id] or "", add_special_tokens=False).ids + [0]
@@ -139,6 +138,14 @@ def test_packing_keeps_every_token_once(docs, texts, nothing):
     assert packing.pack_documents(nothing, packing.vocabulary_file()).count() == 0
 
 
+def test_added_tokens_have_their_own_ids():
+    from tokenizers import Tokenizer
+    reference = Tokenizer.from_file(packing.vocabulary_file())
+    for text in ("<|endoftext|>", "one  <|endoftext|> \n two<|endoftext|><|endoftext|>", "<|endoftext| >", "a <|endoftext|"):
+        ids = np.frombuffer(packing.encoder(packing.vocabulary_file()).encode(text), "<u2").tolist()
+        assert ids == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_parts_go_to_the_cheapest_sequence_with_room():
     pick = random.Random(4)
     lengths = [512] * 400 + [850] * 100 + [pick.randint(1, 500) for _ in range(600)]
