@@ -3,7 +3,8 @@
 A surrogate looks like what it stands for: an e-mail address becomes an e-mail address, a
 card number keeps its length and valid check digit, a name is replaced by one of the same
 gender and script.  The same value gets the same surrogate in every document, so that who is
-who stays clear; different values never share one, and none equals a value of the corpus.
+who stays clear; different values never share one, and none but a given name equals a value
+of the corpus.
 """
 
 from __future__ import annotations
@@ -18,23 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .given_names import GIVEN_NAMES
 from .tables import documents, slices, stored
 
-# Common given names by gender and script; surrogates are drawn from the same lists.
-GIVEN_NAMES = {
-    "female-latin": "Anna Maria Emma Laura Julia Sarah Marie Claire Sophie Camille Elena Carmen Lucia Isabel Helga Ingrid "
-                    "Ursula Monika Alice Grace Susan Karen Nancy Linda".split(),
-    "male-latin": "John James Robert Michael David Thomas Peter Paul Pierre Jean Louis Antoine Carlos Miguel Pedro Javier "
-                  "Hans Klaus Stefan Jürgen Henry George Frank Kevin".split(),
-    "female-cyrillic": "Анна Мария Елена Ольга Наталья Ирина Светлана Татьяна Екатерина Людмила".split(),
-    "male-cyrillic": "Иван Пётр Алексей Сергей Дмитрий Николай Михаил Андрей Владимир Борис".split(),
-}
 # Titles that announce a surname, by the gender they tell.
 TITLES = {"female": "Mrs. Mrs Ms. Ms Miss Frau Mme Madame Señora Sra. Госпожа".split(),
           "male": "Mr. Mr Sir Herr Monsieur Señor Sr. Господин".split()}
 
 _WORD = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+|[А-ЯЁ][а-яё]+"
 _SURNAME = re.compile(rf" ((?:{_WORD})(?:-(?:{_WORD}))?)(?!\w)")
+_MENTION = re.compile(r"\b[^\W\d_a-z]\w+(?:-[^\W\d_a-z]\w+)?\b")
+_PART = re.compile(r"\w+")
 _GIVEN = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 _TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
 
@@ -65,9 +60,9 @@ def _name_marks() -> ahocorasick.Automaton:
 def find_entities(text: str, marks: ahocorasick.Automaton) -> Iterator[tuple[int, int, str]]:
     """Spans (begin, end, kind) of personal data in a text, in order and without overlaps.
 
-    A given name counts only before a surname, and a surname only after a given name or a
-    title; where patterns overlap, the first in ``PATTERNS`` wins and the others see only
-    what is left.
+    A name is recognized by a given name before a surname or by a title before a surname;
+    each part of it then counts wherever else it stands in the text.  Where patterns
+    overlap, the first in ``PATTERNS`` wins and the others see only what is left.
     """
     spans, rest = [], text
     numbers = _DIGITS.search(text) is not None
@@ -83,14 +78,29 @@ def find_entities(text: str, marks: ahocorasick.Automaton) -> Iterator[tuple[int
         if surname := _SURNAME.match(text, end):
             if word in _GIVEN:
                 spans.append((begin, end, _GIVEN[word]))
-                spans.append((*surname.span(1), "surname"))
-            elif surname[1] not in _GIVEN:
+            if surname[1] not in _GIVEN or not _SURNAME.match(text, surname.end()):  # else a further given name
                 spans.append((*surname.span(1), "surname"))
     taken = []
     for begin, end, kind in spans:
         if all(end <= b or begin >= e for b, e, _ in taken):
             taken.append((begin, end, kind))
-    return iter(sorted(taken))
+    taken.sort()
+    return iter(sorted(taken + _lone_names(text, taken)))
+
+
+def _lone_names(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Where the names among the spans ``taken`` stand once more outside of these spans."""
+    names: dict[str, str] = {}
+    for begin, end, kind in taken:
+        if kind == "surname" or kind in GIVEN_NAMES:
+            names.setdefault(text[begin:end], kind)
+    lone = []
+    if names:
+        for at, end in zip([0, *(e for _, e, _ in taken)], [*(b for b, _, _ in taken), len(text)]):
+            for mention in _MENTION.finditer(text, at, end):
+                parts = [mention] if mention[0] in names else _PART.finditer(text, *mention.span())
+                lone += [(*part.span(), names[part[0]]) for part in parts if part[0] in names]
+    return lone
 
 
 def _stream(key: bytes, *parts: object) -> Iterator[int]:
@@ -183,8 +193,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``kind, value, made``: a surrogate for each distinct entity, each used once.
 
     A surrogate that two values share, or that is itself a value of the corpus, is drawn
-    again until none is left; the smallest value keeps a shared one.  Given names are few,
-    so they are shifted within their list, which keeps different names apart by itself.
+    again until none is left; the smallest value keeps a shared one.  Given names are
+    shifted within the list that they are recognized by, which keeps different names apart
+    by itself; a shorter list would give some of them the same surrogate.
     """
     schema = "kind string, value string, attempt int, made string"
     named = F.col("kind").isin(*GIVEN_NAMES)

@@ -232,6 +232,25 @@ def test_surrogates_keep_type_and_identity(spark):
     assert (out[3].text, out[4].text, out[5].text) == (None, "", rows[5][1])
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    # Made-up people.
+    text = ("Clark was late. Emily Clark met John Smith. Smith's car was red; John paid, Emily-Clark did not. "
+            "Mrs. Thomas and Mary Ann Miller saw Ann. Smithson stayed.")
+    frame = spark.createDataFrame([(1, text), (2, "Smith and Emily are words here.")], "doc_id long, text string")
+    out = {r.doc_id: r for r in surrogates.replace_personal_data(frame, b"key", "n").collect()}
+    pattern = re.sub(r"(Clark|Emily|John|Smith|Thomas|Mary|Ann|Miller)\b", r"(?P<\1>X)", re.escape(text).replace("\\ ", " "))
+    seen = set()
+    pattern = re.sub(r"\(\?P<(\w+)>X\)", lambda m: f"(?P={m[1]})" if m[1] in seen else seen.add(m[1]) or rf"(?P<{m[1]}>\w+)", pattern)
+    made = re.fullmatch(pattern, out[1].text).groupdict()
+    assert len(set(made.values())) == len(made) == 8 and all(name != value for name, value in made.items())
+    assert (out[1].n, out[2].text) == (14, "Smith and Emily are words here.")
+
+
+def test_given_names_stand_in_one_list_only():
+    names = [name for some in surrogates.GIVEN_NAMES.values() for name in some]
+    assert len(names) == len(set(names))
+
+
 def test_shared_surrogates_are_drawn_again(spark):
     values = [(k, v) for k in ("ssn",) for v in ("123-45-6789", "987-65-4321")] + [("surname", f"L{c}") for c in "aeiou"]
     made = surrogates.assign_surrogates(spark.createDataFrame(values, "kind string, value string"), b"key").collect()
