@@ -1,17 +1,17 @@
 """Passages of 50 bytes or more that an earlier document holds already.
 
-The method is prefix doubling over a sparse suffix array.  Doubling starts from places that
-the text itself picks: of the 20-byte strings in each 50-byte window, the one with the
-smallest hash is the window's anchor, so that equal windows have equal anchors.
+Windows of 50 bytes are grouped by an anchor and then compared by hash.  The text itself
+picks the anchors: of the 20-byte strings in each window, the one with the smallest hash is
+the window's anchor, so that equal windows have equal anchors.
 
 1. Anchors are dealt by their hash.  A stretch is all windows of one anchor; where a smaller
    document holds the same stretch, all its windows repeat.  A stretch whose anchor stands in
    no other surroundings is unique and drops out.
-2. Only windows of the stretches that are left are ranked on: the rank pair of a window's two
-   25-byte halves, one offset apart, stands for all its 50 bytes.
+2. Only windows of the stretches that are left are compared one by one: the hashes of a
+   window's two 25-byte halves stand for all its 50 bytes.
 3. Each document loses the bytes of its repeated windows.
 
-Equal hashes stand for equal ranks, since only equality counts here, not order.
+Hashes do, since only equality counts here, not the order of the windows.
 """
 
 from __future__ import annotations
