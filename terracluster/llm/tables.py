@@ -27,6 +27,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str, number: str = "number") -> DataFrame:
+    """``df``, written once, with its rows numbered from 0 without gaps.
+
+    Numbers follow the order of partitions and of the rows in them, so rows that a range
+    partitioning has sorted are numbered in that order.  Only one count per partition
+    passes through the driver.
+    """
+    placed = stored(df.withColumn(number, F.monotonically_increasing_id()), name)
+    part = F.shiftright(number, 33)
+    ends, total = [], 0
+    for row in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+        ends.append((row["part"], total))
+        total += row["count"]
+    offsets = df.sparkSession.createDataFrame(ends, "__part long, __before long")
+    place = F.col(number).bitwiseAND((1 << 33) - 1) + F.col("__before")
+    return (placed.join(F.broadcast(offsets), part == F.col("__part"))
+            .select(*df.columns, place.alias(number)))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Every fifth document by the checksum of its id, kept away from all fitting."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
