@@ -1,9 +1,9 @@
 """How text filters interact: what each one removes, in every order in which they can run.
 
 1. Words become numbers.  Every shard of documents is turned into a sparse document-term
-   matrix in CSR form over the shard's own words; the distinct words of all shards get global
-   numbers, and each shard's columns are renumbered.  Only the vocabulary of a shard meets the
-   dictionary, not every word of its texts.
+   matrix in CSR form over the shard's own words.  The word lists of all shards meet in the
+   buckets of a dictionary, which number each distinct word once, and each shard's columns are
+   renumbered.  Only a shard's word list travels to the dictionary, not every word of its texts.
 2. A row's sum is the document's word count and its number of entries the count of distinct
    words: they decide two of the filters.  Letters, symbols and a digest of the text decide
    the others.
@@ -14,8 +14,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from itertools import permutations
 from math import factorial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..jobs.common import read_table
-from .tables import documents, numbered, slices, stored
+from .tables import documents, slices, stored
 
 FILTERS = "ABCDE"  # few words, few distinct words, many capitals, symbols, copy of an earlier text
 MIN_WORDS = 50
@@ -31,48 +33,77 @@ MIN_DISTINCT_SHARE = 65   # percent of the words
 MAX_CAPITALS_SHARE = 5    # percent of the characters
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 SYMBOLS = b"#$%&*|"
-SHARD_BYTES = 8 << 20
-
-_SHARD = ("words array<string>, row_ends binary, columns binary, counts binary, "
-          "documents array<struct<doc_id: long, part: string, digest: binary, capitals: boolean, symbols: boolean>>")
-
-
-def _build_shards(batches):
-    """One CSR matrix per slice of documents; columns are places in the slice's own word list."""
-    for batch in slices(batches, SHARD_BYTES):
-        words: dict[bytes, int] = {}
-        ends, columns, counts, documents_ = [], [], [], []
-        for doc_id, part, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "part", "text"))):
-            raw = (text or "").encode()
-            # bytes.split parts at ASCII white space only, which is what parts words here.
-            row = np.array([words.setdefault(w, len(words)) for w in raw.split()], np.int32)
-            column, count = np.unique(row, return_counts=True)
-            columns.append(column)
-            counts.append(count.astype(np.int32))
-            ends.append(len(column))
-            documents_.append({
-                "doc_id": doc_id, "part": part, "digest": hashlib.blake2b(raw, digest_size=16).digest(),
-                "capitals": 100 * (len(raw) - len(raw.translate(None, CAPITALS))) > MAX_CAPITALS_SHARE * len(text or ""),
-                "symbols": len(raw.translate(None, SYMBOLS)) < len(raw)})
-        pack = lambda arrays: [np.concatenate(arrays).tobytes()]
-        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("part", pa.string()), ("digest", pa.binary()),
-                                   ("capitals", pa.bool_()), ("symbols", pa.bool_())]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([[w.decode() for w in words]], pa.list_(pa.string())),
-             pa.array([np.cumsum(ends, dtype=np.int64).tobytes()], pa.binary()),
-             pa.array(pack(columns), pa.binary()), pa.array(pack(counts), pa.binary()), pa.array([documents_], kind)],
-            names=["words", "row_ends", "columns", "counts", "documents"])
+SHARD_BYTES = 4 << 20
+BUCKET_BYTES = 32 << 20  # text whose words meet in one bucket of the dictionary
+
+_MATRIX = ("row_ends binary, columns binary, counts binary, "
+           "documents array<struct<doc_id: long, part: string, digest: binary, capitals: boolean, symbols: boolean>>")
+_DOCUMENTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("part", pa.string()), ("digest", pa.binary()),
+                                 ("capitals", pa.bool_()), ("symbols", pa.bool_())]))
+_WORDS = pa.list_(pa.struct([("bucket", pa.int32()), ("places", pa.binary()), ("words", pa.binary())]))
+
+
+def _shard(rows, buckets: int) -> tuple:
+    """The CSR matrix of some documents, over the list of their own words, dealt to buckets."""
+    words: dict[bytes, int] = {}
+    ends, columns, counts, about = [0], [], [], []
+    for doc_id, part, text in rows:
+        text = text or ""
+        raw = text.encode()
+        # bytes.split parts at ASCII white space only, which is what parts words here.
+        row = Counter(raw.split())
+        columns += [words.setdefault(w, len(words)) for w in row]
+        counts += row.values()
+        ends.append(len(columns))
+        about.append({"doc_id": doc_id, "part": part, "digest": hashlib.blake2b(raw, digest_size=16).digest(),
+                      "capitals": 100 * (len(raw) - len(raw.translate(None, CAPITALS))) > MAX_CAPITALS_SHARE * len(text),
+                      "symbols": len(raw.translate(None, SYMBOLS)) < len(raw)})
+    dealt: dict[int, tuple[list, list]] = {}
+    for word, place in words.items():
+        places, names = dealt.setdefault(crc32(word) % buckets, ([], []))
+        places.append(place)
+        names.append(word)
+    # Words hold no white space, so a line break parts them.
+    parts = [{"bucket": b, "places": np.array(p, np.int32).tobytes(), "words": b"\n".join(w)} for b, (p, w) in dealt.items()]
+    return (parts, np.array(ends[1:], np.int64).tobytes(), np.array(columns, np.int32).tobytes(),
+            np.array(counts, np.int32).tobytes(), about)
+
+
+def _build_shards(buckets: int):
+    def run(batches):
+        for batch in slices(batches, SHARD_BYTES):
+            shard = _shard(zip(*(batch[c].to_pylist() for c in ("doc_id", "part", "text"))), buckets)
+            kinds = (_WORDS, pa.binary(), pa.binary(), pa.binary(), _DOCUMENTS)
+            yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(shard, kinds)],
+                                             names=["words", "row_ends", "columns", "counts", "documents"])
+    return run
+
+
+def _number_words(table: pa.Table) -> pa.Table:
+    """Numbers within one bucket for its distinct words; the first shard with a word brings it as ``fresh``."""
+    numbers: dict[bytes, int] = {}
+    codes, fresh = [], []
+    for words in table["words"].to_pylist():
+        known, words = len(numbers), words.split(b"\n")
+        found = [numbers.setdefault(w, len(numbers)) for w in words]
+        codes.append(np.array(found, np.int32).tobytes())
+        fresh.append(b"\n".join(w for w, n in zip(words, found) if n >= known) if len(numbers) > known else None)
+    return pa.table([table["shard"], table["bucket"], table["places"], pa.array(codes, pa.binary()), pa.array(fresh, pa.binary()),
+                     pa.array([len(numbers)] * len(codes), pa.int64())],
+                    names=["shard", "bucket", "places", "codes", "fresh", "size"])
 
 
 def _renumber(batches):
     for batch in batches:
         for shard in batch.to_pylist():
-            codes = np.asarray(shard["codes"] or [], np.int64)
-            columns = codes[np.frombuffer(shard["columns"], np.int32)]
+            parts = shard["codes"] or []
+            numbers = np.zeros(sum(len(p["places"]) for p in parts) // 4, np.int64)
+            for p in parts:
+                numbers[np.frombuffer(p["places"], np.int32)] = np.frombuffer(p["codes"], np.int32) + p["before"]
+            columns = numbers[np.frombuffer(shard["columns"], np.int32)].tobytes()
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array([x], pa.binary()) for x in (shard["row_ends"], columns.tobytes(), shard["counts"])),
-                 pa.array([shard["documents"]], batch.schema.field("documents").type)],
-                names=["row_ends", "columns", "counts", "documents"])
+                [*(pa.array([x], pa.binary()) for x in (shard["row_ends"], columns, shard["counts"])),
+                 pa.array([shard["documents"]], _DOCUMENTS)], names=["row_ends", "columns", "counts", "documents"])
 
 
 def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,13 +113,30 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     dictionary) and ``counts`` (int32) as packed arrays, and ``documents`` in row order.  The
     dictionary has one row per distinct word: ``word, number``, numbers from 0 without gaps.
     """
-    shards = stored(docs.select("doc_id", "part", "text").mapInArrow(_build_shards, _SHARD)
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    shards = stored(docs.select("doc_id", "part", "text").mapInArrow(
+        _build_shards(buckets), f"words array<struct<bucket: int, places: binary, words: binary>>, {_MATRIX}")
                     .withColumn("shard", F.monotonically_increasing_id()), "term-shards")
-    dictionary = numbered(shards.select(F.explode("words").alias("word")).distinct(), "dictionary")
-    placed = shards.select("shard", F.posexplode("words").alias("place", "word")).join(dictionary, "word")
-    codes = placed.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "number"))).alias("codes"))
-    matrix = (shards.drop("words").join(codes.select("shard", F.col("codes.number").alias("codes")), "shard", "left")
-              .mapInArrow(_renumber, _SHARD.split(", ", 1)[1]))
+    coded = stored(shards.select("shard", F.inline("words")).groupBy("bucket").applyInArrow(
+        _number_words, "shard long, bucket int, places binary, codes binary, fresh binary, size long"), "word-numbers")
+    before, ends = 0, []
+    for row in coded.groupBy("bucket").agg(F.max("size").alias("size")).orderBy("bucket").collect():  # one row per bucket
+        ends.append((row["bucket"], before))
+        before += row["size"]
+    coded = coded.join(F.broadcast(spark.createDataFrame(ends, "bucket int, before long")), "bucket")
+    codes = coded.groupBy("shard").agg(F.collect_list(F.struct("places", "codes", "before")).alias("codes"))
+    matrix = shards.drop("words").join(codes, "shard", "left").mapInArrow(_renumber, _MATRIX)
+
+    def spell(batches):
+        for batch in batches:
+            for codes, fresh, before in zip(*(batch[c].to_pylist() for c in ("codes", "fresh", "before"))):
+                words = fresh.split(b"\n")
+                first = np.frombuffer(codes, np.int32).max() + 1 - len(words)  # fresh words have the highest numbers
+                yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in words]), pa.array(np.arange(len(words)) + int(first) + before)],
+                                                 names=["word", "number"])
+    dictionary = coded.filter("fresh is not null").select("codes", "fresh", "before").mapInArrow(spell, "word string, number long")
     return matrix, dictionary
 
 

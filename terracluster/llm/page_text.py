@@ -235,6 +235,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
                              F.regexp_extract(F.regexp_replace("url", origin, ""), r"^[^?#]*", 0).alias("path"))
                 .filter("host <> ''").mapInArrow(_outline, "page_id long, version long, host string, path string, title long, "
                                                            "lines array<long>, open array<int>"))
+    outlines = stored(outlines, "page-outlines")  # a range partitioning reads its input twice
     by_url = numbered(outlines.repartitionByRange(*order).sortWithinPartitions(*order), "pages-by-url")
     beside = lambda name, step: by_url.select((F.col("number") + step).alias("number"),
                                               F.struct("host", "path", "title", "lines").alias(name))
