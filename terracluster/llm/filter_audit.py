@@ -40,7 +40,7 @@ _MATRIX = ("row_ends binary, columns binary, counts binary, "
            "documents array<struct<doc_id: long, part: string, digest: binary, capitals: boolean, symbols: boolean>>")
 _DOCUMENTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("part", pa.string()), ("digest", pa.binary()),
                                  ("capitals", pa.bool_()), ("symbols", pa.bool_())]))
-_WORDS = pa.list_(pa.struct([("bucket", pa.int32()), ("places", pa.binary()), ("words", pa.binary())]))
+_WORDS = pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary())]))
 
 
 def _shard(rows, buckets: int) -> tuple:
@@ -58,14 +58,15 @@ def _shard(rows, buckets: int) -> tuple:
         about.append({"doc_id": doc_id, "part": part, "digest": hashlib.blake2b(raw, digest_size=16).digest(),
                       "capitals": 100 * (len(raw) - len(raw.translate(None, CAPITALS))) > MAX_CAPITALS_SHARE * len(text),
                       "symbols": len(raw.translate(None, SYMBOLS)) < len(raw)})
-    dealt: dict[int, tuple[list, list]] = {}
-    for word, place in words.items():
-        places, names = dealt.setdefault(crc32(word) % buckets, ([], []))
-        places.append(place)
-        names.append(word)
+    names = list(words)
+    bucket = np.array([crc32(w) % buckets for w in names], np.int64)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(names), np.int32)
+    place[order] = np.arange(len(names))  # columns follow the buckets, so that numbers come back in order
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     # Words hold no white space, so a line break parts them.
-    parts = [{"bucket": b, "places": np.array(p, np.int32).tobytes(), "words": b"\n".join(w)} for b, (p, w) in dealt.items()]
-    return (parts, np.array(ends[1:], np.int64).tobytes(), np.array(columns, np.int32).tobytes(),
+    parts = [{"bucket": int(bucket[o[0]]), "words": b"\n".join(names[i] for i in o)} for o in np.split(order, starts[1:]) if len(o)]
+    return (parts, np.array(ends[1:], np.int64).tobytes(), place[np.array(columns, np.int64)].tobytes(),
             np.array(counts, np.int32).tobytes(), about)
 
 
@@ -79,27 +80,33 @@ def _build_shards(buckets: int):
     return run
 
 
-def _number_words(table: pa.Table) -> pa.Table:
-    """Numbers within one bucket for its distinct words; the first shard with a word brings it as ``fresh``."""
+def _numbers(table: pa.Table):
+    """For each shard of one bucket, in order: its words' numbers and how many were known before."""
     numbers: dict[bytes, int] = {}
-    codes, fresh = [], []
-    for words in table["words"].to_pylist():
+    for shard, words in sorted(zip(table["shard"].to_pylist(), table["words"].to_pylist())):
         known, words = len(numbers), words.split(b"\n")
-        found = [numbers.setdefault(w, len(numbers)) for w in words]
-        codes.append(np.array(found, np.int32).tobytes())
-        fresh.append(b"\n".join(w for w, n in zip(words, found) if n >= known) if len(numbers) > known else None)
-    return pa.table([table["shard"], table["bucket"], table["places"], pa.array(codes, pa.binary()), pa.array(fresh, pa.binary()),
-                     pa.array([len(numbers)] * len(codes), pa.int64())],
-                    names=["shard", "bucket", "places", "codes", "fresh", "size"])
+        yield shard, words, [numbers.setdefault(w, len(numbers)) for w in words], known
+
+
+def _number_words(table: pa.Table) -> pa.Table:
+    rows = [(shard, np.array(found, np.int32).tobytes(), max(known, max(found) + 1)) for shard, _, found, known in _numbers(table)]
+    shards, codes, sizes = zip(*rows)
+    return pa.table([pa.array(shards, pa.int64()), table["bucket"], pa.array(codes, pa.binary()), pa.array(sizes, pa.int64())],
+                    names=["shard", "bucket", "codes", "size"])
+
+
+def _spell_words(table: pa.Table) -> pa.Table:
+    fresh = [(w.decode(), n) for _, words, found, known in _numbers(table) for w, n in zip(words, found) if n >= known]
+    words, numbers = zip(*fresh)
+    return pa.table([pa.array([table["bucket"][0].as_py()] * len(words), pa.int32()), pa.array(words), pa.array(numbers, pa.int64())],
+                    names=["bucket", "word", "number"])
 
 
 def _renumber(batches):
     for batch in batches:
         for shard in batch.to_pylist():
-            parts = shard["codes"] or []
-            numbers = np.zeros(sum(len(p["places"]) for p in parts) // 4, np.int64)
-            for p in parts:
-                numbers[np.frombuffer(p["places"], np.int32)] = np.frombuffer(p["codes"], np.int32) + p["before"]
+            parts = sorted(shard["codes"] or [], key=lambda p: p["bucket"])
+            numbers = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(p["codes"], np.int32) + p["before"] for p in parts)])
             columns = numbers[np.frombuffer(shard["columns"], np.int32)].tobytes()
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array([x], pa.binary()) for x in (shard["row_ends"], columns, shard["counts"])),
@@ -117,26 +124,19 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
     shards = stored(docs.select("doc_id", "part", "text").mapInArrow(
-        _build_shards(buckets), f"words array<struct<bucket: int, places: binary, words: binary>>, {_MATRIX}")
+        _build_shards(buckets), f"words array<struct<bucket: int, words: binary>>, {_MATRIX}")
                     .withColumn("shard", F.monotonically_increasing_id()), "term-shards")
-    coded = stored(shards.select("shard", F.inline("words")).groupBy("bucket").applyInArrow(
-        _number_words, "shard long, bucket int, places binary, codes binary, fresh binary, size long"), "word-numbers")
+    dealt = shards.select("shard", F.inline("words")).groupBy("bucket")
+    coded = stored(dealt.applyInArrow(_number_words, "shard long, bucket int, codes binary, size long"), "word-numbers")
     before, ends = 0, []
     for row in coded.groupBy("bucket").agg(F.max("size").alias("size")).orderBy("bucket").collect():  # one row per bucket
         ends.append((row["bucket"], before))
         before += row["size"]
-    coded = coded.join(F.broadcast(spark.createDataFrame(ends, "bucket int, before long")), "bucket")
-    codes = coded.groupBy("shard").agg(F.collect_list(F.struct("places", "codes", "before")).alias("codes"))
+    offsets = F.broadcast(spark.createDataFrame(ends, "bucket int, before long"))
+    codes = coded.join(offsets, "bucket").groupBy("shard").agg(F.collect_list(F.struct("bucket", "codes", "before")).alias("codes"))
     matrix = shards.drop("words").join(codes, "shard", "left").mapInArrow(_renumber, _MATRIX)
-
-    def spell(batches):
-        for batch in batches:
-            for codes, fresh, before in zip(*(batch[c].to_pylist() for c in ("codes", "fresh", "before"))):
-                words = fresh.split(b"\n")
-                first = np.frombuffer(codes, np.int32).max() + 1 - len(words)  # fresh words have the highest numbers
-                yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in words]), pa.array(np.arange(len(words)) + int(first) + before)],
-                                                 names=["word", "number"])
-    dictionary = coded.filter("fresh is not null").select("codes", "fresh", "before").mapInArrow(spell, "word string, number long")
+    dictionary = (dealt.applyInArrow(_spell_words, "bucket int, word string, number long").join(offsets, "bucket")
+                  .select("word", (F.col("number") + F.col("before")).alias("number")))
     return matrix, dictionary
 
 
