@@ -7,13 +7,15 @@ watches for new files, so the same code runs on a live landing folder with
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.distances import Model
 from ..session import work_path
 from ..sources.stream_lines import hour_index, labeled_point, training_vector
-from ..streaming import kmeans as skm
+from ..streaming.hourly import Hour, hour_table, latest_model, model_table, read_scores, run_stream
+from ..streaming.kmeans import random_start, score_as_of
 from .common import DIM, read_table, stored_model
 
 FINAL_SCHEMA = "cluster int, center array<double>, weight double"
@@ -42,38 +44,45 @@ def line_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def training_rows(lines: DataFrame) -> DataFrame:
-    """``hour, features`` of every line; unreadable lines stay with null features, for
-    their hour is a training batch all the same."""
-    return lines.select(hour_index(F.col("file_mtime")).alias("hour"), training_vector("line", DIM).alias("features"))
+    """The lines (``line, file_mtime``) as training rows of the stream; unreadable lines stay
+    with null features, for their hour is a training batch all the same."""
+    return lines.select(F.lit("train").alias("role"), F.lit(None).cast("long").alias("id"), F.lit(None).cast("double").alias("label"),
+                        hour_index(F.col("file_mtime")).alias("hour"), training_vector("line", DIM).alias("features"))
 
 
-def scoring_rows(lines: DataFrame) -> DataFrame:
+def scoring_rows(lines: DataFrame, id_column: str | None = "sl_id") -> DataFrame:
+    """The readable lines (``line, file_mtime`` and an id) as scoring rows of the stream."""
     p = labeled_point("line", DIM)
-    return (lines.select(F.col("sl_id").alias("id"), hour_index(F.col("file_mtime")).alias("hour"), p.alias("p"))
+    own = F.col(id_column) if id_column else F.lit(None).cast("long")
+    return (lines.select(own.alias("id"), hour_index(F.col("file_mtime")).alias("hour"), p.alias("p"))
             .filter(F.col("p").isNotNull())
-            .select("id", F.col("p.label").alias("label"), "hour", F.col("p.features").alias("features")))
+            .select(F.lit("score").alias("role"), "id", F.col("p.label").alias("label"), "hour", F.col("p.features").alias("features")))
+
+
+def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the text lines that land below ``folder``, dated by their files' modification."""
+    return (spark.readStream.option("recursiveFileLookup", "true").text(folder)
+            .select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("file_mtime")))
 
 
 def run_training(spark: SparkSession, data_dir: str, start: Model, decay: float, name: str,
                  state: str | None = None, stop_after: int | None = None) -> str:
     """Train over the stored training lines as a stream (availableNow); returns the state path."""
-    base = state or work_path(spark, "streams", name)
-    query = skm.train_stream(training_rows(line_stream(spark, data_dir, "train_lines")), start, decay,
-                             f"{base}/snapshots", f"{base}/checkpoint", {"availableNow": True},
-                             stop_after=stop_after)
-    query.awaitTermination()
-    return base
+    state = state or work_path(spark, "streams", name)
+    run_stream(training_rows(line_stream(spark, data_dir, "train_lines")), start, decay, state, {"availableNow": True},
+               stop_after=stop_after).awaitTermination()
+    return state
 
 
-def final_model_frame(spark: SparkSession, base: str, start: Model) -> DataFrame:
-    model = skm.latest_model(spark, f"{base}/snapshots", start)
+def final_model_frame(spark: SparkSession, state: str, start: Model) -> DataFrame:
+    model = latest_model(spark, state, start)
     rows = [(int(i), [float(x) for x in c], float(w)) for i, c, w in zip(model.ids, model.centers, model.weights)]
     return spark.createDataFrame(rows, FINAL_SCHEMA)
 
 
-def fresh_start(spark: SparkSession, data_dir: str, name: str = "stream_k3_fresh") -> Model:
-    m = stored_model(spark, data_dir, name)
-    return m if name != "stream_k3_fresh" else m.with_centers(m.centers, [0.0] * m.k)
+def fresh_start(spark: SparkSession, data_dir: str) -> Model:
+    m = stored_model(spark, data_dir, "stream_k3_fresh")
+    return m.with_centers(m.centers, [0.0] * m.k)
 
 
 def train_stream_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +93,14 @@ def train_stream_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after every training batch: one row per batch and cluster."""
-    start = fresh_start(spark, data_dir)
-    base = run_training(spark, data_dir, start, 1.0, "stream_model_snapshots")
-    snaps = skm.read_snapshots(spark, f"{base}/snapshots")
-    return snaps.select("batch_id", "cluster", "center", "weight")
+    state = run_training(spark, data_dir, fresh_start(spark, data_dir), 1.0, "stream_model_snapshots")
+    return model_table(spark, state).select("batch_id", "cluster", "center", "weight")
 
 
 def stream_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training vectors each batch gives each cluster (under the model before the batch)."""
-    start = fresh_start(spark, data_dir)
-    base = run_training(spark, data_dir, start, 1.0, "stream_batch_sizes")
-    return skm.read_snapshots(spark, f"{base}/snapshots").select("batch_id", "cluster", "m")
+    state = run_training(spark, data_dir, fresh_start(spark, data_dir), 1.0, "stream_batch_sizes")
+    return model_table(spark, state).select("batch_id", "cluster", "m")
 
 
 def train_stream_decay_half(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,23 +111,21 @@ def train_stream_decay_half(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_stream_random_start(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Streaming training from k = 3 standard normal centers of weight 0."""
-    start = skm.random_start(3, DIM, seed)
+    start = random_start(3, DIM, seed)
     return final_model_frame(spark, run_training(spark, data_dir, start, 1.0, "train_stream_random_start"), start)
 
 
 def resume_stream_after_stop(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
     """Stop training after ``stop_after`` model updates, restart from the checkpoint, finish."""
-    from pyspark.errors import StreamingQueryException
-
     start = fresh_start(spark, data_dir)
-    base = work_path(spark, "streams", "resume_stream_after_stop")
+    state = work_path(spark, "streams", "resume_stream_after_stop")
     try:
-        run_training(spark, data_dir, start, 1.0, "resume", state=base, stop_after=stop_after)
+        run_training(spark, data_dir, start, 1.0, "resume", state=state, stop_after=stop_after)
     except StreamingQueryException as exc:
         if "stopped after" not in str(exc):
             raise
-    run_training(spark, data_dir, start, 1.0, "resume", state=base)
-    return final_model_frame(spark, base, start)
+    run_training(spark, data_dir, start, 1.0, "resume", state=state)
+    return final_model_frame(spark, state, start)
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,25 +135,40 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     an as-of lookup of the version per scoring hour.
     """
     start = fresh_start(spark, data_dir)
-    base = run_training(spark, data_dir, start, 1.0, "score_stream")
-    hours, models = skm.model_versions(skm.read_snapshots(spark, f"{base}/snapshots"), start)
+    state = run_training(spark, data_dir, start, 1.0, "score_stream")
+    hours = [Hour.of(r) for r in hour_table(spark, state).orderBy("hour").collect()]  # k centers per training hour
     points = scoring_rows(read_table(spark, data_dir, "score_lines"))
-    return skm.score_as_of(points, hours, models).select(F.col("id").alias("sl_id"), "label", "cluster")
+    scored = score_as_of(points, [None, *(h.hour for h in hours)], [start, *(h.model for h in hours)])
+    return scored.select(F.col("id").alias("sl_id"), "label", "cluster")
 
 
 def stream_train_and_score(spark: SparkSession, data_dir: str, preview: int = 10) -> DataFrame:
     """Both tables as one streaming query: train before scoring in every trigger."""
-    start = fresh_start(spark, data_dir)
-    base = work_path(spark, "streams", "stream_train_and_score")
-    train = training_rows(line_stream(spark, data_dir, "train_lines")).select(
-        F.lit("train").alias("role"), F.lit(None).cast("long").alias("id"), F.lit(None).cast("double").alias("label"),
-        "hour", "features")
-    score = scoring_rows(line_stream(spark, data_dir, "score_lines")).select(
-        F.lit("score").alias("role"), "id", "label", "hour", "features")
-    query = skm.train_and_score_stream(train.unionByName(score), start, 1.0, f"{base}/snapshots", f"{base}/scores",
-                                       f"{base}/checkpoint", {"availableNow": True}, preview)
-    query.awaitTermination()
-    return spark.read.parquet(f"{base}/scores").select(F.col("id").alias("sl_id"), "label", "cluster")
+    state = work_path(spark, "streams", "stream_train_and_score")
+    lines = training_rows(line_stream(spark, data_dir, "train_lines")).unionByName(
+        scoring_rows(line_stream(spark, data_dir, "score_lines")))
+    run_stream(lines, fresh_start(spark, data_dir), 1.0, state, {"availableNow": True}, scores=f"{state}/scores",
+               preview=preview).awaitTermination()
+    return read_scores(spark, f"{state}/scores").select(F.col("id").alias("sl_id"), "label", "cluster")
+
+
+def watch_fit(spark: SparkSession, train_folder: str, score_folder: str, start: Model, state: str,
+              trigger: dict | None = None, decay: float = 1.0):
+    """Start the query that trains on one landing folder of text files and measures the model on
+    another.  ``fit_by_hour`` reports from the same ``state``, while it runs or later."""
+    lines = training_rows(landing_lines(spark, train_folder)).unionByName(
+        scoring_rows(landing_lines(spark, score_folder), id_column=None))
+    return run_stream(lines, start, decay, state, trigger)
+
+
+def fit_by_hour(spark: SparkSession, state: str) -> DataFrame:
+    """How well new points fit the running model: ``hour, n, mean_sqdist, n_trained``.
+
+    One row per UTC hour with readable scoring lines: their number, their mean squared distance
+    to the nearest center, and the training vectors the model had learned from by then.
+    """
+    return hour_table(spark, state).filter("n > 0").select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "n", (F.col("sqdist") / F.col("n")).alias("mean_sqdist"), "n_trained")
 
 
 def stream_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Means are hash aggregates with a partial (map-side) step: each task ships one row
 per group, so a group holding a third of all rows costs no more shuffle than a
 small one.  When every coordinate is a multiple of 10^-digits (as scaled readings
-are) the sums are taken over exact integers, which makes a mean independent of
-row order and partitioning; otherwise plain double averages are used.
+are) the sums are taken over exact 64-bit integers, which makes a mean independent of
+row order and partitioning; otherwise plain double averages are used.  A sum that 64 bits
+can't hold (of 9 * 10^14 scaled readings) fails; it is never rounded.
 """
 
 from __future__ import annotations
@@ -22,22 +23,29 @@ from .distances import Model, assign
 DECIMAL_SLACK = 1e-6
 
 
-EXACT_SUM_LIMIT = 2.0 ** 53
+def whole_units(x: Column, digits: int) -> Column:
+    """x in units of 10^-digits, rounded to a long; null if there are too many for one."""
+    return F.rint(x * F.lit(10.0 ** digits)).try_cast("long")
+
+
+def off_whole(x: Column, digits: int) -> Column:
+    """How far x lies from a whole number of units of 10^-digits, infinitely if it has too many."""
+    scaled = x * F.lit(10.0 ** digits)
+    return F.when(whole_units(x, digits).isNull(), F.lit(float("inf"))).otherwise(F.abs(scaled - F.rint(scaled)))
 
 
 def mean_parts(xs: Sequence[Column], digits: int | None, prefix: str = "_m") -> list[Column]:
     """Aggregate columns from which ``mean_of_parts`` rebuilds exact-or-double means.
 
-    Besides the plain sums: the sums of rint(x * 10^digits), which doubles hold
-    exactly below 2^53, and the largest distance of x * 10^digits to an integer.
+    Besides the plain sums: the sums of whole units of 10^-digits, and the largest
+    distance of a value to a whole unit.
     """
     out = [F.count(F.lit(1)).alias(f"{prefix}n")]
     for i, x in enumerate(xs):
         out.append(F.sum(x).alias(f"{prefix}s{i}"))
         if digits is not None:
-            scaled = x * F.lit(10.0 ** digits)
-            out.append(F.sum(F.rint(scaled)).alias(f"{prefix}i{i}"))
-            out.append(F.max(F.abs(scaled - F.rint(scaled))).alias(f"{prefix}e{i}"))
+            out.append(F.sum(whole_units(x, digits)).alias(f"{prefix}i{i}"))
+            out.append(F.max(off_whole(x, digits)).alias(f"{prefix}e{i}"))
     return out
 
 
@@ -51,7 +59,7 @@ def mean_of_parts(dim: int, digits: int | None, prefix: str = "_m") -> list[Colu
             out.append(plain)
             continue
         ints = F.col(f"{prefix}i{i}")
-        ok = (F.col(f"{prefix}e{i}") <= DECIMAL_SLACK) & (F.abs(ints) < F.lit(EXACT_SUM_LIMIT))
+        ok = F.col(f"{prefix}e{i}") <= DECIMAL_SLACK
         out.append(F.when(ok, ints / n / F.lit(10.0 ** digits)).otherwise(plain))
     return out
 

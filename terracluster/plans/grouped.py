@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.vectors import vector_key
+from ..operators.aggregates import whole_units
 from ..session import work_path
-from .lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, EXACT_SUM_LIMIT, PointSet, _coords
+from .lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, PointSet, _coords
 
 BROADCAST_ROWS = 200_000
 SPREAD = 16
@@ -83,14 +84,13 @@ def grouped_lloyd(points: PointSet, group: str, seeds: DataFrame, k: int,
     spark: SparkSession = points.frame.sparkSession
     dim, coords = points.dim, _coords(points.frame)
     exact = points.digits
-    scale = None if exact is None else 10.0 ** exact
     state = seeds.withColumn("_done", F.lit(False))
     n_groups = state.count()
     for _ in range(max_iter):
         active = state.filter(~F.col("_done")).drop("_done")
         joined = _with_models(points.frame, active, group, n_groups)
         cluster, _ = _assign_expr(k, dim, coords)
-        sums = [F.sum(F.col(x) if scale is None else F.rint(F.col(x) * F.lit(scale))).alias(f"_s{i}")
+        sums = [F.sum(F.col(x) if exact is None else whole_units(F.col(x), exact)).alias(f"_s{i}")
                 for i, x in enumerate(coords)]
         agg = (joined.select(group, cluster.alias("_cl"), *coords)
                .groupBy(group, "_cl").agg(F.count(F.lit(1)).alias("_n"), *sums))
@@ -104,8 +104,7 @@ def grouped_lloyd(points: PointSet, group: str, seeds: DataFrame, k: int,
             for i in range(dim):
                 old = F.col(_c(j, i))
                 s = F.col(f"{j}_s{i}")
-                mean = s / n if scale is None else F.when(F.abs(s) < F.lit(EXACT_SUM_LIMIT), s / n / F.lit(scale)) \
-                    .otherwise(s / F.lit(scale) / n)
+                mean = s / n if exact is None else s / n / F.lit(10.0 ** exact)
                 new = F.when(n > 0, mean).otherwise(old)
                 new_cols.append(new.alias(_c(j, i)))
                 moved.append((new - old) * (new - old))

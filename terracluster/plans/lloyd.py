@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import (UNROLL_LIMIT, coord_names, nearest_center_udf, norm_of_difference,
                                  sqdists_sql, vector_key)
-from ..operators.aggregates import DECIMAL_SLACK
+from ..operators.aggregates import DECIMAL_SLACK, off_whole, whole_units
 from ..operators.distances import Model, nearest_expr, nearest_sql
 
 DEFAULT_K = 3
@@ -51,7 +51,6 @@ class FitResult:
 # Rows per partition wanted for cached point sets: fewer, fuller partitions cut the
 # per-task overhead of every iteration; a larger input keeps its own partitioning.
 ROWS_PER_PARTITION = 200_000
-EXACT_SUM_LIMIT = 2.0 ** 53
 
 
 @dataclass
@@ -59,8 +58,8 @@ class PointSet:
     """Cached vectors with one double column per coordinate.
 
     ``digits`` is set when every coordinate is a multiple of 10^-digits: sums are
-    then taken over the integers rint(x * 10^digits), which doubles hold exactly,
-    so means do not depend on row order or partitioning.
+    then taken over whole units of 10^-digits, as 64-bit integers, so means do not
+    depend on row order or partitioning.
     """
     frame: DataFrame
     dim: int
@@ -91,13 +90,11 @@ def prepare_points(df: DataFrame, dim: int, features: str = "features",
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     checks = [F.count(F.lit(1)).alias("n")]
     if digits is not None:
-        scale = F.lit(10.0 ** digits)
         if names:
-            checks += [F.max(F.abs(F.col(n) * scale - F.rint(F.col(n) * scale))).alias(f"e{i}")
-                       for i, n in enumerate(names)]
+            checks += [F.max(off_whole(F.col(n), digits)).alias(f"e{i}") for i, n in enumerate(names)]
         else:
             worst = F.aggregate(F.col("features"), F.lit(0.0),
-                                lambda acc, x: F.greatest(acc, F.abs(x * scale - F.rint(x * scale))))
+                                lambda acc, x: F.greatest(acc, off_whole(x, digits)))
             checks.append(F.max(worst).alias("e0"))
     row = pts.agg(*checks).first()
     rows = int(row["n"])
@@ -186,7 +183,7 @@ def _wide_partials(frame: DataFrame, models: dict, keys: list, dim: int, digits:
     scale = None if digits is None else 10.0 ** digits
     width = cs[0].shape[1]
     sums = [f"s{i}" for i in range(dim)] if with_sums else []
-    schema = "m int, cluster int, n bigint, cost double" + "".join(f", {s} double" for s in sums)
+    schema = "m int, cluster int, n bigint, cost double" + "".join(f", {s} {'double' if scale is None else 'bigint'}" for s in sums)
 
     def partial(batches):
         acc: dict = {}
@@ -194,7 +191,7 @@ def _wide_partials(frame: DataFrame, models: dict, keys: list, dim: int, digits:
             if batch.num_rows == 0:
                 continue
             x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
-            xs = x if scale is None else np.rint(x * scale)
+            xs = x if scale is None else np.rint(x * scale).astype(np.int64)
             for j, c in enumerate(cs):
                 d = np.zeros((x.shape[0], c.shape[0]))
                 for i in range(c.shape[1]):
@@ -204,7 +201,7 @@ def _wide_partials(frame: DataFrame, models: dict, keys: list, dim: int, digits:
                 cost = d[np.arange(len(best)), best]
                 for b in np.unique(best):
                     hit = best == b
-                    cell = acc.setdefault((j, int(b)), [0, 0.0, np.zeros(dim) if with_sums else None])
+                    cell = acc.setdefault((j, int(b)), [0, 0.0, np.zeros(dim, xs.dtype) if with_sums else None])
                     cell[0] += int(hit.sum())
                     cell[1] += float(cost[hit].sum())
                     if with_sums:
@@ -215,7 +212,7 @@ def _wide_partials(frame: DataFrame, models: dict, keys: list, dim: int, digits:
                 "n": pa.array([v[0] for _, v in cells], pa.int64()),
                 "cost": pa.array([v[1] for _, v in cells], pa.float64())}
         for i, name in enumerate(sums):
-            cols[name] = pa.array([float(v[2][i]) for _, v in cells], pa.float64())
+            cols[name] = pa.array([v[2][i].item() for _, v in cells], pa.float64() if scale is None else pa.int64())
         yield pa.RecordBatch.from_pydict(cols)
 
     parts = frame.select("features").mapInArrow(partial, schema)
@@ -230,7 +227,7 @@ def _wide_pass(points: PointSet, models: dict, with_sums: bool):
     for r in sorted(rows, key=lambda r: (r["m"], r["cluster"])):
         acc = [int(r["n"]), float(r["cost"])]
         if with_sums:
-            acc += [float(r[f"s{i}"]) for i in range(points.dim)]
+            acc += [r[f"s{i}"] for i in range(points.dim)]
         out[keys[r["m"]]][r["cluster"]] = acc
     return out
 
@@ -270,25 +267,21 @@ def _combined_pass(points: PointSet, models: dict, with_sums: bool = True):
         long = picked.select(F.expr(f"stack({len(keys)}, {triples}) AS (_m, _k, _d)"),
                              *[f"_c{i}" for i in range(n_sums)])
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost")]
-    scale = None if points.digits is None else F.lit(10.0 ** points.digits)
     for i in range(n_sums):
-        value = F.col(f"_c{i}") if scale is None else F.rint(F.col(f"_c{i}") * scale)
+        value = F.col(f"_c{i}") if points.digits is None else whole_units(F.col(f"_c{i}"), points.digits)
         aggs.append(F.sum(value).alias(f"s{i}"))
     rows = long.groupBy("_m", "_k").agg(*aggs).collect()
     out = {key: {} for key in keys}
     for r in sorted(rows, key=lambda r: (r["_m"], r["_k"])):
         out[keys[r["_m"]]][r["_k"]] = ([int(r["n"]), float(r["cost"])]
-                                       + [float(r[f"s{i}"]) for i in range(n_sums)])
+                                       + [r[f"s{i}"] for i in range(n_sums)])
     return out
 
 
 def _mean(acc, dim: int, digits: int | None) -> tuple[float, ...]:
     n = acc[0]
-    if digits is not None and all(abs(acc[2 + i]) < EXACT_SUM_LIMIT for i in range(dim)):
-        return tuple(acc[2 + i] / n / 10.0 ** digits for i in range(dim))
-    if digits is not None:
-        return tuple(acc[2 + i] / 10.0 ** digits / n for i in range(dim))
-    return tuple(acc[2 + i] / n for i in range(dim))
+    unit = 1.0 if digits is None else 10.0 ** digits
+    return tuple(acc[2 + i] / n / unit for i in range(dim))
 
 
 def _step_many(points: PointSet, models: dict):

@@ -24,6 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..functions.vectors import norm_of_difference, sqdists_sql
+from ..operators.aggregates import whole_units
 from ..operators.distances import Model, nearest_sql
 from ..operators.margins import band_expr
 from .lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, FitResult, PointSet, _coords, _mean
@@ -34,14 +35,13 @@ SETTLE_SLACK = 1e-12
 
 
 def _sums(points: PointSet, xs):
-    scale = None if points.digits is None else F.lit(10.0 ** points.digits)
-    return [F.sum(x if scale is None else F.rint(x * scale)).alias(f"s{i}") for i, x in enumerate(xs)]
+    return [F.sum(x if points.digits is None else whole_units(x, points.digits)).alias(f"s{i}") for i, x in enumerate(xs)]
 
 
 def _stats(rows, dim: int, keys) -> dict:
     out = {}
     for r in rows:
-        out[tuple(r[k] for k in keys)] = [r["n"]] + [float(r[f"s{i}"]) for i in range(dim)]
+        out[tuple(r[k] for k in keys)] = [r["n"]] + [r[f"s{i}"] for i in range(dim)]
     return out
 
 

@@ -1,61 +1,34 @@
-"""Streaming k-means: keep a model current on a stream of training vectors, score another.
+"""The arithmetic of streaming k-means: one batch's update of the model, and scoring by hour.
 
-Training batches are the hours of the files' modification times (UTC): each hour
-holding files is one batch, in time order.  For a batch with decay ``a``, a cluster
-given ``m`` vectors with sum ``s`` gets weight ``w' = a*w + m`` and, when ``m > 0``,
-center ``c' = (a*w*c + s) / w'``.  A dying cluster (least weight below 1e-8 of the
-greatest) is replaced by a split of the heaviest one.
+For a batch with decay ``a``, a cluster given ``m`` vectors with sum ``s`` gets weight
+``w' = a*w + m`` and, when ``m > 0``, center ``c' = (a*w*c + s) / w'``.  A dying cluster
+(least weight below 1e-8 of the greatest) is replaced by a split of the heaviest one.
 
-The model is small (k centers) but global: every vector needs every center, so
-keyed state does not fit.  Instead each micro-batch is handled by ``foreachBatch``:
-per hour, one job assigns the hour's vectors with the current centers as literals
-and aggregates (cluster -> count, sums) with a map-side step; the k updated centers
-are the new model.  Every hour's model is saved as soon as it is applied, with the
-micro-batch (epoch) that brought it and the hour's counts and sums.  A replayed epoch
-goes on after the last hour it saved.  When a later epoch brings more files of an hour,
-their counts and sums are added to the saved ones and the hour is applied again to the
-model before it, so an hour is one batch however its files arrive.
+The model is small (k centers) but global: every vector needs every center, so keyed state
+does not fit.  One job assigns a batch's vectors with the centers as literals and adds them
+up per cluster, with a map-side step.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import sqdist_arrays
 from ..operators.distances import Model
-from ..plans.lloyd import EXACT_SUM_LIMIT, assignment
+from ..operators.aggregates import DECIMAL_SLACK, off_whole, whole_units
+from ..plans.lloyd import assignment
 
 DYING_RATIO = 1e-8
 SPLIT_SCALE = 1e-14
 
-SNAPSHOT_SCHEMA = ("epoch long, batch_id long, hour long, cluster int, center array<double>, "
-                   "weight double, m long, sums array<double>")
-
-
-class StreamStopped(RuntimeError):
-    """Raised inside a micro-batch to stop a query before the batch commits."""
-
-
-@dataclass
-class Snapshot:
-    batch_id: int
-    hour: int | None
-    model: Model
-    stats: dict          # cluster id -> [m, exact?, sum_0, ...]
-    epoch: int | None = None
-
-
 def update_model(model: Model, stats: dict, decay: float, digits: int | None = 4) -> Model:
     """Apply one batch: ``stats`` maps cluster id -> [m, exact?, sum_0, ...].
 
     Sums arrive either as plain double sums or, when exact, as sums of
-    rint(x * 10^digits); the latter are turned into s = sum / 10^digits.
+    whole units of 10^-digits; the latter are turned into s = sum / 10^digits.
     """
     centers, weights = [], []
     for cid, c, w in zip(model.ids, model.centers, model.weights):
@@ -96,118 +69,17 @@ def batch_stats(batch: DataFrame, model: Model, digits: int | None = 4) -> dict:
     for i, x in enumerate(xs):
         aggs.append(F.sum(x).alias(f"s{i}"))
         if digits is not None:
-            scaled = x * F.lit(10.0 ** digits)
-            aggs.append(F.sum(F.rint(scaled)).alias(f"r{i}"))
-            aggs.append(F.max(F.abs(scaled - F.rint(scaled))).alias(f"e{i}"))
+            aggs.append(F.sum(whole_units(x, digits)).alias(f"r{i}"))
+            aggs.append(F.max(off_whole(x, digits)).alias(f"e{i}"))
     rows = batch.filter("features IS NOT NULL").select(cluster.alias("cluster"), "features").groupBy("cluster").agg(*aggs).collect()
     out = {}
     for r in rows:
-        exact = digits is not None and all(
-            r[f"e{i}"] is not None and r[f"e{i}"] <= 1e-6 and abs(r[f"r{i}"]) < EXACT_SUM_LIMIT for i in range(dim))
-        sums = [float(r[f"r{i}"] if exact else r[f"s{i}"]) for i in range(dim)]
+        exact = digits is not None and all(r[f"e{i}"] <= DECIMAL_SLACK for i in range(dim))
+        sums = [r[f"r{i}"] if exact else r[f"s{i}"] for i in range(dim)]
         out[r["cluster"]] = [r["m"], exact] + sums
     return out
 
 
-def _added(stats: dict, saved: dict, digits: int | None) -> dict:
-    """Counts and sums of two parts of one hour."""
-    plain = lambda st: [st[0], False, *(x / 10.0 ** digits if st[1] else x for x in st[2:])]
-    out = {cid: plain(st) for cid, st in saved.items() if st[0]}
-    for cid, st in stats.items():
-        st = plain(st)
-        old = out.get(cid, [0, False, *[0.0] * (len(st) - 2)])
-        out[cid] = [old[0] + st[0], False, *(a + b for a, b in zip(old[2:], st[2:]))]
-    return out
-
-
-def train_hours(batch: DataFrame, epoch: int, start: Model, decay: float, state_path: str,
-                stop_after: int | None = None, digits: int | None = 4) -> None:
-    """Apply every hour present in ``batch`` (columns ``hour``, ``features``) in time order
-    and save the model after each one.
-
-    Hours that this epoch has saved before are skipped; an hour that an earlier epoch saved
-    last is applied anew with both parts.  Files of still older hours count for the last one.
-    """
-    spark = batch.sparkSession
-    hours = [r["hour"] for r in batch.select("hour").distinct().orderBy("hour").collect()]
-    last, before = latest_snapshots(spark, state_path, start)
-    if last.epoch == epoch:
-        hours = [h for h in hours if h > last.hour]
-    late = [h for h in hours if last.hour is not None and h <= last.hour]
-    parts = ([(last.hour, late)] if late else []) + [(h, [h]) for h in hours if h not in late]
-    for done, (hour, own) in enumerate(parts, 1):
-        again = hour == last.hour
-        model, batch_id = (before, last.batch_id) if again else (last.model, last.batch_id + 1)
-        stats = batch_stats(batch.filter(F.col("hour").isin(own)), model, digits)
-        if again:
-            stats = _added(stats, last.stats, digits)
-        before, last = model, Snapshot(batch_id, hour, update_model(model, stats, decay, digits), stats, epoch)
-        snapshot_frame(spark, last, digits).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}/epoch={epoch}")
-        if stop_after is not None and done >= stop_after:
-            raise StreamStopped(f"stopped after {done} batches")
-
-
-def snapshot_frame(spark: SparkSession, snap: Snapshot, digits: int | None = 4) -> DataFrame:
-    whole = _added({}, snap.stats, digits)
-    rows = [(int(snap.epoch), int(snap.batch_id), snap.hour, int(cid), [float(x) for x in c], float(w),
-             int(whole[cid][0]) if cid in whole else 0, whole[cid][2:] if cid in whole else None)
-            for cid, c, w in zip(snap.model.ids, snap.model.centers, snap.model.weights)]
-    return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
-
-
-def read_snapshots(spark: SparkSession, state_path: str) -> DataFrame | None:
-    """The saved models, of each batch the newest version; None before the first is saved."""
-    try:
-        saved = spark.read.schema(SNAPSHOT_SCHEMA).parquet(state_path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    newest = saved.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
-    return saved.join(newest, ["batch_id", "epoch"])
-
-
-def _snapshot(rows: list) -> Snapshot:
-    rows = sorted(rows, key=lambda r: r["cluster"])
-    model = Model.of([r["center"] for r in rows], [r["cluster"] for r in rows], [r["weight"] for r in rows])
-    stats = {r["cluster"]: [r["m"], False, *r["sums"]] for r in rows if r["m"]}
-    return Snapshot(rows[0]["batch_id"], rows[0]["hour"], model, stats, rows[0]["epoch"])
-
-
-def latest_snapshots(spark: SparkSession, state_path: str, start: Model) -> tuple[Snapshot, Model]:
-    """The last saved hour (``start`` as batch -1 if there is none) and the model before it."""
-    first = Snapshot(-1, None, start, {})
-    snaps = read_snapshots(spark, state_path)
-    top = snaps.agg(F.max("batch_id")).first()[0] if snaps is not None else None
-    if top is None:
-        return first, start
-    rows = snaps.filter(F.col("batch_id") >= top - 1).collect()
-    before = [r for r in rows if r["batch_id"] == top - 1]
-    return _snapshot([r for r in rows if r["batch_id"] == top]), _snapshot(before).model if before else start
-
-
-def latest_model(spark: SparkSession, state_path: str, start: Model) -> Model:
-    """The model after the last saved hour."""
-    return latest_snapshots(spark, state_path, start)[0].model
-
-
-def model_versions(snaps: DataFrame | None, start: Model) -> tuple[list, list]:
-    """(hours, models) in batch order, led by the start model at hour -inf (driver side;
-    one entry per training batch, k centers each)."""
-    hours, models = [None], [start]
-    if snaps is None:
-        return hours, models
-    by_batch: dict = {}
-    for r in snaps.select("batch_id", "hour", "cluster", "center", "weight").collect():
-        by_batch.setdefault(r["batch_id"], (r["hour"], []))[1].append(r)
-    for b in sorted(by_batch):
-        hour, rows = by_batch[b]
-        hours.append(hour)
-        models.append(Model.of([r["center"] for r in rows], [r["cluster"] for r in rows],
-                               [r["weight"] for r in rows]))
-    return hours, models
-
-
 def score_as_of(points: DataFrame, hours: list, models: list, broadcast_limit: int = 100_000) -> DataFrame:
     """Score ``points`` (columns ``hour``, ``features``, ...) with the model after the last
     training batch whose hour is at or before the point's hour.
@@ -234,53 +106,6 @@ def score_as_of(points: DataFrame, hours: list, models: list, broadcast_limit: i
     return joined.select(*points.columns, F.element_at("_ids", pos).alias("cluster"), best.alias("sqdist"))
 
 
-def train_stream(train: DataFrame, start: Model, decay: float, state_path: str, checkpoint: str,
-                 trigger: dict | None = None, stop_after: int | None = None, digits: int | None = 4):
-    """Start the training query over a streaming frame with ``hour, features``.
-
-    ``trigger`` is passed to ``writeStream.trigger`` (default: once an hour).
-    ``stop_after`` aborts the running micro-batch after that many hours, before it
-    commits, as a lost driver would; a restart goes on after the last saved hour.
-    """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            train_hours(batch, epoch, start, decay, state_path, stop_after, digits)
-        finally:
-            batch.unpersist()
-
-    return (train.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 hour"})).start())
-
-
-def train_and_score_stream(lines: DataFrame, start: Model, decay: float, state_path: str, scores_path: str,
-                           checkpoint: str, trigger: dict | None = None, preview: int = 10,
-                           digits: int | None = 4):
-    """One query over a union of both streams (``role``: train or score).
-
-    In every micro-batch the training rows update the model first, hour by hour;
-    then each scoring row is scored by the model after the last training batch at
-    or before its hour, and the scored rows are written to ``scores_path`` (one
-    folder per epoch, overwritten on replay).  A preview of scored rows is printed.
-    """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            train_hours(batch.filter(F.col("role") == "train"), epoch, start, decay, state_path, None, digits)
-            hours, models = model_versions(read_snapshots(spark, state_path), start)
-            to_score = batch.filter(F.col("role") == "score").select("id", "label", "hour", "features")
-            scored = score_as_of(to_score, hours, models).select("id", "label", "hour", "cluster")
-            scored.write.mode("overwrite").parquet(f"{scores_path}/epoch={epoch}")
-            if preview:
-                spark.read.parquet(f"{scores_path}/epoch={epoch}").show(preview)
-        finally:
-            batch.unpersist()
-
-    return (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 hour"})).start())
-
-
 def random_start(k: int, dim: int, seed: int = 42) -> Model:
     """k centers of independent standard normal draws, weight 0."""
     import numpy as np

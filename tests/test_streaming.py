@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from terracluster.jobs import streams, vectors
 from terracluster.session import work_path
 from terracluster.sources.stream_lines import labeled_point, training_vector
-from terracluster.streaming import kmeans
+from terracluster.streaming import hourly
+from terracluster.streaming.kmeans import random_start
 
 from .test_kmeans_brute_force import nearest, vector_matrix
 
@@ -120,31 +121,102 @@ def test_tables_of_several_files_are_read_whole(spark, parted_dir):
     assert len(scored) == streams.parse_scoring_stream(spark, parted_dir).filter("valid").count()
 
 
-def test_an_hour_split_over_triggers_is_one_batch(spark, parted_dir, tmp_path):
-    """Each file in a trigger of its own, in an hour that all of them share."""
-    start = streams.fresh_start(spark, parted_dir)
-    rows = streams.training_rows(spark.read.parquet(f"{parted_dir}/train_lines.parquet")).filter("features is not null").withColumn(
-        "hour", F.lit(7).cast("long"))
-    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
-    kmeans.train_hours(rows, 0, start, 1.0, whole)
+def lines_of(spark, data_dir):
+    read = lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return streams.training_rows(read("train_lines")).unionByName(streams.scoring_rows(read("score_lines"))).cache()
+
+
+def saved_state(spark, state):
+    return sorted((tuple(r) for r in hourly.hour_table(spark, state).drop("epoch").collect()), key=lambda r: r[0])
+
+
+def close_to(a, b):
+    return len(a) == len(b) and all(np.allclose(x, y, atol=1e-9) if isinstance(x, (list, float)) else x == y
+                                    for p, q in zip(a, b) for x, y in zip(p, q))
+
+
+@pytest.mark.parametrize("at_hand", [336, 1])
+def test_hours_come_out_the_same_however_lines_arrive(spark, parted_dir, monkeypatch, at_hand):
+    """Late lines, hours spread over triggers, triggers that run again, and hours moved to the history."""
+    monkeypatch.setattr(hourly, "HOURS_AT_HAND", at_hand)
+    start, lines = streams.stored_model(spark, parted_dir, "stream_k4_warm"), lines_of(spark, parted_dir)
+    whole, parts = work_path(spark, "whole"), work_path(spark, "parts")
+    hourly.apply_lines(lines, 0, start, 0.9, whole)
+    order = F.pmod(F.hash("hour", "features"), F.lit(3))
     for epoch in range(3):
-        kmeans.train_hours(rows.filter(F.pmod(F.hash("features"), F.lit(3)) == epoch), epoch, start, 1.0, parts)
-    a, b = kmeans.latest_model(spark, whole, start), kmeans.latest_model(spark, parts, start)
-    assert np.allclose(a.centers, b.centers, atol=1e-12) and np.allclose(a.weights, b.weights)
-    assert kmeans.read_snapshots(spark, parts).select("batch_id").distinct().count() == 1
+        for _ in range(2):
+            hourly.apply_lines(lines.filter(order == epoch), epoch, start, 0.9, parts, f"{parts}/scores")
+    expected = saved_state(spark, whole)
+    assert len(expected) > 4 and close_to(saved_state(spark, parts), expected)
+    assert hourly.read_scores(spark, f"{parts}/scores").count() == lines.filter("role = 'score'").count()
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        hourly.apply_lines(lines, 9, start, 0.9, parts)
+
+
+def test_a_trigger_reads_only_its_hours(spark, small_dir):
+    start, lines, state = streams.fresh_start(spark, small_dir), lines_of(spark, small_dir), work_path(spark, "reads")
+    last = lines.agg(F.max("hour")).first()[0]
+    hourly.apply_lines(lines.filter(F.col("hour") < last), 0, start, 1.0, state)
+    read = []
+    points = hourly._points
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hourly, "_points", lambda *args: read.append(args[-1]) or points(*args))
+        hourly.apply_lines(lines.filter(F.col("hour") == last), 1, start, 1.0, state)
+    assert read and all(hours == [last] for hours in read)
 
 
 def test_restart_goes_on_after_the_last_saved_hour(spark, small_dir):
-    start, base = streams.fresh_start(spark, small_dir), work_path(spark, "restart")
+    start, state = streams.fresh_start(spark, small_dir), work_path(spark, "restart")
     with pytest.raises(StreamingQueryException, match="stopped after"):
-        streams.run_training(spark, small_dir, start, 1.0, "restart", state=base, stop_after=2)
-    saved = kmeans.read_snapshots(spark, f"{base}/snapshots")
-    assert sorted(r[0] for r in saved.select("batch_id").distinct().collect()) == [0, 1]
-    files = {f for f in saved.inputFiles()}
-    streams.run_training(spark, small_dir, start, 1.0, "restart", state=base)
-    after = kmeans.read_snapshots(spark, f"{base}/snapshots")
-    assert files <= set(after.inputFiles())
-    assert after.select("batch_id").distinct().count() == len(training_batches(spark, small_dir))
+        streams.run_training(spark, small_dir, start, 1.0, "restart", state=state, stop_after=2)
+    assert [r[1] for r in saved_state(spark, state)] == [0, 1]
+    learned = []
+    stats = hourly.batch_stats
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hourly, "batch_stats", lambda *args: learned.append(1) or stats(*args))
+        streams.run_training(spark, small_dir, start, 1.0, "restart", state=state)
+    assert len(learned) == len(training_batches(spark, small_dir)) - 2
+
+
+def scoring_points(spark, data_dir):
+    """Per hour the labelled points of the scoring lines: id, label, vector."""
+    parsed = streams.parse_scoring_stream(spark, data_dir).filter("valid").toPandas()
+    lines = pd.read_parquet(os.path.join(data_dir, "score_lines.parquet"), columns=["sl_id", "file_mtime"])
+    rows = parsed.merge(lines, on="sl_id")
+    return rows.assign(hour=pd.to_datetime(rows["file_mtime"], utc=True).dt.floor("h"))
+
+
+def test_scores_follow_the_replayed_model(spark, data_dir):
+    """Both scoring jobs against the replay of all training hours up to the hour of each point."""
+    lines = pd.read_parquet(os.path.join(data_dir, "train_lines.parquet"), columns=["file_mtime"])
+    hours = sorted(pd.to_datetime(lines["file_mtime"], utc=True).dt.floor("h").unique())
+    batches, (c0, _) = training_batches(spark, data_dir), stored(data_dir, "stream_k3_fresh")
+    expected = {}
+    for hour, rows in scoring_points(spark, data_dir).groupby("hour"):
+        known = sum(h <= hour for h in hours)
+        c, _ = replay(batches[:known], c0, np.zeros(len(c0)), 1.0)
+        best, _ = nearest(np.array(rows["features"].tolist()), c)
+        expected |= {i: (label, b) for i, label, b in zip(rows["sl_id"], rows["label"], best)}
+    for job in (streams.score_stream, streams.stream_train_and_score):
+        assert {r["sl_id"]: (r["label"], r["cluster"]) for r in job(spark, data_dir).collect()} == expected
+    table = {(r["label"], r["cluster"]): r["n"] for r in streams.stream_label_crosstab(spark, data_dir).collect()}
+    assert table == pd.Series(expected.values()).value_counts().to_dict()
+
+
+def test_snapshots_follow_the_replay(spark, data_dir):
+    batches, (c0, _) = training_batches(spark, data_dir), stored(data_dir, "stream_k3_fresh")
+    by_batch = {}
+    for r in streams.stream_model_snapshots(spark, data_dir).collect():
+        by_batch.setdefault(r["batch_id"], []).append(r)
+    assert sorted(by_batch) == list(range(len(batches)))
+    for i, rows in by_batch.items():
+        check_model(rows, *replay(batches[:i + 1], c0, np.zeros(len(c0)), 1.0))
+
+
+def test_random_start_learns_all_hours(spark, small_dir):
+    start = random_start(3, 5, 7)
+    c, w = replay(training_batches(spark, small_dir), np.array(start.centers), np.zeros(3), 1.0)
+    check_model(streams.train_stream_random_start(spark, small_dir, seed=7).collect(), c, w)
 
 
 @pytest.mark.parametrize("line", ["[1d,0,0,0,0]", "[1,0,0,0,2f]", "(5,[0],[1d])", "[0x1,0,0,0,0]"])
