@@ -1,17 +1,19 @@
 """Passages of 50 bytes or more that an earlier document holds already.
 
 Windows of 50 bytes are grouped by an anchor and then compared by hash.  The text itself
-picks the anchors: of the 20-byte strings in each window, the one with the smallest hash is
+picks the anchors: of the 16-byte strings in each window, the one with the smallest hash is
 the window's anchor, so that equal windows have equal anchors.
 
 1. Anchors are dealt by their hash.  A stretch is all windows of one anchor; where a smaller
-   document holds the same stretch, all its windows repeat.  A stretch whose anchor stands in
-   no other surroundings is unique and drops out.
+   document holds the same stretch, all its windows repeat.  Each window reaches at least 17
+   bytes to the left or right of its anchor, so different stretches can share a window only if
+   they agree on one of these sides.  All others drop out.
 2. Only windows of the stretches that are left are compared one by one: the hashes of a
    window's two 25-byte halves stand for all its 50 bytes.
 3. Each document loses the bytes of its repeated windows.
 
-Hashes do, since only equality counts here, not the order of the windows.
+Hashes do, since only equality counts here, not the order of the windows.  Texts are shuffled
+once, by document, and both later steps read them from there.
 """
 
 from __future__ import annotations
@@ -19,17 +21,21 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .tables import documents, slices, stored, text_bytes
+from .tables import documents, slices, text_bytes
 
-WINDOW, GRAM, HALF = 50, 20, 25
+WINDOW, GRAM, HALF = 50, 16, 25
+SIDE = (WINDOW - GRAM) // 2
 CHUNK = 1 << 20          # anchors gathered in a task before they are dealt out
 BUCKET_BYTES = 24 << 20  # text whose anchors meet in one bucket
 
 _U = np.uint64
+ANCHOR_SHIFT = _U(24)
 _MIX = _U(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
@@ -64,13 +70,14 @@ class Hashes:
 def stretches(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """All stretches of windows with a common anchor in the texts that ``offsets`` part.
 
-    Returns the text's row, the first and last window start, and a key: the anchor's hash
-    in the upper half, the hash of the stretch in the lower, with 16 further bits of that.
+    Returns the text's row, the first and last window start, and a key: 40 bits of the anchor's
+    hash above 24 of the stretch's, with 16 further bits of that.  Then the hashes of the SIDE
+    bytes before and after the anchor, 16 bits each, 0 where no window holds them all.
     """
     size = len(raw)
     none = np.zeros(0, np.int64)
     if size < WINDOW:
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint16), None
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint16), none.astype(np.int32), None
     hashes = Hashes(raw)
     grams = hashes.of(slice(0, size - GRAM + 1), slice(GRAM, size + 1))
     bits = _U(int(size).bit_length())
@@ -90,8 +97,12 @@ def stretches(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     first, last = first[whole[first]], last[whole[first]]
     anchor = (least[first] & ((_U(1) << bits) - _U(1))).astype(np.int64)
     region = hashes.of(first, last + WINDOW) ^ ((anchor - first).astype(np.uint64) * _MIX)
-    key = (grams[anchor] >> _U(32) << _U(32)) | (region >> _U(32))
-    return row[first], first, last, key, region.astype(np.uint16), hashes
+    key = (grams[anchor] >> ANCHOR_SHIFT << ANCHOR_SHIFT) | (region >> _U(64) - ANCHOR_SHIFT)
+    left, right = first <= anchor - SIDE, last + WINDOW >= anchor + GRAM + SIDE
+    sides = np.zeros((len(first), 2), np.uint16)
+    sides[left, 0] = hashes.of(anchor[left] - SIDE, anchor[left]) % _U(65535) + _U(1)
+    sides[right, 1] = hashes.of(anchor[right] + GRAM, anchor[right] + GRAM + SIDE) % _U(65535) + _U(1)
+    return row[first], first, last, key, region.astype(np.uint16), sides.view(np.int32)[:, 0], hashes
 
 
 def _firsts(keys: tuple[np.ndarray, ...], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,8 +176,8 @@ def _deal_stretches(buckets: int):
         dealer = _Dealer(buckets)
         for batch in slices(batches, 1 << 18):
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            row, first, _, key, check, _ = stretches(*text_bytes(batch["text"]))
-            dealer.add(ids[row].astype(np.int64), key, check, np.zeros(len(row), np.int32))
+            row, _, _, key, check, sides, _ = stretches(*text_bytes(batch["text"]))
+            dealer.add(ids[row].astype(np.int64), key, check, sides)
             if dealer.size >= CHUNK:
                 yield from dealer.flush()
         yield from dealer.flush()
@@ -174,20 +185,20 @@ def _deal_stretches(buckets: int):
 
 
 def _judge_stretches(table: pa.Table) -> pa.Table:
-    """For each document the keys whose windows all repeat, and those to be ranked on."""
-    docs, keys, checks, _, told = _gathered(table)
-    docs_told, keys_told, docs, keys, checks = docs[told], keys[told], docs[~told], keys[~told], checks[~told]
+    """For each document the keys whose windows all repeat, and those to be compared by window."""
+    docs, keys, checks, sides, told = _gathered(table)
+    docs_told, keys_told, docs, keys, checks, sides = docs[told], keys[told], docs[~told], keys[~told], checks[~told], sides[~told]
     order, starts = _firsts((keys, checks), docs)
     docs, keys = docs[order], keys[order]
-    repeated = docs != np.repeat(docs[starts], np.diff(np.r_[starts, len(docs)]))
-    # Anchors with several distinct stretches: the first document of each goes on.
-    anchor = keys[starts] >> _U(32)
-    alone = np.ones(len(starts), bool)
-    equal = anchor[1:] == anchor[:-1]
-    alone[1:] &= ~equal
-    alone[:-1] &= ~equal
-    open_ = ~repeated & ~np.repeat(alone, np.diff(np.r_[starts, len(docs)]))
-    said = repeated | open_
+    sizes = np.diff(np.r_[starts, len(docs)])
+    repeated = docs != np.repeat(docs[starts], sizes)
+    # Different stretches of an anchor that agree on a side: the first document of each goes on.
+    anchor, shared = keys[starts] >> ANCHOR_SHIFT, np.zeros(len(starts), bool)
+    for side in sides[order][starts].view(np.uint16).reshape(-1, 2).T:
+        by_side = np.lexsort((side, anchor))
+        equal = (anchor[by_side][1:] == anchor[by_side][:-1]) & (side[by_side][1:] == side[by_side][:-1]) & (side[by_side][1:] > 0)
+        shared[by_side[1:][equal]] = shared[by_side[:-1][equal]] = True
+    said = repeated | np.repeat(shared, sizes)
     return _by_document(np.r_[docs[said], docs_told], np.r_[keys[said], keys_told],
                         np.r_[repeated[said], np.ones(len(keys_told), bool)], names=["keys", "repeated"])
 
@@ -196,42 +207,39 @@ def _joined(values: list[bytes] | None, kind) -> np.ndarray:
     return np.frombuffer(b"".join(values or []), kind)
 
 
-def _rank_windows(batches):
-    """Repeated stretches as byte spans, and the rank pairs of the windows still open."""
-    for batch in slices(batches, 1 << 18):
-        raw, offsets = text_bytes(batch["text"])
-        row, first, last, key, _, hashes = stretches(raw, offsets)
-        bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
-        spans, keys, checks, places = [], [], [], []
-        for i, (known, repeated) in enumerate(zip(batch["keys"].to_pylist(), batch["repeated"].to_pylist())):
+def _texts(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of the documents that a batch holds as a column ``row``."""
+    rows = batch["row"]
+    return rows.flatten()[rows.type.get_field_index("text")]
+
+
+def _known_stretches(batch: pa.RecordBatch):
+    """Per row with judged stretches: its number, offset, their first and last windows, which repeat, and the hashes."""
+    raw, offsets = text_bytes(_texts(batch))
+    row, first, last, key, _, _, hashes = stretches(raw, offsets)
+    bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
+    for i, (known, repeated) in enumerate(zip(batch["keys"].to_pylist(), batch["repeated"].to_pylist())):
+        if known:
             a, b = bounds[i], bounds[i + 1]
             known, repeated = _joined(known, np.uint64), _joined(repeated, bool)
             gone = np.isin(key[a:b], known[repeated])
-            spans.append(np.stack([first[a:b][gone], last[a:b][gone] + WINDOW], 1).astype(np.int64) - offsets[i])
-            on = np.isin(key[a:b], known[~repeated]) & ~gone
-            f, n = first[a:b][on], (last - first)[a:b][on] + 1
-            at = np.repeat(f - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum()) if len(f) else np.zeros(0, np.int64)
-            if len(at):
-                left, right = hashes.of(at, at + HALF), hashes.of(at + HALF, at + WINDOW)
-                pair = (left ^ (left >> _U(31))) * _MIX + right
-                keys.append(pair * _MIX ^ (pair >> _U(32)))
-                checks.append(((left * _U(3) + right * _U(5)) >> _U(40)).astype(np.uint16))
-            else:
-                keys.append(np.zeros(0, np.uint64))
-                checks.append(np.zeros(0, np.uint16))
-            places.append((at - offsets[i]).astype(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *(pa.array([x.tobytes() for x in c], pa.binary()) for c in (spans, keys, checks, places))],
-            names=["doc_id", "spans", "keys", "checks", "places"])
+            said = gone | np.isin(key[a:b], known[~repeated])
+            yield i, offsets[i], first[a:b][said], last[a:b][said], gone[said], hashes
 
 
 def _deal_windows(buckets: int):
+    """The windows of stretches that are still open, dealt by their hashes."""
     def run(batches):
         dealer = _Dealer(buckets)
-        for batch in slices(batches, 1 << 20):
-            for doc, keys, checks, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "keys", "checks", "places"))):
-                keys = np.frombuffer(keys, np.uint64)
-                dealer.add(np.full(len(keys), doc, np.int64), keys, np.frombuffer(checks, np.uint16), np.frombuffer(places, np.int32))
+        for batch in slices(batches, 1 << 18):
+            for i, offset, first, last, gone, hashes in _known_stretches(batch):
+                f, n = first[~gone], (last - first)[~gone] + 1
+                if len(f):
+                    at = np.repeat(f - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+                    left, right = hashes.of(at, at + HALF), hashes.of(at + HALF, at + WINDOW)
+                    pair = (left ^ (left >> _U(31))) * _MIX + right
+                    dealer.add(np.full(len(at), batch["doc_id"][i].as_py(), np.int64), pair * _MIX ^ (pair >> _U(32)),
+                               ((left * _U(3) + right * _U(5)) >> _U(40)).astype(np.uint16), (at - offset).astype(np.int32))
             if dealer.size >= CHUNK:
                 yield from dealer.flush()
         yield from dealer.flush()
@@ -258,39 +266,49 @@ def covered(size: int, spans: np.ndarray, places: np.ndarray) -> np.ndarray:
     return change.reshape(-1, 2)
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` and ``removed``: the byte spans (``begin, end``) that repeat.
+_REMOVED = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+
+
+def _mark_repeats(batches):
+    for batch in slices(batches, 1 << 20):
+        places = batch["places"].to_pylist()
+        sizes = np.diff(text_bytes(_texts(batch))[1])
+        spans = {i: np.stack([first[gone], last[gone] + WINDOW], 1) - offset
+                 for i, offset, first, last, gone, _ in _known_stretches(batch)}
+        none = np.zeros((0, 2), np.int64)
+        removed = [[{"begin": b, "end": e} for b, e in covered(n, spans.get(i, none), _joined(at, np.int32)).tolist()]
+                   if i in spans or at else [] for i, (n, at) in enumerate(zip(sizes, places))]
+        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(removed, _REMOVED)], names=["row", "removed"])
+
+
+def with_repeats(docs: DataFrame) -> DataFrame:
+    """``row`` (all columns of a document) and ``removed``: the byte spans (``begin, end``) that repeat.
 
     A byte repeats if a 50-byte string over it also starts in a document with a smaller
     ``doc_id``; matches never cross documents and are judged on the input.  Null and short
     texts have no spans, nor have rows without an id; rows that share an id must be copies.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    known = docs.filter("doc_id is not null")
+    known = docs.select("doc_id", "text").filter("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
     meet = lambda dealt, judge, schema: dealt.groupBy("bucket").applyInArrow(judge, schema)
     judged = meet(known.mapInArrow(_deal_stretches(buckets), _DEALT), _judge_stretches, "id long, keys binary, repeated binary")
-    judged = judged.groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("keys").alias("keys"), F.collect_list("repeated").alias("repeated"))
-    ranked = stored(known.join(judged, "doc_id").mapInArrow(
-        _rank_windows, "doc_id long, spans binary, keys binary, checks binary, places binary"), "repeats")
-    windows = meet(ranked.select("doc_id", "keys", "checks", "places").mapInArrow(_deal_windows(buckets), _DEALT),
-                   _judge_windows, "id long, places binary")
-    places = windows.groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("places").alias("places"))
-    found = ranked.select("doc_id", "spans").dropDuplicates(["doc_id"]).join(places, "doc_id", "left")
+    judged = judged.groupBy("id").agg(F.collect_list("keys").alias("keys"), F.collect_list("repeated").alias("repeated"))
+    # Both joins need the same rows in the same places, so Spark shuffles the texts once for them.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    joined = rows.join(judged.hint("merge"), F.col("doc_id") == F.col("id"), "left").drop("id")
+    windows = meet(joined.mapInArrow(_deal_windows(buckets), _DEALT), _judge_windows, "id long, places binary")
+    places = windows.groupBy("id").agg(F.collect_list("places").alias("places"))
+    span = T.StructType().add("begin", "long").add("end", "long")
+    schema = T.StructType().add("row", docs.schema).add("removed", T.ArrayType(span))
+    return (joined.join(places.hint("merge"), F.col("doc_id") == F.col("id"), "left").drop("id")
+            .mapInArrow(_mark_repeats, schema))
 
-    def run(batches):
-        kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
-        for batch in slices(batches, 4 << 20):
-            sizes = np.diff(text_bytes(batch["text"])[1])
-            removed = [[{"begin": b, "end": e} for b, e in covered(
-                n, np.frombuffer(spans or b"", np.int64).reshape(-1, 2), _joined(at, np.int32)).tolist()]
-                for n, spans, at in zip(sizes, batch["spans"].to_pylist(), batch["places"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], pa.array(removed, kind)],
-                                             names=["doc_id", "text", "removed"])
-    return docs.join(found, "doc_id", "left").mapInArrow(
-        run, "doc_id long, text string, removed array<struct<begin: long, end: long>>")
+
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` and ``removed``, as by ``with_repeats``; an older ``removed`` gives way."""
+    return with_repeats(docs).select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "removed"), "removed")
 
 
 def without(text: str | None, removed: list[dict]) -> bytes:
@@ -319,15 +337,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without passages of earlier ones; those with nothing left go.
 
-    A character that a cut would split goes as a whole.
+    A character that a cut would split goes as a whole.  All other columns stay as they are.
     """
-    def run(batches):
-        for batch in slices(batches, 4 << 20):
-            texts = [text if not removed else without(text, removed).decode("utf-8", "ignore")
-                     for text, removed in zip(batch["text"].to_pylist(), batch["removed"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])
-    cut = find_repeats(docs).filter(F.size("removed") > 0).mapInArrow(run, "doc_id long, text string")
-    new = cut.dropDuplicates(["doc_id"]).select("doc_id", F.col("text").alias("__cut"))
-    text = F.coalesce("__cut", "text")
-    return (docs.join(new, "doc_id", "left").filter(F.col("__cut").isNull() | (F.btrim("__cut") != ""))
-            .select(*(text.alias("text") if c == "text" else c for c in docs.columns)))
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
+        return pd.Series([without(t, r).decode("utf-8", "ignore") for t, r in zip(texts, removed)], dtype=object)
+
+    marked = with_repeats(docs)
+    rest = F.when(F.size("removed") > 0, cut("row.text", "removed"))
+    return (marked.select("row", "removed", rest.alias("rest")).filter((F.size("removed") == 0) | (F.btrim("rest") != ""))
+            .select(*(F.coalesce("rest", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))

@@ -70,6 +70,27 @@ def test_repeated_passages_match_brute_force(docs, texts, nothing):
     assert repeats.find_repeats(nothing).count() == 0
 
 
+def test_overlapping_passages_match_brute_force(spark):
+    """Fragments around 50 bytes in changing surroundings, over few letters, in several input partitions."""
+    draw = random.Random(8)
+    letters = lambda n: "".join(draw.choice("ab é") for _ in range(n))
+    fragments = [letters(draw.randint(30, 70)) for _ in range(12)] + ["a" * 90]
+    texts = {i: "".join(draw.choice(fragments)[draw.randint(0, 9):] + letters(draw.randint(0, 20)) for _ in range(8)) for i in range(80)}
+    rows = [(i, t, "mine", "mine", "mine") for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, __cut string, row string, keys string").repartition(5)
+    first, kept = {}, {}
+    for i, t in texts.items():
+        raw = t.encode()
+        for k in range(len(raw) - 49):
+            first.setdefault(raw[k:k + 50], i)
+        gone = {j for k in range(len(raw) - 49) if first[raw[k:k + 50]] < i for j in range(k, k + 50)}
+        kept[i] = bytes(x for j, x in enumerate(raw) if j not in gone).decode("utf-8", "ignore")
+    cut = repeats.cut_repeated_passages(spark, docs, "")
+    assert cut.schema.names == docs.schema.names
+    assert {r.doc_id: r.text for r in cut.collect()} == {i: t for i, t in kept.items() if t.strip(" ")}
+    assert cut.filter("__cut = 'mine' and `row` = 'mine' and `keys` = 'mine'").count() == cut.count()
+
+
 def test_near_copies_match_brute_force(docs, texts, nothing):
     sets = {}
     for i, t in texts.items():
