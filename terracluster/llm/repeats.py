@@ -124,13 +124,14 @@ class _Dealer:
 
     Of entries with equal keys in a task only that of the smallest document has to meet
     others.  The rest know already that a smaller document has their key: they are marked
-    ``told`` and spread by document, so that a frequent key fills no bucket.
+    ``told`` and spread by document, so that a frequent key fills no bucket.  With ``once``,
+    a document's entries with equal keys count as one.
     """
 
     names = ["bucket", "docs", "keys", "checks", "places", "told"]
 
-    def __init__(self, buckets: int):
-        self.buckets, self.parts, self.size = buckets, [], 0
+    def __init__(self, buckets: int, once: bool = False):
+        self.buckets, self.once, self.parts, self.size = buckets, once, [], 0
 
     def add(self, docs, keys, checks, places):
         self.parts.append((docs, keys, checks, places))
@@ -144,6 +145,10 @@ class _Dealer:
         order, starts = _firsts((keys, checks), docs)
         docs, keys, checks, places = docs[order], keys[order], checks[order], places[order]
         least = np.repeat(docs[starts], np.diff(np.r_[starts, len(docs)]))
+        if self.once:
+            new = np.r_[True, docs[1:] != docs[:-1]]
+            new[starts] = True
+            docs, keys, checks, places, least = docs[new], keys[new], checks[new], places[new], least[new]
         told = docs != least
         bucket = np.where(told, docs.astype(np.uint64), keys >> _U(32)) % _U(self.buckets)
         order = np.lexsort((docs, bucket))
@@ -173,7 +178,7 @@ def _by_document(docs: np.ndarray, *columns: np.ndarray, names: list[str]) -> pa
 
 def _deal_stretches(buckets: int):
     def run(batches):
-        dealer = _Dealer(buckets)
+        dealer = _Dealer(buckets, once=True)
         for batch in slices(batches, 1 << 18):
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             row, _, _, key, check, sides, _ = stretches(*text_bytes(batch["text"]))
@@ -195,9 +200,12 @@ def _judge_stretches(table: pa.Table) -> pa.Table:
     # Different stretches of an anchor that agree on a side: the first document of each goes on.
     anchor, shared = keys[starts] >> ANCHOR_SHIFT, np.zeros(len(starts), bool)
     for side in sides[order][starts].view(np.uint16).reshape(-1, 2).T:
-        by_side = np.lexsort((side, anchor))
-        equal = (anchor[by_side][1:] == anchor[by_side][:-1]) & (side[by_side][1:] == side[by_side][:-1]) & (side[by_side][1:] > 0)
-        shared[by_side[1:][equal]] = shared[by_side[:-1][equal]] = True
+        by_side, groups = _firsts((anchor, side), docs[starts])
+        lengths = np.diff(np.r_[groups, len(by_side)])
+        found = docs[starts][by_side]
+        # Text that repeats itself gives one document many alike stretches; they need no other look.
+        several = (found[groups] != found[groups + lengths - 1]) & (side[by_side][groups] > 0)
+        shared[by_side] |= np.repeat(several, lengths)
     said = repeated | np.repeat(shared, sizes)
     return _by_document(np.r_[docs[said], docs_told], np.r_[keys[said], keys_told],
                         np.r_[repeated[said], np.ones(len(keys_told), bool)], names=["keys", "repeated"])
