@@ -72,12 +72,13 @@ def stretches(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
     Returns the text's row, the first and last window start, and a key: 40 bits of the anchor's
     hash above 24 of the stretch's, with 16 further bits of that.  Then the hashes of the SIDE
-    bytes before and after the anchor, 16 bits each, 0 where no window holds them all.
+    bytes before and after the anchor, 16 bits each, 0 where no window holds them all, and the
+    window that starts SIDE bytes before the anchor.
     """
     size = len(raw)
     none = np.zeros(0, np.int64)
     if size < WINDOW:
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint16), none.astype(np.int32), None
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint16), none.astype(np.int32), none, None
     hashes = Hashes(raw)
     grams = hashes.of(slice(0, size - GRAM + 1), slice(GRAM, size + 1))
     bits = _U(int(size).bit_length())
@@ -102,7 +103,7 @@ def stretches(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     sides = np.zeros((len(first), 2), np.uint16)
     sides[left, 0] = hashes.of(anchor[left] - SIDE, anchor[left]) % _U(65535) + _U(1)
     sides[right, 1] = hashes.of(anchor[right] + GRAM, anchor[right] + GRAM + SIDE) % _U(65535) + _U(1)
-    return row[first], first, last, key, region.astype(np.uint16), sides.view(np.int32)[:, 0], hashes
+    return row[first], first, last, key, region.astype(np.uint16), sides.view(np.int32)[:, 0], anchor - SIDE, hashes
 
 
 def _firsts(keys: tuple[np.ndarray, ...], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +182,7 @@ def _deal_stretches(buckets: int):
         dealer = _Dealer(buckets, once=True)
         for batch in slices(batches, 1 << 18):
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            row, _, _, key, check, sides, _ = stretches(*text_bytes(batch["text"]))
+            row, _, _, key, check, sides, _, _ = stretches(*text_bytes(batch["text"]))
             dealer.add(ids[row].astype(np.int64), key, check, sides)
             if dealer.size >= CHUNK:
                 yield from dealer.flush()
@@ -190,7 +191,8 @@ def _deal_stretches(buckets: int):
 
 
 def _judge_stretches(table: pa.Table) -> pa.Table:
-    """For each document the keys whose windows all repeat, and those to be compared by window."""
+    """For each document the keys to act on: 0 where all windows repeat, 1 or 2 where those that
+    reach to the left or right of the anchor have to be compared, 3 for both."""
     docs, keys, checks, sides, told = _gathered(table)
     docs_told, keys_told, docs, keys, checks, sides = docs[told], keys[told], docs[~told], keys[~told], checks[~told], sides[~told]
     order, starts = _firsts((keys, checks), docs)
@@ -198,17 +200,18 @@ def _judge_stretches(table: pa.Table) -> pa.Table:
     sizes = np.diff(np.r_[starts, len(docs)])
     repeated = docs != np.repeat(docs[starts], sizes)
     # Different stretches of an anchor that agree on a side: the first document of each goes on.
-    anchor, shared = keys[starts] >> ANCHOR_SHIFT, np.zeros(len(starts), bool)
-    for side in sides[order][starts].view(np.uint16).reshape(-1, 2).T:
+    anchor, shared = keys[starts] >> ANCHOR_SHIFT, np.zeros(len(starts), np.uint8)
+    for bit, side in enumerate(sides[order][starts].view(np.uint16).reshape(-1, 2).T):
         by_side, groups = _firsts((anchor, side), docs[starts])
         lengths = np.diff(np.r_[groups, len(by_side)])
         found = docs[starts][by_side]
         # Text that repeats itself gives one document many alike stretches; they need no other look.
         several = (found[groups] != found[groups + lengths - 1]) & (side[by_side][groups] > 0)
-        shared[by_side] |= np.repeat(several, lengths)
-    said = repeated | np.repeat(shared, sizes)
+        shared[by_side] |= np.repeat(several, lengths).astype(np.uint8) << bit
+    action = np.where(repeated, np.uint8(0), np.repeat(shared, sizes))
+    said = repeated | (action > 0)
     return _by_document(np.r_[docs[said], docs_told], np.r_[keys[said], keys_told],
-                        np.r_[repeated[said], np.ones(len(keys_told), bool)], names=["keys", "repeated"])
+                        np.r_[action[said], np.zeros(len(keys_told), np.uint8)], names=["keys", "actions"])
 
 
 def _joined(values: list[bytes] | None, kind) -> np.ndarray:
@@ -222,17 +225,22 @@ def _texts(batch: pa.RecordBatch) -> pa.Array:
 
 
 def _known_stretches(batch: pa.RecordBatch):
-    """Per row with judged stretches: its number, offset, their first and last windows, which repeat, and the hashes."""
+    """Per row with judged stretches: its number and offset, the first and last windows of
+    repeated stretches, those of windows to compare, and the hashes."""
     raw, offsets = text_bytes(_texts(batch))
-    row, first, last, key, _, _, hashes = stretches(raw, offsets)
+    row, first, last, key, _, _, middle, hashes = stretches(raw, offsets)
     bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
-    for i, (known, repeated) in enumerate(zip(batch["keys"].to_pylist(), batch["repeated"].to_pylist())):
+    for i, (known, actions) in enumerate(zip(batch["keys"].to_pylist(), batch["actions"].to_pylist())):
         if known:
-            a, b = bounds[i], bounds[i + 1]
-            known, repeated = _joined(known, np.uint64), _joined(repeated, bool)
-            gone = np.isin(key[a:b], known[repeated])
-            said = gone | np.isin(key[a:b], known[~repeated])
-            yield i, offsets[i], first[a:b][said], last[a:b][said], gone[said], hashes
+            here = slice(bounds[i], bounds[i + 1])
+            known, actions = _joined(known, np.uint64), _joined(actions, np.uint8)
+            gone = np.isin(key[here], known[actions == 0])
+            left, right = (np.isin(key[here], known[actions & bit > 0]) & ~gone for bit in (1, 2))
+            open_ = left | right
+            # Windows to the left of the middle one reach further to the left of the anchor.
+            begin = np.where(left, first[here], np.maximum(first[here], middle[here]))[open_]
+            end = np.where(right, last[here], np.minimum(last[here], middle[here]))[open_]
+            yield i, offsets[i], (first[here][gone], last[here][gone]), (begin, end), hashes
 
 
 def _deal_windows(buckets: int):
@@ -240,8 +248,8 @@ def _deal_windows(buckets: int):
     def run(batches):
         dealer = _Dealer(buckets)
         for batch in slices(batches, 1 << 18):
-            for i, offset, first, last, gone, hashes in _known_stretches(batch):
-                f, n = first[~gone], (last - first)[~gone] + 1
+            for i, offset, _, (f, end), hashes in _known_stretches(batch):
+                n = end - f + 1
                 if len(f):
                     at = np.repeat(f - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
                     left, right = hashes.of(at, at + HALF), hashes.of(at + HALF, at + WINDOW)
@@ -281,8 +289,7 @@ def _mark_repeats(batches):
     for batch in slices(batches, 1 << 20):
         places = batch["places"].to_pylist()
         sizes = np.diff(text_bytes(_texts(batch))[1])
-        spans = {i: np.stack([first[gone], last[gone] + WINDOW], 1) - offset
-                 for i, offset, first, last, gone, _ in _known_stretches(batch)}
+        spans = {i: np.stack([first, last + WINDOW], 1) - offset for i, offset, (first, last), _, _ in _known_stretches(batch)}
         none = np.zeros((0, 2), np.int64)
         removed = [[{"begin": b, "end": e} for b, e in covered(n, spans.get(i, none), _joined(at, np.int32)).tolist()]
                    if i in spans or at else [] for i, (n, at) in enumerate(zip(sizes, places))]
@@ -301,8 +308,8 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
     meet = lambda dealt, judge, schema: dealt.groupBy("bucket").applyInArrow(judge, schema)
-    judged = meet(known.mapInArrow(_deal_stretches(buckets), _DEALT), _judge_stretches, "id long, keys binary, repeated binary")
-    judged = judged.groupBy("id").agg(F.collect_list("keys").alias("keys"), F.collect_list("repeated").alias("repeated"))
+    judged = meet(known.mapInArrow(_deal_stretches(buckets), _DEALT), _judge_stretches, "id long, keys binary, actions binary")
+    judged = judged.groupBy("id").agg(F.collect_list("keys").alias("keys"), F.collect_list("actions").alias("actions"))
     # Both joins need the same rows in the same places, so Spark shuffles the texts once for them.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
     joined = rows.join(judged.hint("merge"), F.col("doc_id") == F.col("id"), "left").drop("id")
