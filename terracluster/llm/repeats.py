@@ -262,13 +262,22 @@ def _deal_windows(buckets: int):
     return run
 
 
-def _judge_windows(table: pa.Table) -> pa.Table:
-    docs, keys, checks, places, told = _gathered(table)
-    docs_told, places_told, docs, places = docs[told], places[told], docs[~told], places[~told]
-    order, starts = _firsts((keys[~told], checks[~told]), docs)
-    docs, places = docs[order], places[order]
-    repeated = docs != np.repeat(docs[starts], np.diff(np.r_[starts, len(docs)]))
-    return _by_document(np.r_[docs[repeated], docs_told], np.r_[places[repeated], places_told], names=["places"])
+def _judge_windows(lanes: int):
+    """Places of repeated windows, packed for lanes that each hold whole documents."""
+    def run(table: pa.Table) -> pa.Table:
+        docs, keys, checks, places, told = _gathered(table)
+        docs_told, places_told, docs, places = docs[told], places[told], docs[~told], places[~told]
+        order, starts = _firsts((keys[~told], checks[~told]), docs)
+        docs, places = docs[order], places[order]
+        repeated = docs != np.repeat(docs[starts], np.diff(np.r_[starts, len(docs)]))
+        docs, places = np.r_[docs[repeated], docs_told], np.r_[places[repeated], places_told]
+        return _by_document(docs % lanes, docs, places, names=["docs", "places"]).rename_columns(["lane", "docs", "places"])
+    return run
+
+
+def _places_by_document(table: pa.Table) -> pa.Table:
+    docs, places = (_joined(table[name].to_pylist(), kind) for name, kind in (("docs", np.int64), ("places", np.int32)))
+    return _by_document(docs, places, names=["places"])
 
 
 def covered(size: int, spans: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -291,7 +300,7 @@ def _mark_repeats(batches):
         sizes = np.diff(text_bytes(_texts(batch))[1])
         spans = {i: np.stack([first, last + WINDOW], 1) - offset for i, offset, (first, last), _, _ in _known_stretches(batch)}
         none = np.zeros((0, 2), np.int64)
-        removed = [[{"begin": b, "end": e} for b, e in covered(n, spans.get(i, none), _joined(at, np.int32)).tolist()]
+        removed = [[{"begin": b, "end": e} for b, e in covered(n, spans.get(i, none), np.frombuffer(at or b"", np.int32)).tolist()]
                    if i in spans or at else [] for i, (n, at) in enumerate(zip(sizes, places))]
         yield pa.RecordBatch.from_arrays([batch["row"], pa.array(removed, _REMOVED)], names=["row", "removed"])
 
@@ -313,8 +322,8 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     # Both joins need the same rows in the same places, so Spark shuffles the texts once for them.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
     joined = rows.join(judged.hint("merge"), F.col("doc_id") == F.col("id"), "left").drop("id")
-    windows = meet(joined.mapInArrow(_deal_windows(buckets), _DEALT), _judge_windows, "id long, places binary")
-    places = windows.groupBy("id").agg(F.collect_list("places").alias("places"))
+    windows = meet(joined.mapInArrow(_deal_windows(buckets), _DEALT), _judge_windows(buckets), "lane long, docs binary, places binary")
+    places = windows.groupBy("lane").applyInArrow(_places_by_document, "id long, places binary")
     span = T.StructType().add("begin", "long").add("end", "long")
     schema = T.StructType().add("row", docs.schema).add("removed", T.ArrayType(span))
     return (joined.join(places.hint("merge"), F.col("doc_id") == F.col("id"), "left").drop("id")
