@@ -162,7 +162,8 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
-    """``encoded`` with the ``text`` that its ``ids`` stand for."""
+    """``encoded`` with the ``text`` that its ``ids`` stand for, in place of any earlier ``text``."""
+    encoded = encoded.drop("text")
     names = encoded.columns
 
     def run(batches):

@@ -29,7 +29,7 @@ _LETTER, _CAPITAL, _DIGIT, _SPACE, _LINE, _WIDE = range(6)
 
 def _classes() -> np.ndarray:
     """Byte -> class: small letter, capital, digit, blank, line break, non-ASCII, or the symbol itself."""
-    table = np.zeros(256, np.int64)
+    table = np.zeros(256, np.uint8)
     symbols = [b for b in range(33, 127) if not chr(b).isalnum()]
     for i, b in enumerate(symbols):
         table[b] = 6 + i
@@ -60,28 +60,30 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     counts = np.zeros((n, TERMS), np.float32)
     if not len(raw):
         return counts
-    row = np.repeat(np.arange(n), np.diff(offsets))
+    # Arrays with an entry per byte have small types, for very long texts.
+    row = np.repeat(np.arange(n, dtype=np.int32), np.diff(offsets))
     kind = CLASSES[raw]
     # Runs of one class count once, so that a word is one item however long it is.
     same_text = np.empty(len(raw), bool)
     same_text[0] = False
     same_text[1:] = row[1:] == row[:-1]
     starts = np.flatnonzero(~(same_text & np.r_[False, kind[1:] == kind[:-1]]))
-    k, r = kind[starts], row[starts]
+    k, r = kind[starts].astype(np.int64), row[starts].astype(np.int64)
     length = np.minimum(np.diff(np.r_[starts, len(raw)]), 15)
     shape = k * 4 + np.searchsorted([2, 4, 8], length)
     triple = (shape[:-2] * 1000003 + shape[1:-1] * 8191 + k[2:] * 127) % (TERMS - 64) + 64 if len(k) > 2 else np.zeros(0, int)
     inside = r[:-2] == r[2:] if len(k) > 2 else np.zeros(0, bool)
     counts += np.bincount(r[:-2][inside] * TERMS + triple[inside], minlength=n * TERMS).reshape(n, TERMS)
     # Words equal to the one before, or to the one before that.
-    blank, place = raw <= 32, np.arange(len(raw))
+    blank, place = raw <= 32, np.arange(len(raw), dtype=np.int32)
     opens = ~blank & ~(same_text & np.r_[False, ~blank[:-1]])
     first = np.flatnonzero(opens)
     if len(first):
-        inside_word = (place - np.maximum.accumulate(np.where(opens, place, 0))).astype(np.uint64)
-        value = (raw.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        value ^= value >> np.uint64(29)
-        value *= inside_word * np.uint64(2) + np.uint64(1)
+        inside_word = place - np.maximum.accumulate(np.where(opens, place, np.int32(0)))
+        # One mixed number per byte value, so that only the product is as long as the text.
+        mixed = np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        value = (mixed ^ (mixed >> np.uint64(29)))[raw]
+        value *= inside_word.astype(np.uint64) * np.uint64(2) + np.uint64(1)
         value[blank] = 0
         word, owner = np.add.reduceat(value, first), row[first]
         for back, slot in ((1, 0), (2, 1)):

@@ -25,6 +25,8 @@ CUTOFF = 75.0        # squared distance; far beyond what chance gives five norma
 FLOORS = {"word_length": 0.05, "symbols": 0.006, "duplicate_lines": 0.05, "repeats": 0.06, "shouting": 0.02}
 STATISTICS = list(FLOORS)
 GROUP = ["lang_key", "source_key"]
+BROADCAST_GROUPS = 50_000   # up to so many groups, their figures go to every task
+COPIES = 64
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -99,9 +101,21 @@ def _factor(spread: DataFrame) -> DataFrame:
     return spread
 
 
+def _with_figures(rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the stored ``figures`` of their language and source.
+
+    Where the figures are too many to broadcast, each is copied, and a row looks for the copy
+    numbered by the partition it lies in, so that no task gets the whole of a large group.
+    """
+    if figures.count() <= BROADCAST_GROUPS:
+        return rows.join(F.broadcast(figures), GROUP, how)
+    copies = figures.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    return rows.withColumn("copy", F.spark_partition_id() % COPIES).join(copies, [*GROUP, "copy"], how).drop("copy")
+
+
 def _distances(rows: DataFrame, spread: DataFrame) -> DataFrame:
     """``rows`` with ``distance``, their squared Mahalanobis distance to their group's centre."""
-    out = rows.join(spread, GROUP, "left")
+    out = _with_figures(rows, spread, "left")
     for i, name in enumerate(STATISTICS):
         known = sum((F.col(f"f_{i}_{k}") * F.col(f"z_{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"z_{i}", (F.col(name) - F.col(f"m_{i}") - known) / F.col(f"f_{i}_{i}"))
@@ -129,7 +143,7 @@ def core_spread(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         measured = _distances(rows, spread)
         limit = measured.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = measured.join(limit, GROUP).filter("distance <= limit")
+        core = _with_figures(measured, stored(limit, "limits")).filter("distance <= limit")
         sums = core.groupBy(*GROUP).agg(
             *(F.avg(STATISTICS[i]).alias(f"m_{i}") for i in n),
             *(F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"v_{i}_{j}") for i in n for j in range(i + 1)))

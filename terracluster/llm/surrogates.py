@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .given_names import GIVEN_NAMES
-from .tables import documents, slices, stored
+from .tables import documents, free_names, slices, stored
 
 # Titles that announce a surname, by the gender they tell.
 TITLES = {"female": "Mrs. Mrs Ms. Ms Miss Frau Mme Madame Señora Sra. Госпожа".split(),
@@ -68,9 +69,10 @@ def find_entities(text: str, marks: ahocorasick.Automaton) -> Iterator[tuple[int
     numbers = _DIGITS.search(text) is not None
     for kind, mark, pattern in PATTERNS:
         if mark in text and (numbers or kind in ("email", "secret", "key")):
-            for begin, end in [m.span(1) for m in pattern.finditer(rest)]:
-                spans.append((begin, end, kind))
-                rest = rest[:begin] + "\0" * (end - begin) + rest[end:]
+            found = [m.span(1) for m in pattern.finditer(rest)]
+            if found:
+                spans += [(begin, end, kind) for begin, end in found]
+                rest = _blanked(rest, found)
     for end, word in marks.iter(text):
         begin = end - len(word)
         if begin and (text[begin - 1].isalnum() or text[begin - 1] == "-"):
@@ -80,14 +82,24 @@ def find_entities(text: str, marks: ahocorasick.Automaton) -> Iterator[tuple[int
                 spans.append((begin, end, _GIVEN[word]))
             if surname[1] not in _GIVEN or not _SURNAME.match(text, surname.end()):  # else a further given name
                 spans.append((*surname.span(1), "surname"))
-    taken = []
+    taken, used = [], bytearray(len(text) if spans else 0)
     for begin, end, kind in spans:
-        if all(end <= b or begin >= e for b, e, _ in taken):
+        if used.find(1, begin, end) < 0:
             taken.append((begin, end, kind))
+            used[begin:end] = b"\1" * (end - begin)
     taken.sort()
     return iter(sorted(taken + _lone_names(text, taken)))
 
 
+def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` with zero characters in the given spans, which ascend."""
+    parts, at = [], 0
+    for begin, end in spans:
+        parts += [text[at:begin], "\0" * (end - begin)]
+        at = end
+    return "".join([*parts, text[at:]])
+
+
 def _lone_names(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Where the names among the spans ``taken`` stand once more outside of these spans."""
     names: dict[str, str] = {}
@@ -116,15 +128,27 @@ _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTU
               "абвгдежзийклмнопрстуфхцчшщыэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 _ALPHABET_OF = {c: a for a in _ALPHABETS for c in a} | {"ё": _ALPHABETS[3], "Ё": _ALPHABETS[4]}
 
+# What surnames are made of, in Latin and Cyrillic letters: openings and vowels of syllables, and endings.
+_SYLLABLES = {False: ("b br c d f g gr h k l m n p r s st t v w".split(), "aeiou", "n r s l m ck ld nd rt th".split()),
+              True: ("б в г д ж з к л м н п р с т".split(), "аеиоу", "в н к р л й".split())}
+
 
-_VOWELS = set("aeiouyаеёиоуыэюяAEIOUYАЕЁИОУЫЭЮЯ")
+def _surname(draw: Iterator[int], value: str, more: int) -> str:
+    """A name that can be spoken, in the script of ``value`` and about as long, ``more`` syllables longer.
+
+    Each part of a double name gets its own; a Russian name in -а keeps that ending.
+    """
+    def part(old: str) -> str:
+        openings, vowels, endings = _SYLLABLES[_ALPHABET_OF.get(old[0]) == _ALPHABETS[4]]
+        pick = lambda some: some[next(draw) % len(some)]
+        syllables = [pick(openings) + pick(vowels) for _ in range(max(2, len(old) // 3) + more)]
+        return ("".join(syllables) + pick(endings) + ("а" if old[-1] == "а" else "")).capitalize()
+    return "-".join(map(part, value.split("-")))
 
 
 def _alphabet(kind: str, value: str, c: str) -> str:
-    """What may stand for a character: its like in script and case, and in sound for names."""
+    """What may stand for a character: its like in script and case."""
     letters = _ALPHABET_OF.get(c) or _ALPHABETS[2 if c.isupper() else 1]
-    if kind == "surname":
-        return "".join(a for a in letters if (a in _VOWELS) == (c in _VOWELS))
     if kind == "secret" and c in "abcdef" and re.fullmatch("[0-9a-f]+", value):
         return "abcdef"
     return letters
@@ -138,16 +162,18 @@ def _luhn(digits: list[int]) -> int:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """A replacement for ``value``; another ``attempt`` gives another one.
 
-    Letters become letters of the same script and case, digits become digits, and all else
-    stays.  Addresses keep their top-level domain, phone numbers their country code.  Where
+    Names become names.  Elsewhere letters become letters of the same script and case, digits
+    become digits, and all else stays.  Addresses keep their top-level domain, phone numbers their country code.  Where
     eight attempts fail, a format has too few free values, and every eighth one makes the
-    surrogate a character longer.
+    surrogate a character or syllable longer.
     """
     draw = _stream(key, kind, value, attempt)
     if kind in GIVEN_NAMES:
         names = GIVEN_NAMES[kind]
         shift = 1 + next(_stream(key, kind)) % (len(names) - 1)
         return names[(names.index(value) + shift + attempt) % len(names)]
+    if kind == "surname":
+        return _surname(draw, value, attempt // 8)
     if kind == "ip":
         bounds = {1: (1, 9), 2: (10, 99), 3: (100, 255)} if attempt < 8 else dict.fromkeys((1, 2, 3), (0, 255))
         return ".".join(str(lo + next(draw) % (hi - lo + 1)) for lo, hi in (bounds[len(p)] for p in value.split(".")))
@@ -216,23 +242,26 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes, count: str | None = None) -> DataFrame:
     """``docs`` with surrogates in ``text``; all other columns and texts stay as they are.
 
-    ``count`` names a further column for the number of replaced places.  Null and empty
+    ``count`` names a further column for the number of replaced places; a column of that
+    name gives way to it.  Null and empty
     texts stay; repeated rows are changed alike; a null ``doc_id`` is no obstacle.
     """
+    docs = docs.drop(count) if count else docs
     names = docs.columns
-    keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
-    found = stored(keyed.filter("text is not null").select(F.col("__key").alias("key"), "text")
+    own, to_change, places = free_names(names, "key", "changes", "places")
+    keyed = docs.withColumn(own, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    found = stored(keyed.filter("text is not null").select(F.col(own).alias("key"), "text")
                    .mapInArrow(_found, "key long, kind string, value string"), "entities")
     made = assign_surrogates(found, key)
-    changes = (found.join(made, ["kind", "value"]).groupBy(F.col("key").alias("__key"))
-               .agg(F.collect_set(F.struct("kind", "value", "made")).alias("__changes")))
-    schema = docs.select("*", F.lit(0).cast("long").alias("__count")).schema
+    changes = (found.join(made, ["kind", "value"]).groupBy(F.col("key").alias(own))
+               .agg(F.collect_set(F.struct("kind", "value", "made")).alias(to_change)))
+    schema = docs.select("*", F.lit(0).cast("long").alias(places)).schema
 
     def run(batches):
         marks = _name_marks()
         for batch in slices(batches, 4 << 20):
             texts, counts = [], []
-            for text, changes in zip(batch["text"].to_pylist(), batch["__changes"].to_pylist()):
+            for text, changes in zip(batch["text"].to_pylist(), batch[to_change].to_pylist()):
                 n = 0
                 if changes and text:
                     by = {(c["kind"], c["value"]): c["made"] for c in changes}
@@ -244,19 +273,29 @@ def replace_personal_data(docs: DataFrame, key: bytes, count: str | None = None)
                 texts.append(text)
                 counts.append(n)
             columns = [pa.array(texts, pa.string()) if c == "text" else batch[c] for c in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=[*names, "__count"])
-    changed = keyed.join(changes, "__key", "left").select(*names, "__changes").mapInArrow(run, schema)
-    return changed.withColumnRenamed("__count", count) if count else changed.drop("__count")
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=[*names, places])
+    changed = keyed.join(changes, own, "left").select(*names, to_change).mapInArrow(run, schema)
+    return changed.withColumnRenamed(places, count) if count else changed.drop(places)
+
+
+KEY_SETTING = "spark.terracluster.surrogates.secret"  # Spark keeps settings named "secret" out of its logs
 
 
-DEFAULT_KEY = b"terracluster"
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key that the session's ``KEY_SETTING`` holds; without one, a new random key.
+
+    Whoever knows the key can trace surrogates back, so the library has none of its own.  A
+    random key is gone after the call: values keep their surrogates within it, not beyond.
+    """
+    given = spark.conf.get(KEY_SETTING, None)
+    return given.encode() if given else secrets.token_bytes(32)
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """What does each document say once surrogates stand for all personal data?"""
-    return replace_personal_data(documents(spark, data_dir), DEFAULT_KEY, count="n_replaced")
+    return replace_personal_data(documents(spark, data_dir), surrogate_key(spark), count="n_replaced")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The same documents with surrogates for all personal data."""
-    return replace_personal_data(docs, DEFAULT_KEY)
+    return replace_personal_data(docs, surrogate_key(spark))

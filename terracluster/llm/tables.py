@@ -27,6 +27,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(columns: list[str], *names: str) -> list[str]:
+    """``names``, each lengthened by underscores until it equals no column, whatever its case."""
+    taken = {c.lower() for c in columns}
+    return [next(n for n in (name + "_" * i for i in range(len(taken) + 1)) if n.lower() not in taken) for name in names]
+
+
 def numbered(df: DataFrame, name: str, number: str = "number") -> DataFrame:
     """``df``, written once, with its rows numbered from 0 without gaps.
 

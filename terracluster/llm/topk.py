@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..jobs.common import read_table
 
 CANDIDATE_BLOCK = 8192
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 32768    # scored 64 at a time; every candidate is sent once per block
 
 
 def quantised(vector: str | Column, scale: int = 256) -> Column:
@@ -62,10 +62,13 @@ def _score_blocks(k: int):
     def run(table: pa.Table) -> pa.Table:
         is_query = table["is_query"].to_numpy()
         ids = table["id"].to_numpy()
-        vectors = np.array([None, *(np.asarray(v, np.int64) for v in table["vector"].to_pylist())], object)[1:]
+        column = pa.concat_arrays(table["vector"].chunks)
+        ends = np.cumsum(column.value_lengths().to_numpy())
+        parts = column.flatten().fill_null(0).to_numpy()
+        vectors = [parts[a:b] for a, b in zip(np.r_[0, ends], ends)]
         rows = np.flatnonzero(~is_query)
         rows = rows[np.argsort(ids[rows], kind="stable")]
-        found, postings = ids[rows], _postings(list(vectors[rows]))
+        found, postings = ids[rows], _postings([vectors[r] for r in rows])
         queries = np.flatnonzero(is_query)
         out = []
         for start in range(0, len(queries), 64):
@@ -86,6 +89,12 @@ def _score_blocks(k: int):
     return run
 
 
+def _narrowest(least: int | None, most: int | None) -> str:
+    """The smallest integer type that holds both numbers."""
+    return next(name for name, bits in (("tinyint", 7), ("smallint", 15), ("int", 31), ("bigint", 63))
+                if -(1 << bits) <= (least or 0) and (most or 0) < 1 << bits)
+
+
 def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The k candidates with the highest inner product for every query.
 
@@ -97,8 +106,13 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     there = F.col("id").isNotNull() & F.col("vector").isNotNull()
     candidates, queries = candidates.filter(there), queries.filter(there)
-    lanes = max(1, -(-candidates.count() // CANDIDATE_BLOCK))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    facts = [F.count("*").alias("n"), F.min(F.array_min("vector")).alias("least"), F.max(F.array_max("vector")).alias("most")]
+    of_candidates, of_queries = candidates.agg(*facts).first(), queries.agg(*facts).first()
+    lanes = max(1, -(-of_candidates.n // CANDIDATE_BLOCK))
+    blocks = max(1, -(-of_queries.n // QUERY_BLOCK))
+    # Vectors are copied to every block they meet, so they travel in the smallest type.
+    packed = lambda df, facts: df.select("id", F.col("vector").cast(f"array<{_narrowest(facts.least, facts.most)}>").alias("vector"))
+    candidates, queries = packed(candidates, of_candidates), packed(queries, of_queries)
     spread = lambda n: F.pmod(F.xxhash64("id", "vector"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     both = (candidates.select(F.lit(False).alias("is_query"), "id", "vector", spread(lanes).alias("lane"),

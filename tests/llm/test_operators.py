@@ -241,8 +241,11 @@ def test_surrogates_keep_type_and_identity(spark):
     rows = [(1, "Mrs. Smith wrote to ann@mail.example.org; John Smith called +1 (212) 555-0147."),
             (2, "ann@mail.example.org paid with 4111 1111 1111 1111 from 10.20.30.40, password=hunter22"),
             (None, "ann@mail.example.org"), (3, None), (4, ""), (5, "nothing to hide at 12 o'clock")]
-    frame = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, __changes string")
-    out = {r.doc_id: r for r in surrogates.replace_personal_data(frame.drop("__changes"), b"key", "n").collect()}
+    own = ["key", "Changes", "places", "kind", "value", "made", "n"]
+    frame = spark.createDataFrame([(i, t, *own) for i, t in rows], "doc_id long, text string, " + ", ".join(f"{c} string" for c in own))
+    changed = surrogates.replace_personal_data(frame, b"key", "n")
+    assert changed.columns == frame.columns and changed.select(*own[:-1]).distinct().collect() == [tuple(own[:-1])]
+    out = {r.doc_id: r for r in changed.collect()}
     gone = ["Smith", "ann@", "555-0147", "4111", "10.20.30.40", "hunter22", "John"]
     assert not any(value in (r.text or "") for r in out.values() for value in gone)
     name = re.search(r"Mrs\. (\w+)", out[1].text)[1]
@@ -267,6 +270,29 @@ def test_names_are_replaced_wherever_they_stand(spark):
     assert (out[1].n, out[2].text) == (14, "Smith and Emily are words here.")
 
 
+def test_surrogates_need_the_key(spark):
+    settings = {}
+    for secret in (None, None, "one", "one", "two"):
+        if secret:
+            spark.conf.set(surrogates.KEY_SETTING, secret)
+        settings.setdefault(secret, []).append(surrogates.surrogate(surrogates.surrogate_key(spark), "ssn", "123-45-6789"))
+    spark.conf.unset(surrogates.KEY_SETTING)
+    assert settings[None][0] != settings[None][1]
+    assert settings["one"][0] == settings["one"][1] != settings["two"][0]
+
+
+def test_surnames_can_be_spoken():
+    # Made-up people.
+    for name, form in (("Smith", "([B-W][a-z]?[aeiou]){1}([b-w]{1,2}[aeiou])+[a-z]{1,2}"), ("Иванова", "[А-Я][аеиоу]([а-я][аеиоу])+[а-я]а"),
+                       ("Miller-Jones", "[A-Z][a-z]{3,}-[A-Z][a-z]{3,}")):
+        assert all(re.fullmatch(form, surrogates.surrogate(bytes([i]), "surname", name)) for i in range(50))
+
+
+def test_texts_full_of_entities_take_time_in_proportion():
+    text = "ann@mail.example.org and 10.20.30.40, " * 20000  # made-up addresses
+    assert len(list(surrogates.find_entities(text, surrogates._name_marks()))) == 40000
+
+
 def test_given_names_stand_in_one_list_only():
     names = [name for some in surrogates.GIVEN_NAMES.values() for name in some]
     assert len(names) == len(set(names))
