@@ -93,10 +93,10 @@ def sqdists_to_centers(features: Column | str, xs: Sequence[str] | None,
     return [F.expr(e) for e in sqdists_sql(name, xs, centers)]
 
 
-def vector_key(features: Column, digits: int = 4) -> Column:
-    """Lower-case hex MD5 of the coordinates as integers round(x * 10^digits), comma-joined."""
-    ints = F.transform(features, lambda x: scaled_int(x, digits).cast("string"))
-    return F.md5(F.array_join(ints, ","))
+def vector_key(features: Column, digits: int = 4, prefix: str = "") -> Column:
+    """Lower-case hex MD5 of ``prefix`` and the coordinates as integers round(x * 10^digits), comma-joined."""
+    ints = F.array_join(F.transform(features, lambda x: scaled_int(x, digits).cast("string")), ",")
+    return F.md5(F.concat(F.lit(prefix), ints) if prefix else ints)
 
 
 def vector_text(features: Column, sep: str = "\t") -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.distances import Model, load_model
 from ..operators.scaling import Ranges, column_ranges, scale
+from ..session import work_path
 from ..sources.sensor_log import FEATURES, parse_log, select_features
 from ..sources.vector_text import valid_vectors
 
@@ -34,9 +35,21 @@ def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_log(read_table(spark, data_dir, "sensor_log"), keep=("line_id", "node_id", "file_name", "line_no", "line"))
 
 
-def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unreadable log rows unchanged (``line_id, file_name, line_no, line``) with the reason."""
-    return parsed_log(spark, data_dir).filter("not valid").select("line_id", "file_name", "line_no", "line", "reason")
+def written_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed log, written once to the work folder, for jobs that go over it several times.
+
+    Later steps read numbers instead of parsing lines again.  Only unreadable rows keep their
+    line's text.
+    """
+    parsed = parsed_log(spark, data_dir).withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    path = work_path(spark, "parsed_log")
+    parsed.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def unreadable_rows(parsed: DataFrame) -> DataFrame:
+    """The unreadable rows of a parsed log unchanged (``line_id, file_name, line_no, line``) with the reason."""
+    return parsed.filter("not valid").select("line_id", "file_name", "line_no", "line", "reason")
 
 
 def raw_readings(spark: SparkSession, data_dir: str,
@@ -58,7 +71,11 @@ def scaled_readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] =
     The bounds are one small aggregate; the scaling is then a projection with the
     bounds as literals, so the log is scanned twice but never shuffled.
     """
-    raw = raw_readings(spark, data_dir, keep)
+    return scale_all(raw_readings(spark, data_dir, keep), include_zero)
+
+
+def scale_all(raw: DataFrame, include_zero: bool = True) -> ScaledReadings:
+    """The readings of ``raw`` scaled to [0, 1] with bounds over all of them."""
     ranges = column_ranges(raw, FEATURES, include_zero)
     return ScaledReadings(select_features(scale(raw, ranges)), ranges)
 

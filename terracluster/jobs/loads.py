@@ -22,7 +22,7 @@ from ..sinks.tables import Load, TableFolder, reload_table, replace_clusters, ve
 from ..sources.cluster_files import cluster_of, member_lines, parse_cluster_lines, read_cluster_text, run_of
 from ..sources.sensor_log import FEATURES
 from ..sources.vector_text import read_vector_text, valid_vectors
-from .common import DIM, log_quarantine, read_table, scaled_readings, vectors
+from .common import DIM, read_table, scale_all, unreadable_rows, vectors, written_log
 
 RESULT_COLUMNS = FEATURES
 
@@ -148,11 +148,11 @@ def batch_flow(spark: SparkSession, data_dir: str, target, k: int = 3) -> DataFr
     Returns the report: ``cluster, center, n, wssse``.
     """
     out = work_path(spark, "batch_flow")
-    write_table(log_quarantine(spark, data_dir), f"{out}/quarantine")
-    sr = scaled_readings(spark, data_dir, keep=())
-    write_vectors(sr.frame, f"{out}/vectors", sep="\t")
-    pts = km.prepare_points(sr.frame, DIM)
+    parsed = written_log(spark, data_dir)
+    write_table(unreadable_rows(parsed), f"{out}/quarantine")
+    pts = km.prepare_points(scale_all(parsed.filter("valid").select(*FEATURES)).frame, DIM)
     try:
+        write_vectors(pts.frame, f"{out}/vectors", sep="\t")
         model = km.fit(pts, k=k, init="hash").model
         counts, cost = km.final_counts(pts, model)
         write_clusters(assign(pts.frame, model), f"{out}/clusters", model.ids)

@@ -19,7 +19,8 @@ from ..plans import lloyd as km
 from ..session import work_path
 from ..sinks.files import write_table, write_vectors
 from ..sources.sensor_log import FEATURES, select_features
-from .common import DIM, log_quarantine, parsed_log, raw_readings, read_table, scaled_readings, stored_model
+from .common import (DIM, parsed_log, raw_readings, read_table, scale_all, scaled_readings, stored_model, unreadable_rows,
+                     written_log)
 
 
 def parse_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def parse_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable log rows with a reason, also written to their own table."""
-    bad = log_quarantine(spark, data_dir)
+    bad = unreadable_rows(parsed_log(spark, data_dir))
     write_table(bad, work_path(spark, "quarantine_log_lines"))
     return bad
 
@@ -48,8 +49,9 @@ def column_ranges_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_sensor_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled readings per valid row; invalid rows are quarantined, vectors written as text."""
-    write_table(log_quarantine(spark, data_dir), work_path(spark, "scale_sensor_log", "quarantine"))
-    raw = raw_readings(spark, data_dir)
+    parsed = written_log(spark, data_dir)
+    write_table(unreadable_rows(parsed), work_path(spark, "scale_sensor_log", "quarantine"))
+    raw = parsed.filter("valid")
     ranges = column_ranges(raw, FEATURES, include_zero=True)
     scaled = scale(raw.select("line_id", *FEATURES), ranges)
     write_vectors(select_features(scaled), work_path(spark, "scale_sensor_log", "vectors"), sep="\t")

@@ -12,7 +12,7 @@ iteration, which keeps lineage short and survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.vectors import vector_key
@@ -44,27 +44,34 @@ def _with_models(points: DataFrame, models: DataFrame, group: str, n_groups: int
 
 def grouped_seeds(points: PointSet, group: str, k: int, digits: int = 4) -> DataFrame:
     """Per group: its k (fewer when it has fewer distinct vectors) and the centers of
-    its k distinct vectors with the smallest MD5 key, one pass per seed."""
-    dim = points.dim
-    keyed = points.frame.select(group, vector_key(F.col("features"), digits).alias("_key"), "features")
-    seeds, prev, n_groups = None, None, None
-    for j in range(k):
-        rest = keyed
-        if prev is not None:
-            rest = _with_models(keyed, prev, group, n_groups).filter(F.col("_key") > F.col("_last"))
-        found = rest.groupBy(group).agg(F.min("_key").alias("_last"), F.min_by("features", "_key").alias("_v"))
-        found = found.select(group, "_last", *[F.col("_v")[i].alias(_c(j, i)) for i in range(dim)])
-        path = work_path(points.frame.sparkSession, "grouped", f"seed{j}")
-        found.write.mode("overwrite").parquet(path)
-        found = points.frame.sparkSession.read.parquet(path)
-        if seeds is None:
-            seeds = found.drop("_last").withColumn("_k", F.lit(1))
-            n_groups = seeds.count()
-        else:
-            seeds = (seeds.join(found.drop("_last"), group, "left")
-                     .withColumn("_k", F.when(F.col(_c(j, 0)).isNotNull(), F.lit(j + 1)).otherwise(F.col("_k"))))
-        prev = found.select(group, "_last")
-    return seeds
+    its k distinct vectors with the smallest MD5 key.
+
+    Two passes for any k, both hash aggregates with a map-side step.  The first takes the
+    least key of each of ``8 k`` slots that keys are dealt to; the k-th of these is a bound
+    that at least k distinct vectors keep.  The second takes the few vectors within it.
+    Here a key is the number in its first 15 hex digits; whole keys settle the order.
+    """
+    spark, dim = points.frame.sparkSession, points.dim
+    number = F.conv(F.substring("_key", 1, 15), 16, 10).cast("long")
+    keyed = (points.frame.select(group, "features", vector_key(F.col("features"), digits).alias("_key"))
+             .withColumn("_number", number))
+    least = keyed.groupBy(group, (F.col("_number") % (8 * k)).alias("_slot")).agg(F.min("_number").alias("_number"))
+    bounds = least.groupBy(group).agg(F.get(F.sort_array(F.collect_list("_number")), F.lit(k - 1)).alias("_bound"))
+    bounds = _written(spark, bounds, "bounds")
+    near = (_with_models(keyed, bounds, group, bounds.count()).filter("_bound is null or _number <= _bound")
+            .select(group, "_key", "features").distinct())
+    once = near.withColumn("_turn", F.row_number().over(Window.partitionBy(group, "_key").orderBy("features"))).filter("_turn = 1")
+    placed = once.withColumn("_j", F.row_number().over(Window.partitionBy(group).orderBy("_key")) - 1).filter(F.col("_j") < k)
+    seeds = placed.groupBy(group).agg(
+        F.count(F.lit(1)).cast("int").alias("_k"),
+        *[F.max(F.when(F.col("_j") == j, F.col("features")[i])).alias(_c(j, i)) for j in range(k) for i in range(dim)])
+    return _written(spark, seeds, "seeds")
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = work_path(spark, "grouped", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _assign_expr(k: int, dim: int, coords: list[str]):
@@ -116,9 +123,7 @@ def grouped_lloyd(points: PointSet, group: str, seeds: DataFrame, k: int,
         nxt = upd.select(group, "_k", *[F.when(F.col("_done"), F.col(_c(j, i))).otherwise(
             _new_for(new_cols, j, i, dim)).alias(_c(j, i)) for j in range(k) for i in range(dim)],
                          (F.col("_done") | (shift <= F.lit(tol))).alias("_done"))
-        path = work_path(spark, "grouped", "state")
-        nxt.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
+        state = _written(spark, nxt, "state")
         if state.filter(~F.col("_done")).limit(1).count() == 0:
             break
     return state.drop("_done")

@@ -132,14 +132,16 @@ def assignment(points, model: Model) -> tuple[Column, Column]:
     return nearest_expr(dists, model.ids)
 
 
-def hash_seeds(points, k: int, digits: int = 4) -> Model:
+def hash_seeds(points, k: int, digits: int = 4, prefix: str = "") -> Model:
     """The k distinct vectors with the smallest MD5 key, ids 0..k-1 in key order.
 
+    Another ``prefix`` of the hashed text gives another start.
+
     Each pass is an ordered limit (a per-partition top-N merged on the driver, no
     shuffle of rows) of the 4k smallest keys above the last one seen; a further
     pass is needed only when repeated vectors leave fewer than k distinct keys.
     """
-    key = vector_key(F.col("features"), digits)
+    key = vector_key(F.col("features"), digits, prefix)
     keyed = _frame(points).select(key.alias("_key"), F.col("features"))
     seeds, seen, last = [], set(), None
     while len(seeds) < k:
