@@ -21,17 +21,20 @@ from .common import read_table, scaled_readings, stored_model
 LATE_AFTER_HOURS = 24
 
 
-def first_arrivals(log: DataFrame) -> DataFrame:
-    """Each physical reading once, from the copy that arrived first.
+def first_copies(log: DataFrame) -> DataFrame:
+    """Each line once, readable or not: rows equal in file, line position and text are one.
 
-    Valid rows equal in file, line position and text are one reading.  The copy with the
-    least ``arrived_at`` counts (null last), then the one with the least ``line_id``.  Copies
-    merge within each task before the shuffle, and each distinct line is parsed once.
+    The copy with the least ``arrived_at`` counts (null last), then the one with the least
+    ``line_id``.  Copies merge within each task before the shuffle.
     """
     copy = F.struct(F.col("arrived_at").isNull().alias("no_arrival"), "arrived_at", "line_id", "node_id")
-    once = (log.groupBy("file_name", "line_no", "line").agg(F.min(copy).alias("copy"))
+    return (log.groupBy("file_name", "line_no", "line").agg(F.min(copy).alias("copy"))
             .select("file_name", "line_no", "line", "copy.arrived_at", "copy.line_id", "copy.node_id"))
-    return parse_log(once, keep=("line_id", "node_id", "file_name", "line_no", "arrived_at", "line")).filter("valid")
+
+
+def first_arrivals(log: DataFrame) -> DataFrame:
+    """Each physical reading once, from the copy that arrived first; each distinct line is parsed once."""
+    return parse_log(first_copies(log), keep=("line_id", "node_id", "file_name", "line_no", "arrived_at", "line")).filter("valid")
 
 
 def unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:

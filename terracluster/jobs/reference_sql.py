@@ -294,7 +294,48 @@ SELECT from_cluster, to_cluster, count(*) AS n, count(*) / sum(count(*)) OVER (P
   avg(seconds) / 3600 AS mean_hours
 FROM steps WHERE to_cluster IS NOT NULL GROUP BY from_cluster, to_cluster"""
 
+_FAULTY = "(" + " OR ".join(f"{n} IN (-999, 9999)" for n in FEATURES) + ")"
+
+REFRESH_SITE_DAYS = f"""WITH {_LOG}{_FIRST_ARRIVALS},
+points AS (SELECT row_number() OVER () AS rid, *, [{", ".join(FEATURES)}] AS features, {_local("trim(fs[3], ' ')")}::DATE AS day,
+  date_trunc('week', make_timestamp(epoch_us(arrived_at)))::DATE AS monday FROM firsts),
+{_ranked('points', 'rid', 'raw_k3')}
+SELECT site, day, cluster, count(*) AS n, CASE WHEN count(*) = count(monday) THEN max(monday) END AS last_change
+FROM ranked JOIN nodes ON ranked.node_id = nodes.node_id WHERE rn = 1 AND day IS NOT NULL GROUP BY site, day, cluster"""
+
+NODE_BIAS_IN_SITE = f"""WITH {_LOG}{_FIRST_ARRIVALS},
+hourly AS (SELECT node_id, date_trunc('hour', {_local("trim(fs[3], ' ')")}) AS hour, {", ".join(f"avg({n}) AS {n}" for n in FEATURES)}
+  FROM firsts WHERE NOT {_FAULTY} GROUP BY ALL),
+apart AS (SELECT h.node_id, site, count(*) OVER w AS nodes, {", ".join(f"{n} - median({n}) OVER w AS {n}" for n in FEATURES)}
+  FROM hourly h JOIN nodes ON h.node_id = nodes.node_id WHERE hour IS NOT NULL WINDOW w AS (PARTITION BY site, hour))
+SELECT node_id, site, count(*) AS n_hours, {", ".join(f"CASE WHEN abs(median({n})) <= 1e-9 THEN 0 ELSE median({n}) END AS {n}" for n in FEATURES)}
+FROM apart WHERE nodes >= 3 GROUP BY node_id, site"""
+
+_CELLS = " UNION ALL ".join(f"SELECT line_id, node_id, moment, '{n}' AS feature, CASE WHEN {n} NOT IN (-999, 9999) THEN {n} END AS v FROM lines"
+                            for n in FEATURES)
+
+REPAIR_READINGS = f"""WITH {_LOG},
+copies AS (SELECT *, {_local("trim(fs[3], ' ')")} AS moment,
+  row_number() OVER (PARTITION BY file_name, line_no, line ORDER BY arrived_at NULLS LAST, line_id) AS copy FROM log_p),
+lines AS (SELECT * FROM copies WHERE copy = 1 AND node_id IS NOT NULL AND n_fields >= 8 AND moment IS NOT NULL),
+cells AS ({_CELLS}),
+points AS (SELECT node_id, feature, moment, avg(v) AS v FROM cells WHERE v IS NOT NULL GROUP BY ALL),
+earlier AS (SELECT line_id, c.feature, max(p.moment) AS t, arg_max(p.v, p.moment) AS v FROM cells c JOIN points p
+  ON c.node_id = p.node_id AND c.feature = p.feature AND p.moment BETWEEN c.moment - INTERVAL 3 HOURS AND c.moment WHERE c.v IS NULL GROUP BY ALL),
+later AS (SELECT line_id, c.feature, min(p.moment) AS t, arg_min(p.v, p.moment) AS v FROM cells c JOIN points p
+  ON c.node_id = p.node_id AND c.feature = p.feature AND p.moment BETWEEN c.moment AND c.moment + INTERVAL 3 HOURS WHERE c.v IS NULL GROUP BY ALL),
+filled AS (SELECT c.*, CASE WHEN a.t = b.t THEN a.v
+    ELSE a.v + (b.v - a.v) * (epoch(c.moment) - epoch(a.t)) / (epoch(b.t) - epoch(a.t)) END AS near
+  FROM cells c LEFT JOIN earlier a ON c.line_id = a.line_id AND c.feature = a.feature
+  LEFT JOIN later b ON c.line_id = b.line_id AND c.feature = b.feature)
+SELECT line_id, node_id, {", ".join(f"max(coalesce(v, near)) FILTER (WHERE feature = '{n}') AS {n}" for n in FEATURES)},
+  count(*) FILTER (WHERE v IS NULL AND near IS NOT NULL) AS n_filled
+FROM filled GROUP BY line_id, node_id"""
+
 ALL = {
+    "refresh_site_days": REFRESH_SITE_DAYS,
+    "node_bias_in_site": NODE_BIAS_IN_SITE,
+    "repair_readings": REPAIR_READINGS,
     "unique_readings": UNIQUE_READINGS,
     "late_arrivals_by_node": LATE_ARRIVALS_BY_NODE,
     "retired_node_lines": RETIRED_NODE_LINES,

@@ -27,7 +27,7 @@ class Load:
     """New rows of a table.  With ``parts``, they replace only the rows whose part column has one
     of these values; without, the whole table."""
     rows: DataFrame
-    parts: tuple[int, ...] | None = None
+    parts: tuple | None = None
 
 
 @dataclass(frozen=True)
@@ -55,11 +55,13 @@ class TableFolder:
         done = self.releases(spark)
         return spark.read.schema(POINTER).parquet(f"{self.path}/release-{done[-1]}").collect() if done else []
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, parts: Sequence | None = None) -> DataFrame:
+        """The table's rows, or only those of some ``parts``; the files of others are not opened."""
         rows = [r for r in self._pointer(spark) if r["table"] == table]
         if not rows:
             raise ValueError(f"no table {table!r} in {self.path}")
-        folders = [f"{self.path}/{r['folder']}" for r in rows if r["folder"]]
+        wanted = None if parts is None else {str(p) for p in parts}
+        folders = [f"{self.path}/{r['folder']}" for r in rows if r["folder"] and (wanted is None or r["part"] in wanted)]
         if not folders:
             return spark.createDataFrame([], rows[0]["definition"])
         return spark.read.schema(rows[0]["definition"]).parquet(*folders)

@@ -8,11 +8,14 @@ import os
 import duckdb
 import pytest
 
-from terracluster.jobs import datasets, loads, margins, nodes, reference_sql, sensor, vectors
+from terracluster.jobs import calibration, datasets, loads, margins, nodes, reference_sql, sensor, site_days, vectors
 
 from .conftest import same_rows
 
 JOBS = {
+    "refresh_site_days": site_days.refresh_site_days,
+    "node_bias_in_site": calibration.node_bias_in_site,
+    "repair_readings": calibration.repair_readings,
     "unique_readings": nodes.unique_readings,
     "late_arrivals_by_node": nodes.late_arrivals_by_node,
     "retired_node_lines": nodes.retired_node_lines,
