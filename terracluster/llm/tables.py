@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,11 +88,27 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
+def give_back_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps Python workers for later tasks; without this, an idle one would hold as much
+    as its largest task ever took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # only the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches, max_bytes: int = 4 << 20):
-    """Cut Arrow batches so that each holds about ``max_bytes`` at most, or one row."""
+    """Cut Arrow batches so that each holds about ``max_bytes`` at most, or one row.
+
+    After the last one, the task's freed memory goes back to the system.
+    """
     for batch in batches:
         start, size = 0, max(1, batch.nbytes // max(1, batch.num_rows))
         step = max(1, int(max_bytes // size))
         while start < batch.num_rows:
             yield batch.slice(start, step)
             start += step
+    give_back_memory()
