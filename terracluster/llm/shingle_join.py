@@ -29,7 +29,7 @@ SAMPLE = 0.6         # share of each set, by smallest hash, whose shingles are c
 FREQUENT = 1 << 18   # the most shingles whose frequency orders the lists; others count as rare
 LARGEST_SMALL = 12   # sets above this size are never enumerated
 BITMAP = 16          # 64-bit words of the bitmap of a set
-CHUNK = 2 << 20
+CHUNK = 1 << 20
 
 _U = np.uint64
 _MIX = _U(0x9E3779B97F4A7C15)
