@@ -56,9 +56,15 @@ def sqdist_sql(xs: Sequence[str], center: Sequence[float]) -> str:
 
 def sqdist_array_sql(features: str, center: Sequence[float]) -> str:
     """The same distance with array lambdas, for large k x dim."""
-    arr = "array(" + ", ".join(double_sql(c) for c in center) + ")"
-    return (f"aggregate(zip_with({features}, {arr}, (u, v) -> (u - v) * (u - v)), "
-            f"CAST(0 AS DOUBLE), (acc, t) -> acc + t)")
+    return sqdist_between_sql(features, "array(" + ", ".join(double_sql(c) for c in center) + ")")
+
+
+def sqdist_between_sql(a: str, b: str, dim: int | None = None) -> str:
+    """Squared distance of two array columns; with ``dim`` it is written out term by term."""
+    if dim is None:
+        return (f"aggregate(zip_with({a}, {b}, (u, v) -> (u - v) * (u - v)), "
+                f"CAST(0 AS DOUBLE), (acc, t) -> acc + t)")
+    return " + ".join(f"({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}])" for i in range(dim))
 
 
 def sqdist_cols(xs: Sequence[Column], center: Sequence[float]) -> Column:

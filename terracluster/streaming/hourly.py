@@ -4,10 +4,11 @@ The model learns from the hours of the files' modification times: all training l
 hour are one batch, in time order, and scoring lines of an hour meet the model that has
 learned from it.  ``apply_lines`` takes one micro-batch of a stream:
 
-1. Its lines join the stored points, under their hour and the micro-batch's number (epoch).
+1. Its lines join the stored points, under their day and the micro-batch's number (epoch).
 2. From the earliest hour that got lines, training runs again over the stored points, starting
    from the model before it.  Mostly that is the newest hour alone.  A late file takes longer,
-   but the outcome is that of files that arrived in order.
+   but the outcome is that of files that arrived in order.  Many hours are learned together
+   (``kmeans.learn``), and what has been learned is saved after each job.
 3. The points to score in these hours are scored anew, and each hour's counts and costs are set.
 
 Points, scores and counts are replaced hour by hour, never added to, so a micro-batch that runs
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.distances import Model
-from .kmeans import batch_stats, score_as_of, update_model
+from .kmeans import learn, score_as_of
 
 HOURS_AT_HAND = 24 * 14
 HOUR_SCHEMA = ("epoch long, hour long, batch_id long, learned boolean, ids array<int>, centers array<array<double>>, "
@@ -111,10 +112,13 @@ def latest_model(spark: SparkSession, state: str, start: Model) -> Model:
 
 
 def _points(spark: SparkSession, state: str, like: DataFrame, role: str, hours: list[int]) -> DataFrame:
+    """The stored points from the first to the last of ``hours``.  They lie in folders by day; files
+    that hold none of them are skipped."""
     folder = f"{state}/points"
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema)
-    return (spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/role={role}/hour={h}" for h in hours])
-            .drop("role"))
+    days = sorted({h // 24 for h in hours})
+    return (spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/role={role}/day={d}" for d in days])
+            .filter(F.col("hour").between(min(hours), max(hours))).drop("role", "day"))
 
 
 def _put(df: DataFrame, path: str, *keys: str) -> None:
@@ -142,7 +146,7 @@ def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state:
     touched = got["train"] | got["score"]
     if not touched:
         return _write(spark, known, epoch, f"{state}/hours/slot={epoch % 2}")
-    _put(batch.withColumn("epoch", F.lit(epoch)), f"{state}/points", "role", "hour", "epoch")
+    _put(batch.withColumn("epoch", F.lit(epoch)).withColumn("day", F.floor(F.col("hour") / 24)), f"{state}/points", "role", "day", "epoch")
     first = min(touched)
     if known and known[0].hour >= first:  # older than what is at hand
         known = sorted(map(Hour.of, hour_table(spark, state, before=epoch).collect()), key=lambda h: h.hour)
@@ -151,7 +155,9 @@ def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state:
     to_score = got["score"] | {h.hour for h in later if h.n is not None}
     hours = [h for h in known if h.hour < first]
     done = {h.hour: h for h in _at_hand(spark, state, epoch) if h.hour >= first}
-    learned_now = 0
+    todo = sorted(to_learn - set(done))[:stop_after]
+    points = _points(spark, state, batch, "train", todo).select("hour", "features").persist(StorageLevel.MEMORY_AND_DISK) if todo else None
+    learning, settled, learned_now = None, {}, 0
     for hour in sorted(to_learn | to_score):
         last = hours[-1] if hours else Hour(None, -1, False, start)
         if hour in done:
@@ -159,14 +165,19 @@ def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state:
         elif hour not in to_learn:
             hours.append(replace(last, hour=hour, learned=False, sizes=(0,) * start.k, n=None, sqdist=None))
         else:
-            stats = batch_stats(_points(spark, state, batch, "train", [hour]), last.model, digits)
-            sizes = tuple(stats[c][0] if c in stats else 0 for c in start.ids)
-            hours.append(Hour(hour, last.batch_id + 1, True, update_model(last.model, stats, decay, digits), sizes,
-                              last.n_trained + sum(sizes)))
-            _write(spark, hours, epoch, f"{state}/hours/slot={epoch % 2}")
+            if hour not in settled:
+                if learned_now:
+                    _write(spark, hours, epoch, f"{state}/hours/slot={epoch % 2}")
+                learning = learning or learn(points, todo, last.model, decay, digits)
+                settled = next(learning)
+            model, sizes = settled[hour]
+            hours.append(Hour(hour, last.batch_id + 1, True, model, sizes, last.n_trained + sum(sizes)))
             learned_now += 1
             if learned_now == stop_after:
+                _write(spark, hours, epoch, f"{state}/hours/slot={epoch % 2}")
                 raise StreamStopped(f"stopped after {learned_now} batches")
+    if points is not None:
+        points.unpersist()
     if to_score:
         scored = score_as_of(_points(spark, state, batch, "score", sorted(to_score)),
                              [None, *(h.hour for h in hours)], [start, *(h.model for h in hours)])

@@ -5,25 +5,30 @@ For a batch with decay ``a``, a cluster given ``m`` vectors with sum ``s`` gets
 (least weight below 1e-8 of the greatest) is replaced by a split of the heaviest one.
 
 The model is small (k centers) but global: every vector needs every center, so keyed state
-does not fit.  One job assigns a batch's vectors with the centers as literals and adds them
-up per cluster, with a map-side step.
+does not fit.  One job assigns the vectors of many batches, each with its own model from a small
+broadcast table, and adds them up per batch and cluster, with a map-side step.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vectors import sqdist_arrays
-from ..operators.distances import Model
+from ..functions.vectors import UNROLL_LIMIT, sqdist_between_sql
 from ..operators.aggregates import DECIMAL_SLACK, off_whole, whole_units
-from ..plans.lloyd import assignment
+from ..operators.distances import Model, nearest_sql
 
 DYING_RATIO = 1e-8
 SPLIT_SCALE = 1e-14
 
+# ``learn`` adds up this many hours at first, and then up to so many times as many as have settled.
+FIRST_HOURS = 32
+GROWTH = 8
+
+
 def update_model(model: Model, stats: dict, decay: float, digits: int | None = 4) -> Model:
     """Apply one batch: ``stats`` maps cluster id -> [m, exact?, sum_0, ...].
 
@@ -60,26 +65,81 @@ def _split_dying(model: Model) -> Model:
     return model.with_centers(centers, weights)
 
 
-def batch_stats(batch: DataFrame, model: Model, digits: int | None = 4) -> dict:
-    """cluster -> [m, exact, sums...] for one batch of ``features`` rows (one job)."""
-    dim = model.dim
-    cluster, _ = assignment(batch, model)
+def _nearest(centers: str, model: Model) -> tuple[str, str]:
+    """SQL of (cluster, sqdist) of the nearest of the centers that the column ``centers`` holds;
+    ``model`` tells their ids and how many there are."""
+    unroll = model.k * model.dim <= UNROLL_LIMIT
+    dists = [sqdist_between_sql("features", f"{centers}[{j}]", model.dim if unroll else None) for j in range(model.k)]
+    return nearest_sql(dists, model.ids)
+
+
+def batch_stats(points: DataFrame, models: dict[int, Model], former: dict[int, Model], digits: int | None = 4) -> dict:
+    """hour -> (cluster -> [m, exact, sums...], moved), each hour's ``features`` with its own model (one job).
+
+    ``moved`` counts the vectors that the hour's ``former`` model gives to another cluster.
+    """
+    some = next(iter(models.values()))
+    dim = some.dim
+    table = points.sparkSession.createDataFrame(
+        [(h, m.centers, former.get(h, m).centers) for h, m in models.items()],
+        "hour long, _now array<array<double>>, _former array<array<double>>", verifySchema=False).coalesce(1)
     xs = [F.col("features").getItem(i) for i in range(dim)]
-    aggs = [F.count(F.lit(1)).alias("m")]
+    aggs = [F.count(F.lit(1)).alias("m"), F.count_if("moved").alias("moved")]
     for i, x in enumerate(xs):
         aggs.append(F.sum(x).alias(f"s{i}"))
         if digits is not None:
             aggs.append(F.sum(whole_units(x, digits)).alias(f"r{i}"))
             aggs.append(F.max(off_whole(x, digits)).alias(f"e{i}"))
-    rows = batch.filter("features IS NOT NULL").select(cluster.alias("cluster"), "features").groupBy("cluster").agg(*aggs).collect()
-    out = {}
+    now, before = _nearest("_now", some)[0], _nearest("_former", some)[0]
+    # The hours stand in the table alone, not as constants, so Spark compiles this once for all jobs.
+    rows = (points.filter(F.col("features").isNotNull()).join(F.broadcast(table), "hour")
+            .select("hour", "features", F.expr(now).alias("cluster"), F.expr(before).alias("_before"))
+            .select("hour", "features", "cluster", (F.col("cluster") != F.col("_before")).alias("moved"))
+            .groupBy("hour", "cluster").agg(*aggs).collect())
+    out = {h: ({}, 0) for h in models}
     for r in rows:
         exact = digits is not None and all(r[f"e{i}"] <= DECIMAL_SLACK for i in range(dim))
         sums = [r[f"r{i}"] if exact else r[f"s{i}"] for i in range(dim)]
-        out[r["cluster"]] = [r["m"], exact] + sums
+        stats, moved = out[r["hour"]]
+        stats[r["cluster"]] = [r["m"], exact] + sums
+        out[r["hour"]] = (stats, moved + r["moved"])
     return out
 
 
+def learn(points: DataFrame, hours: list[int], start: Model, decay: float, digits: int | None = 4) -> Iterator[dict]:
+    """Train over the batches ``hours`` (ascending) of ``points``; yields hour -> (model, sizes) as they settle.
+
+    Each batch needs the model that all earlier ones leave.  Instead of a job per batch, one job
+    adds up many batches, each with the model it is supposed to meet, and the updates are then
+    replayed from the sums.  A batch has settled when all before it have and the replay brings it the
+    supposed model; the others are added up again with the replayed models.  So every batch is learned
+    with exactly the model that one batch after the other would give.  Each job settles one batch at
+    least, and mostly many: a center that moves a little changes the cluster of few vectors.
+    """
+    model = ahead = start
+    replayed: dict[int, Model] = {}  # the model before each hour, as the last replay has it
+    supposed: dict[int, Model] = {}  # the one that the hour's sums belong to
+    stats: dict[int, dict] = {}
+    done = 0
+    while done < len(hours):
+        window = hours[done:FIRST_HOURS + GROWTH * done]
+        models = {h: replayed.get(h, ahead) for h in window}
+        for h, (found, moved) in batch_stats(points, models, supposed, digits).items():
+            # The sums of unmoved vectors stay: in another order they might round differently.
+            if moved or h not in stats:
+                stats[h] = found
+        supposed, settled, ahead, right = models, {}, model, True
+        for h in window:
+            right = right and ahead.centers == models[h].centers
+            replayed[h] = ahead
+            ahead = update_model(ahead, stats[h], decay, digits)
+            if right:
+                model = ahead
+                settled[h] = (model, tuple(stats[h][c][0] if c in stats[h] else 0 for c in model.ids))
+        done += len(settled)
+        yield settled
+
+
 def score_as_of(points: DataFrame, hours: list, models: list, broadcast_limit: int = 100_000) -> DataFrame:
     """Score ``points`` (columns ``hour``, ``features``, ...) with the model after the last
     training batch whose hour is at or before the point's hour.
@@ -95,15 +155,13 @@ def score_as_of(points: DataFrame, hours: list, models: list, broadcast_limit: i
     for h in score_hours:
         pos = bisect_right(known, h) if h is not None else 0
         m = models[pos]
-        rows.append((h, [list(c) for c in m.centers], list(m.ids)))
-    table = spark.createDataFrame(rows, "hour long, _centers array<array<double>>, _ids array<int>")
+        rows.append((h, m.centers))
+    table = spark.createDataFrame(rows, "hour long, _centers array<array<double>>")
     if len(rows) <= broadcast_limit:
         table = F.broadcast(table)
     joined = points.join(table, "hour", "left")
-    dists = F.transform("_centers", lambda c: sqdist_arrays(F.col("features"), c))
-    best = F.array_min(dists)
-    pos = F.array_position(dists, best).cast("int")
-    return joined.select(*points.columns, F.element_at("_ids", pos).alias("cluster"), best.alias("sqdist"))
+    cluster, best = _nearest("_centers", models[0])
+    return joined.select(*points.columns, F.expr(cluster).alias("cluster"), F.expr(best).alias("sqdist"))
 
 
 def random_start(k: int, dim: int, seed: int = 42) -> Model:

@@ -12,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from terracluster.jobs import streams, vectors
+from terracluster.operators.distances import Model
 from terracluster.session import work_path
 from terracluster.sources.stream_lines import labeled_point, training_vector
-from terracluster.streaming import hourly
+from terracluster.streaming import hourly, kmeans
 from terracluster.streaming.kmeans import random_start
 
 from .test_kmeans_brute_force import nearest, vector_matrix
@@ -171,13 +172,32 @@ def test_restart_goes_on_after_the_last_saved_hour(spark, small_dir):
         streams.run_training(spark, small_dir, start, 1.0, "restart", state=state, stop_after=2)
     assert [r[1] for r in saved_state(spark, state)] == [0, 1]
     learned = []
-    stats = hourly.batch_stats
+    learn = hourly.learn
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(hourly, "batch_stats", lambda *args: learned.append(1) or stats(*args))
+        patch.setattr(hourly, "learn", lambda points, hours, *args: learned.extend(hours) or learn(points, hours, *args))
         streams.run_training(spark, small_dir, start, 1.0, "restart", state=state)
     assert len(learned) == len(training_batches(spark, small_dir)) - 2
 
 
+def test_many_hours_take_few_jobs(spark, monkeypatch):
+    """Two hundred hours of made-up points, some with more decimals than exact sums hold."""
+    rng = np.random.default_rng(5)
+    middles = rng.random((4, 3))
+    batches = [middles[rng.integers(0, 4, 20)] + rng.normal(0, 0.15, (20, 3)) for _ in range(200)]
+    points = spark.createDataFrame([(3 * h, x.tolist()) for h, b in enumerate(batches) for x in b] + [(3, None)],
+                                   "hour long, features array<double>").repartition(5).cache()
+    start = Model.of(rng.random((3, 3)).tolist(), weights=[0.0] * 3)
+    jobs, stats = [], kmeans.batch_stats
+    monkeypatch.setattr(kmeans, "batch_stats", lambda *args: jobs.append(1) or stats(*args))
+    learned = [x for settled in kmeans.learn(points, [3 * h for h in range(200)], start, 0.9) for x in settled.items()]
+    assert [h for h, _ in learned] == [3 * h for h in range(200)]
+    for i in (0, 1, 50, 199):
+        c, w = replay(batches[:i + 1], np.array(start.centers), np.zeros(3), 0.9)
+        model, sizes = learned[i][1]
+        assert np.allclose(model.centers, c, rtol=0, atol=1e-9) and np.allclose(model.weights, w) and sum(sizes) == 20
+    assert len(jobs) < 60
+
+
 def scoring_points(spark, data_dir):
     """Per hour the labelled points of the scoring lines: id, label, vector."""
     parsed = streams.parse_scoring_stream(spark, data_dir).filter("valid").toPandas()
