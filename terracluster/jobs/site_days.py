@@ -2,14 +2,16 @@
 
 The log comes in weekly deliveries, and any of them may bring late lines of past days or
 repeat lines that came before.  The readings already counted are kept as keys, apart by day,
-so a delivery reads and rewrites only the days that it has readings of.  Counts and keys
-change in one release: a load that breaks off leaves both as they were and can be repeated.
+so a delivery reads only the days that it has readings of.  It rewrites their counts and adds
+its keys to those that are there.  Counts and keys change in one release: a load that breaks
+off leaves both as they were and can be repeated.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,20 +69,24 @@ def load_delivery(rows: DataFrame, monday: date | None, sites: DataFrame, model:
     bad = lines.filter("not good").select("line_id", "file_name", "line_no", "line", "reason", F.lit(delivery).alias("delivery"))
     aside.release(spark, {UNREADABLE: Load(bad, (delivery,))})
 
-    readings = lines.filter("good")
+    readings = lines.filter("good").select("day", "file_name", "line_no", "digest", "site", "cluster")
     days = [r[0] for r in readings.select("day").distinct().collect()]
     fresh = readings.join(tables.read(spark, COUNTED, days), ["day", "file_name", "line_no", "digest"], "left_anti")
-    changed = sorted(r[0] for r in fresh.select("day").distinct().collect())
-    if changed:
-        added = (fresh.filter(F.col("site").isNotNull()).groupBy("site", "day", "cluster").agg(F.count(F.lit(1)).alias("n"))
-                 .withColumn("last_change", F.lit(monday).cast("date")).withColumn("newer", F.lit(1)))
-        before = tables.read(spark, COUNTS, changed).withColumn("newer", F.lit(0))
-        counts = before.unionByName(added).groupBy("site", "day", "cluster").agg(
-            F.sum("n").alias("n"), F.max_by("last_change", "newer").alias("last_change"))
-        counted = tables.read(spark, COUNTED, changed).unionByName(fresh.select("day", "file_name", "line_no", "digest"))
-        # A day's rows meet in few files; Spark splits a large day again.
-        tables.release(spark, {name: Load(rows.hint("rebalance", "day"), tuple(changed)) for name, rows in
-                               ((COUNTS, counts), (COUNTED, counted))})
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        changed = sorted(r[0] for r in fresh.select("day").distinct().collect())
+        if changed:
+            added = (fresh.filter(F.col("site").isNotNull()).groupBy("site", "day", "cluster").agg(F.count(F.lit(1)).alias("n"))
+                     .withColumn("last_change", F.lit(monday).cast("date")).withColumn("newer", F.lit(1)))
+            before = tables.read(spark, COUNTS, changed).withColumn("newer", F.lit(0))
+            counts = before.unionByName(added).groupBy("site", "day", "cluster").agg(
+                F.sum("n").alias("n"), F.max_by("last_change", "newer").alias("last_change"))
+            keys = fresh.select("day", "file_name", "line_no", "digest")
+            # A day's rows meet in few files; Spark splits a large day again.
+            tables.release(spark, {COUNTS: Load(counts.hint("rebalance", "day"), tuple(changed)),
+                                   COUNTED: Load(keys.hint("rebalance", "day"), tuple(changed), added=True)})
+    finally:
+        fresh.unpersist()
     return changed
 
 

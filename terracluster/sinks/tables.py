@@ -25,9 +25,10 @@ POINTER = "table string, definition string, part string, folder string"
 @dataclass(frozen=True)
 class Load:
     """New rows of a table.  With ``parts``, they replace only the rows whose part column has one
-    of these values; without, the whole table."""
+    of these values; without, the whole table.  ``added`` rows replace nothing."""
     rows: DataFrame
     parts: tuple | None = None
+    added: bool = False
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ class TableFolder:
                 rows = rows.filter(part.isin(*replaced))
             folder = f"{table}/{uuid.uuid4().hex}"
             rows.withColumn(PART, part).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
-            kept = [r for r in pointer if r[0] == table and r[3] and replaced is not None and r[2] not in replaced]
+            kept = [r for r in pointer if r[0] == table and r[3] and (load.added or replaced is not None and r[2] not in replaced)]
             fresh = [(table, definition, name.split("=", 1)[1], f"{folder}/{name}") for name in self._parts(spark, folder)]
             pointer = [r for r in pointer if r[0] != table] + (kept + fresh or [(table, definition, None, None)])
         following = max(self.releases(spark), default=0) + 1

@@ -68,7 +68,10 @@ def test_deliveries_add_up(spark, tables, tmp_path, monkeypatch):
     monkeypatch.undo()
     assert rows() == before
 
+    counted = lambda: set(TableFolder(f"{state}/days", part_by="day").read(spark, site_days.COUNTED).inputFiles())
+    keys = counted()
     assert load(SECOND) == [day6]
+    assert keys < counted()  # keys of earlier deliveries are not written again
     after = {("north", day5, 0, 1, FIRST), ("north", day6, 1, 2, SECOND)}
     assert rows() == after
     assert {f for f in files() if f.startswith("2025-05-05")} == untouched
