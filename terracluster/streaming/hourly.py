@@ -7,8 +7,8 @@ learned from it.  ``apply_lines`` takes one micro-batch of a stream:
 1. Its lines join the stored points, under their day and the micro-batch's number (epoch).
 2. From the earliest hour that got lines, training runs again over the stored points, starting
    from the model before it.  Mostly that is the newest hour alone.  A late file takes longer,
-   but the outcome is that of files that arrived in order.  Many hours are learned together
-   (``kmeans.learn``), and what has been learned is saved after each job.
+   but the outcome is that of files that arrived in order.  One job learns many small hours
+   (``kmeans.learn``), and what it has learned is saved before the next one.
 3. The points to score in these hours are scored anew, and each hour's counts and costs are set.
 
 Points, scores and counts are replaced hour by hour, never added to, so a micro-batch that runs
@@ -21,10 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.distances import Model
 from .kmeans import learn, score_as_of
@@ -50,10 +52,10 @@ class Hour:
     n: int | None = None         # scored points; None if the hour has no scoring lines
     sqdist: float | None = None  # their summed squared distance to the nearest center
 
-    def row(self, epoch: int) -> tuple:
+    def row(self, epoch: int) -> dict:
         m = self.model
-        return (epoch, self.hour, self.batch_id, self.learned, list(m.ids), [list(c) for c in m.centers], list(m.weights),
-                list(self.sizes), self.n_trained, self.n, self.sqdist)
+        return {"epoch": epoch, "hour": self.hour, "batch_id": self.batch_id, "learned": self.learned, "ids": m.ids, "centers": m.centers,
+                "weights": m.weights, "sizes": self.sizes, "n_trained": self.n_trained, "n": self.n, "sqdist": self.sqdist}
 
     @staticmethod
     def of(r) -> "Hour":
@@ -76,8 +78,11 @@ def read_scores(spark: SparkSession, scores: str) -> DataFrame:
     return _read(spark, scores, "id long, label double, cluster int, sqdist double, hour long")
 
 
-def _write(spark: SparkSession, hours: list[Hour], epoch: int, path: str) -> None:
-    spark.createDataFrame([h.row(epoch) for h in hours], HOUR_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+def _write(spark: SparkSession, hours: list[Hour], epoch: int, path: str, mode: str = "overwrite") -> None:
+    """Save ``hours``; as an Arrow table they reach Spark without a Python worker."""
+    rows = [h.row(epoch) for h in hours]
+    saved = spark.createDataFrame(pa.Table.from_pylist(rows), StructType.fromDDL(HOUR_SCHEMA)) if rows else spark.createDataFrame([], HOUR_SCHEMA)
+    saved.coalesce(1).write.mode(mode).parquet(path)
 
 
 def _at_hand(spark: SparkSession, state: str, epoch: int) -> list[Hour]:
@@ -157,7 +162,7 @@ def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state:
     done = {h.hour: h for h in _at_hand(spark, state, epoch) if h.hour >= first}
     todo = sorted(to_learn - set(done))[:stop_after]
     points = _points(spark, state, batch, "train", todo).select("hour", "features").persist(StorageLevel.MEMORY_AND_DISK) if todo else None
-    learning, settled, learned_now = None, {}, 0
+    learning, settled, learned_now, saved = None, {}, 0, 0
     for hour in sorted(to_learn | to_score):
         last = hours[-1] if hours else Hour(None, -1, False, start)
         if hour in done:
@@ -167,14 +172,15 @@ def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state:
         else:
             if hour not in settled:
                 if learned_now:
-                    _write(spark, hours, epoch, f"{state}/hours/slot={epoch % 2}")
+                    _write(spark, hours[saved:], epoch, f"{state}/hours/slot={epoch % 2}", "append")
+                    saved = len(hours)
                 learning = learning or learn(points, todo, last.model, decay, digits)
                 settled = next(learning)
             model, sizes = settled[hour]
             hours.append(Hour(hour, last.batch_id + 1, True, model, sizes, last.n_trained + sum(sizes)))
             learned_now += 1
             if learned_now == stop_after:
-                _write(spark, hours, epoch, f"{state}/hours/slot={epoch % 2}")
+                _write(spark, hours[saved:], epoch, f"{state}/hours/slot={epoch % 2}", "append")
                 raise StreamStopped(f"stopped after {learned_now} batches")
     if points is not None:
         points.unpersist()

@@ -4,9 +4,9 @@ For a batch with decay ``a``, a cluster given ``m`` vectors with sum ``s`` gets
 ``w' = a*w + m`` and, when ``m > 0``, center ``c' = (a*w*c + s) / w'``.  A dying cluster
 (least weight below 1e-8 of the greatest) is replaced by a split of the heaviest one.
 
-The model is small (k centers) but global: every vector needs every center, so keyed state
-does not fit.  One job assigns the vectors of many batches, each with its own model from a small
-broadcast table, and adds them up per batch and cluster, with a map-side step.
+The model is small (k centers) but global: every vector needs every center, and every batch
+needs the model that all earlier ones leave.  So batches are learned one after the other: many
+small ones in turn by one task, a large one by all tasks, which add it up with a map-side step.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,8 @@ from ..operators.distances import Model, nearest_sql
 DYING_RATIO = 1e-8
 SPLIT_SCALE = 1e-14
 
-# ``learn`` adds up this many hours at first, and then up to so many times as many as have settled.
-FIRST_HOURS = 32
-GROWTH = 8
+# The most vectors that one task learns from; an hour with more is added up by all tasks.
+RUN_VECTORS = 1 << 15
 
 
 def update_model(model: Model, stats: dict, decay: float, digits: int | None = 4) -> Model:
@@ -73,70 +74,99 @@ def _nearest(centers: str, model: Model) -> tuple[str, str]:
     return nearest_sql(dists, model.ids)
 
 
-def batch_stats(points: DataFrame, models: dict[int, Model], former: dict[int, Model], digits: int | None = 4) -> dict:
-    """hour -> (cluster -> [m, exact, sums...], moved), each hour's ``features`` with its own model (one job).
-
-    ``moved`` counts the vectors that the hour's ``former`` model gives to another cluster.
-    """
-    some = next(iter(models.values()))
-    dim = some.dim
-    table = points.sparkSession.createDataFrame(
-        [(h, m.centers, former.get(h, m).centers) for h, m in models.items()],
-        "hour long, _now array<array<double>>, _former array<array<double>>", verifySchema=False).coalesce(1)
-    xs = [F.col("features").getItem(i) for i in range(dim)]
-    aggs = [F.count(F.lit(1)).alias("m"), F.count_if("moved").alias("moved")]
-    for i, x in enumerate(xs):
+def batch_stats(points: DataFrame, hour: int, model: Model, digits: int | None = 4) -> dict:
+    """cluster -> [m, exact, sums...] over the ``features`` of one hour, added up by all tasks."""
+    dim = model.dim
+    table = points.sparkSession.createDataFrame([(hour, model.centers)], "hour long, _centers array<array<double>>", verifySchema=False).coalesce(1)
+    aggs = [F.count(F.lit(1)).alias("m")]
+    for i in range(dim):
+        x = F.col("features").getItem(i)
         aggs.append(F.sum(x).alias(f"s{i}"))
         if digits is not None:
             aggs.append(F.sum(whole_units(x, digits)).alias(f"r{i}"))
             aggs.append(F.max(off_whole(x, digits)).alias(f"e{i}"))
-    now, before = _nearest("_now", some)[0], _nearest("_former", some)[0]
-    # The hours stand in the table alone, not as constants, so Spark compiles this once for all jobs.
+    # The centers stand in the table, not in the plan as constants, so Spark compiles this once for all hours.
     rows = (points.filter(F.col("features").isNotNull()).join(F.broadcast(table), "hour")
-            .select("hour", "features", F.expr(now).alias("cluster"), F.expr(before).alias("_before"))
-            .select("hour", "features", "cluster", (F.col("cluster") != F.col("_before")).alias("moved"))
-            .groupBy("hour", "cluster").agg(*aggs).collect())
-    out = {h: ({}, 0) for h in models}
+            .select("features", F.expr(_nearest("_centers", model)[0]).alias("cluster")).groupBy("cluster").agg(*aggs).collect())
+    stats = {}
     for r in rows:
         exact = digits is not None and all(r[f"e{i}"] <= DECIMAL_SLACK for i in range(dim))
-        sums = [r[f"r{i}"] if exact else r[f"s{i}"] for i in range(dim)]
-        stats, moved = out[r["hour"]]
-        stats[r["cluster"]] = [r["m"], exact] + sums
-        out[r["hour"]] = (stats, moved + r["moved"])
-    return out
+        stats[r["cluster"]] = [r["m"], exact] + [r[f"r{i}"] if exact else r[f"s{i}"] for i in range(dim)]
+    return stats
+
+
+def _stats_of(x: np.ndarray, model: Model, digits: int | None) -> dict:
+    """What ``batch_stats`` gives, for the vectors of a small batch."""
+    centers = np.array(model.centers)
+    sqdist = np.zeros((len(x), model.k))
+    for i in range(model.dim):
+        sqdist += (x[:, i:i + 1] - centers[:, i]) ** 2
+    nearest, stats = sqdist.argmin(axis=1), {}
+    for j, cluster in enumerate(model.ids):
+        own = x[nearest == j]
+        if len(own):
+            scaled = own * 10.0 ** (digits or 0)
+            units = np.rint(scaled)
+            exact = digits is not None and bool((np.abs(units) < 2.0 ** 63).all() and (np.abs(scaled - units) <= DECIMAL_SLACK).all())
+            # Python's integers hold any sum.
+            sums = [sum(map(int, column)) for column in units.T.tolist()] if exact else own.sum(axis=0).tolist()
+            stats[cluster] = [len(own), exact, *sums]
+    return stats
+
+
+def _after(model: Model, stats: dict, decay: float, digits: int | None) -> tuple[Model, tuple[int, ...]]:
+    """The model after a batch, and how many vectors each cluster got."""
+    return update_model(model, stats, decay, digits), tuple(stats[c][0] if c in stats else 0 for c in model.ids)
+
+
+def _in_turn(hours: list[int], model: Model, decay: float, digits: int | None):
+    """Learn small batches one after the other in one task."""
+    def run(batches):
+        after, parts = model, [(b["hour"].to_numpy(), b["features"].flatten().to_numpy().reshape(-1, model.dim)) for b in batches if b.num_rows]
+        hour, x = (np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.int64), np.zeros((0, model.dim)))
+        order = np.argsort(hour, kind="stable")
+        hour, x = hour[order], x[order]
+        rows = []
+        for h in hours:
+            a, b = np.searchsorted(hour, [h, h + 1])
+            after, sizes = _after(after, _stats_of(x[a:b], after, digits), decay, digits)
+            rows.append({"hour": h, "centers": after.centers, "weights": after.weights, "sizes": sizes})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([
+            ("hour", pa.int64()), ("centers", pa.list_(pa.list_(pa.float64()))), ("weights", pa.list_(pa.float64())), ("sizes", pa.list_(pa.int64()))]))
+    return run
+
+
+def _runs(hours: list[int], sizes: dict[int, int]) -> Iterator[list[int]]:
+    """Successive hours that together have ``RUN_VECTORS`` vectors at most, or a single hour."""
+    run, total = [], 0
+    for h in hours:
+        n = sizes.get(h, 0)
+        if run and total + n > RUN_VECTORS:
+            yield run
+            run, total = [], 0
+        run.append(h)
+        total += n
+    if run:
+        yield run
 
 
 def learn(points: DataFrame, hours: list[int], start: Model, decay: float, digits: int | None = 4) -> Iterator[dict]:
-    """Train over the batches ``hours`` (ascending) of ``points``; yields hour -> (model, sizes) as they settle.
-
-    Each batch needs the model that all earlier ones leave.  Instead of a job per batch, one job
-    adds up many batches, each with the model it is supposed to meet, and the updates are then
-    replayed from the sums.  A batch has settled when all before it have and the replay brings it the
-    supposed model; the others are added up again with the replayed models.  So every batch is learned
-    with exactly the model that one batch after the other would give.  Each job settles one batch at
-    least, and mostly many: a center that moves a little changes the cluster of few vectors.
+    """Train over the batches ``hours`` (ascending) of ``points``; yields hour -> (model, sizes) after each job.
+
+    The number of jobs follows the number of vectors, not that of hours, and no task gets more than
+    ``RUN_VECTORS`` of them to learn from.
     """
-    model = ahead = start
-    replayed: dict[int, Model] = {}  # the model before each hour, as the last replay has it
-    supposed: dict[int, Model] = {}  # the one that the hour's sums belong to
-    stats: dict[int, dict] = {}
-    done = 0
-    while done < len(hours):
-        window = hours[done:FIRST_HOURS + GROWTH * done]
-        models = {h: replayed.get(h, ahead) for h in window}
-        for h, (found, moved) in batch_stats(points, models, supposed, digits).items():
-            # The sums of unmoved vectors stay: in another order they might round differently.
-            if moved or h not in stats:
-                stats[h] = found
-        supposed, settled, ahead, right = models, {}, model, True
-        for h in window:
-            right = right and ahead.centers == models[h].centers
-            replayed[h] = ahead
-            ahead = update_model(ahead, stats[h], decay, digits)
-            if right:
-                model = ahead
-                settled[h] = (model, tuple(stats[h][c][0] if c in stats[h] else 0 for c in model.ids))
-        done += len(settled)
+    points, model, sizes = points.filter(F.col("features").isNotNull()), start, {}
+    if len(hours) > 1:
+        sizes = {r["hour"]: r["n"] for r in points.groupBy("hour").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for run in _runs(hours, sizes):
+        if len(run) == 1:
+            settled = {run[0]: _after(model, batch_stats(points, run[0], model, digits), decay, digits)}
+        else:
+            rows = (points.filter(F.col("hour").between(run[0], run[-1])).select("hour", "features").repartition(1)
+                    .mapInArrow(_in_turn(run, model, decay, digits), "hour long, centers array<array<double>>, weights array<double>, sizes array<long>"))
+            settled = {r["hour"]: (model.with_centers(r["centers"], r["weights"]), tuple(r["sizes"])) for r in rows.collect()}
+        model = settled[run[-1]][0]
         yield settled
 
 
@@ -166,6 +196,5 @@ def score_as_of(points: DataFrame, hours: list, models: list, broadcast_limit: i
 
 def random_start(k: int, dim: int, seed: int = 42) -> Model:
     """k centers of independent standard normal draws, weight 0."""
-    import numpy as np
     draws = np.random.default_rng(seed).standard_normal((k, dim))
     return Model.of(draws.tolist(), weights=[0.0] * k)

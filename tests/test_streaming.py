@@ -198,6 +198,33 @@ def test_many_hours_take_few_jobs(spark, monkeypatch):
     assert len(jobs) < 60
 
 
+def test_swaying_models_take_few_jobs(spark):
+    """Made-up points without any groups: with decay 0.5 the centers never settle."""
+    rng = np.random.default_rng(8)
+    batches = [rng.random((30, 2)).round(4) for _ in range(150)]
+    points = spark.createDataFrame([(h, x.tolist()) for h, b in enumerate(batches) for x in b], "hour long, features array<double>").cache()
+    start = Model.of(rng.random((4, 2)).tolist(), weights=[1.0] * 4)
+    spark.sparkContext.setJobGroup("swaying", "learn")
+    try:
+        learned = {h: x for settled in kmeans.learn(points, list(range(150)), start, 0.5) for h, x in settled.items()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for i in (0, 70, 149):
+        c, w = replay(batches[:i + 1], np.array(start.centers), np.ones(4), 0.5)
+        assert np.allclose(learned[i][0].centers, c, rtol=0, atol=1e-9) and np.allclose(learned[i][0].weights, w)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("swaying")) < 12
+
+
+@pytest.mark.parametrize("most", [1, 60])
+def test_runs_of_any_length_learn_the_same(spark, small_dir, monkeypatch, most):
+    """Hours that all tasks add up, and hours that one task learns in turn."""
+    start, lines = streams.fresh_start(spark, small_dir), lines_of(spark, small_dir).filter("role = 'train'")
+    hours = sorted(r[0] for r in lines.select("hour").distinct().collect())
+    whole = [x for settled in kmeans.learn(lines, hours, start, 0.7) for x in settled.items()]
+    monkeypatch.setattr(kmeans, "RUN_VECTORS", most)
+    assert [x for settled in kmeans.learn(lines, hours, start, 0.7) for x in settled.items()] == whole
+
+
 def scoring_points(spark, data_dir):
     """Per hour the labelled points of the scoring lines: id, label, vector."""
     parsed = streams.parse_scoring_stream(spark, data_dir).filter("valid").toPandas()
