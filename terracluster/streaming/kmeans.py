@@ -30,40 +30,32 @@ SPLIT_SCALE = 1e-14
 RUN_VECTORS = 1 << 15
 
 
-def update_model(model: Model, stats: dict, decay: float, digits: int | None = 4) -> Model:
-    """Apply one batch: ``stats`` maps cluster id -> [m, exact?, sum_0, ...].
+def _updater(decay: float, digits: int | None):
+    """The function that applies one batch to ``ids, centers, weights`` and gives new centers and weights.
 
-    Sums arrive either as plain double sums or, when exact, as sums of
-    whole units of 10^-digits; the latter are turned into s = sum / 10^digits.
+    Its ``stats`` map cluster id -> [m, exact?, sum_0, ...].  Sums arrive either as plain double
+    sums or, when exact, as sums of whole units of 10^-digits; the latter are turned into
+    s = sum / 10^digits.  Functions made inside others travel to the tasks whole, so these need
+    no copy of this package.
     """
-    centers, weights = [], []
-    for cid, c, w in zip(model.ids, model.centers, model.weights):
-        st = stats.get(cid)
-        m = st[0] if st else 0
-        new_w = decay * w + m
-        if m > 0:
-            exact = st[1]
-            sums = [x / 10.0 ** digits if exact else x for x in st[2:]]
-            c = tuple((decay * w * ci + si) / new_w for ci, si in zip(c, sums))
-        centers.append(tuple(c))
-        weights.append(new_w)
-    return _split_dying(model.with_centers(centers, weights))
-
-
-def _split_dying(model: Model) -> Model:
-    weights = list(model.weights)
-    heavy = max(range(len(weights)), key=lambda j: (weights[j], -j))
-    light = min(range(len(weights)), key=lambda j: (weights[j], j))
-    if not weights[light] < DYING_RATIO * weights[heavy]:
-        return model
-    centers = [list(c) for c in model.centers]
-    mean = (weights[heavy] + weights[light]) / 2.0
-    weights[heavy] = weights[light] = mean
-    base = centers[heavy]
-    moved = [x + SPLIT_SCALE * max(abs(x), 1.0) for x in base]
-    centers[light] = [x - SPLIT_SCALE * max(abs(x), 1.0) for x in base]
-    centers[heavy] = moved
-    return model.with_centers(centers, weights)
+    def update(ids, centers, weights, stats):
+        centers, weights = [list(c) for c in centers], list(weights)
+        for j, cid in enumerate(ids):
+            m, exact, *sums = stats.get(cid, (0, False))
+            new_w = decay * weights[j] + m
+            if m > 0:
+                sums = [x / 10.0 ** digits if exact else x for x in sums]
+                centers[j] = [(decay * weights[j] * ci + si) / new_w for ci, si in zip(centers[j], sums)]
+            weights[j] = new_w
+        heavy = max(range(len(weights)), key=lambda j: (weights[j], -j))
+        light = min(range(len(weights)), key=lambda j: (weights[j], j))
+        if weights[light] < DYING_RATIO * weights[heavy]:
+            weights[heavy] = weights[light] = (weights[heavy] + weights[light]) / 2.0
+            base = centers[heavy]
+            centers[light] = [x - SPLIT_SCALE * max(abs(x), 1.0) for x in base]
+            centers[heavy] = [x + SPLIT_SCALE * max(abs(x), 1.0) for x in base]
+        return centers, weights
+    return update
 
 
 def _nearest(centers: str, model: Model) -> tuple[str, str]:
@@ -95,42 +87,38 @@ def batch_stats(points: DataFrame, hour: int, model: Model, digits: int | None =
     return stats
 
 
-def _stats_of(x: np.ndarray, model: Model, digits: int | None) -> dict:
-    """What ``batch_stats`` gives, for the vectors of a small batch."""
-    centers = np.array(model.centers)
-    sqdist = np.zeros((len(x), model.k))
-    for i in range(model.dim):
-        sqdist += (x[:, i:i + 1] - centers[:, i]) ** 2
-    nearest, stats = sqdist.argmin(axis=1), {}
-    for j, cluster in enumerate(model.ids):
-        own = x[nearest == j]
-        if len(own):
-            scaled = own * 10.0 ** (digits or 0)
-            units = np.rint(scaled)
-            exact = digits is not None and bool((np.abs(units) < 2.0 ** 63).all() and (np.abs(scaled - units) <= DECIMAL_SLACK).all())
-            # Python's integers hold any sum.
-            sums = [sum(map(int, column)) for column in units.T.tolist()] if exact else own.sum(axis=0).tolist()
-            stats[cluster] = [len(own), exact, *sums]
-    return stats
-
-
-def _after(model: Model, stats: dict, decay: float, digits: int | None) -> tuple[Model, tuple[int, ...]]:
-    """The model after a batch, and how many vectors each cluster got."""
-    return update_model(model, stats, decay, digits), tuple(stats[c][0] if c in stats else 0 for c in model.ids)
-
-
 def _in_turn(hours: list[int], model: Model, decay: float, digits: int | None):
     """Learn small batches one after the other in one task."""
+    update, ids, dim, start, slack = _updater(decay, digits), model.ids, model.dim, (model.centers, model.weights), DECIMAL_SLACK
+
+    def stats_of(x, centers):
+        """What ``batch_stats`` gives, for the vectors of a small batch."""
+        centers = np.array(centers)
+        sqdist = np.zeros((len(x), len(ids)))
+        for i in range(dim):
+            sqdist += (x[:, i:i + 1] - centers[:, i]) ** 2
+        nearest, stats = sqdist.argmin(axis=1), {}
+        for j, cluster in enumerate(ids):
+            own = x[nearest == j]
+            if len(own):
+                scaled = own * 10.0 ** (digits or 0)
+                units = np.rint(scaled)
+                exact = digits is not None and bool((np.abs(units) < 2.0 ** 63).all() and (np.abs(scaled - units) <= slack).all())
+                # Python's integers hold any sum.
+                stats[cluster] = [len(own), exact, *([sum(map(int, c)) for c in units.T.tolist()] if exact else own.sum(axis=0).tolist())]
+        return stats
+
     def run(batches):
-        after, parts = model, [(b["hour"].to_numpy(), b["features"].flatten().to_numpy().reshape(-1, model.dim)) for b in batches if b.num_rows]
-        hour, x = (np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.int64), np.zeros((0, model.dim)))
+        parts = [(b["hour"].to_numpy(), b["features"].flatten().to_numpy().reshape(-1, dim)) for b in batches if b.num_rows]
+        hour, x = (np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.int64), np.zeros((0, dim)))
         order = np.argsort(hour, kind="stable")
         hour, x = hour[order], x[order]
-        rows = []
+        (centers, weights), rows = start, []
         for h in hours:
             a, b = np.searchsorted(hour, [h, h + 1])
-            after, sizes = _after(after, _stats_of(x[a:b], after, digits), decay, digits)
-            rows.append({"hour": h, "centers": after.centers, "weights": after.weights, "sizes": sizes})
+            stats = stats_of(x[a:b], centers)
+            centers, weights = update(ids, centers, weights, stats)
+            rows.append({"hour": h, "centers": centers, "weights": weights, "sizes": [stats[c][0] if c in stats else 0 for c in ids]})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
             ("hour", pa.int64()), ("centers", pa.list_(pa.list_(pa.float64()))), ("weights", pa.list_(pa.float64())), ("sizes", pa.list_(pa.int64()))]))
     return run
@@ -161,7 +149,9 @@ def learn(points: DataFrame, hours: list[int], start: Model, decay: float, digit
         sizes = {r["hour"]: r["n"] for r in points.groupBy("hour").agg(F.count(F.lit(1)).alias("n")).collect()}
     for run in _runs(hours, sizes):
         if len(run) == 1:
-            settled = {run[0]: _after(model, batch_stats(points, run[0], model, digits), decay, digits)}
+            stats = batch_stats(points, run[0], model, digits)
+            after = model.with_centers(*_updater(decay, digits)(model.ids, model.centers, model.weights, stats))
+            settled = {run[0]: (after, tuple(stats[c][0] if c in stats else 0 for c in model.ids))}
         else:
             rows = (points.filter(F.col("hour").between(run[0], run[-1])).select("hour", "features").repartition(1)
                     .mapInArrow(_in_turn(run, model, decay, digits), "hour long, centers array<array<double>>, weights array<double>, sizes array<long>"))
