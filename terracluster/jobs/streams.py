@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numbers import select_once
 from ..operators.distances import Model
 from ..session import work_path
 from ..sources.stream_lines import hour_index, labeled_point, training_vector
@@ -52,9 +53,9 @@ def training_rows(lines: DataFrame) -> DataFrame:
 
 def scoring_rows(lines: DataFrame, id_column: str | None = "sl_id") -> DataFrame:
     """The readable lines (``line, file_mtime`` and an id) as scoring rows of the stream."""
-    p = labeled_point("line", DIM)
     own = F.col(id_column) if id_column else F.lit(None).cast("long")
-    return (lines.select(own.alias("id"), hour_index(F.col("file_mtime")).alias("hour"), p.alias("p"))
+    dated = lines.select(own.alias("id"), hour_index(F.col("file_mtime")).alias("hour"), "line")
+    return (select_once(dated, ("id", "hour"), [labeled_point("line", DIM).alias("p")])
             .filter(F.col("p").isNotNull())
             .select(F.lit("score").alias("role"), "id", F.col("p.label").alias("label"), "hour", F.col("p.features").alias("features")))
 

@@ -32,7 +32,8 @@ def _numbers_sql(text: str, sep: str) -> str:
 
 
 def _checked(arr: str, dim: int) -> str:
-    return f"CASE WHEN size({arr}) = {dim} AND forall({arr}, v -> v IS NOT NULL) THEN {arr} END"
+    """``arr`` if it has ``dim`` values and no null, else null; named once, so that it is parsed once."""
+    return f"get(filter(array({arr}), a -> size(a) = {dim} AND forall(a, v -> v IS NOT NULL)), 0)"
 
 
 def dense_sql(body: str, dim: int) -> str:
@@ -86,12 +87,10 @@ def labeled_point(line: str = "line", dim: int = 5) -> Column:
     old_vals = f"regexp_replace(trim(regexp_extract({body}, '{_OLD}', 2)), '[ \\\\t]+', ' ')"
     old_vec = _checked(f"CASE WHEN {old_vals} = '' THEN CAST(array() AS ARRAY<DOUBLE>) ELSE "
                        f"{_numbers_sql(old_vals, ' ')} END", dim)
-    sql = (f"CASE WHEN {body} RLIKE '{_LABELED}' THEN "
-           f"CASE WHEN {new_label} IS NOT NULL AND {new_vec} IS NOT NULL "
-           f"THEN named_struct('label', {new_label}, 'features', {new_vec}) END "
-           f"WHEN {body} RLIKE '{_OLD}' AND NOT startswith({body}, '(') THEN "
-           f"CASE WHEN {old_label} IS NOT NULL AND {old_vec} IS NOT NULL "
-           f"THEN named_struct('label', {old_label}, 'features', {old_vec}) END END")
+    whole = lambda label, vec: (f"get(filter(array(named_struct('label', {label}, 'features', {vec})), "
+                                "p -> p.label IS NOT NULL AND p.features IS NOT NULL), 0)")
+    sql = (f"CASE WHEN {body} RLIKE '{_LABELED}' THEN {whole(new_label, new_vec)} "
+           f"WHEN {body} RLIKE '{_OLD}' AND NOT startswith({body}, '(') THEN {whole(old_label, old_vec)} END")
     return F.expr(sql)
 
 
