@@ -27,7 +27,8 @@ DYING_RATIO = 1e-8
 SPLIT_SCALE = 1e-14
 
 # The most vectors that one task learns from; an hour with more is added up by all tasks.
-RUN_VECTORS = 1 << 15
+# A run costs a few jobs whatever its length, and its vectors fit a worker many times over.
+RUN_VECTORS = 1 << 18
 
 
 def _updater(decay: float, digits: int | None):

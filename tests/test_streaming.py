@@ -215,6 +215,16 @@ def test_swaying_models_take_few_jobs(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("swaying")) < 12
 
 
+def test_one_job_learns_many_vectors(spark):
+    """Sixty thousand made-up points in 300 hours; sums beyond 64 bits come out right, too."""
+    points = spark.range(60_000).selectExpr("id % 300 AS hour", "array(id % 7 / 10D, 5e14) AS features").cache()
+    start = Model.of([[0.0, 0.0], [0.0, 6e14]], weights=[0.0, 0.0])
+    settled = list(kmeans.learn(points, list(range(300)), start, 1.0))
+    assert len(settled) == 1 and list(settled[0]) == list(range(300))
+    assert sum(settled[0][299][0].weights) == pytest.approx(60_000)
+    assert max(abs(c[1] / 5e14 - 1) for c in settled[0][299][0].centers) < 1e-12
+
+
 @pytest.mark.parametrize("most", [1, 60])
 def test_runs_of_any_length_learn_the_same(spark, small_dir, monkeypatch, most):
     """Hours that all tasks add up, and hours that one task learns in turn."""
