@@ -105,8 +105,13 @@ def _in_turn(hours: list[int], model: Model, decay: float, digits: int | None):
                 scaled = own * 10.0 ** (digits or 0)
                 units = np.rint(scaled)
                 exact = digits is not None and bool((np.abs(units) < 2.0 ** 63).all() and (np.abs(scaled - units) <= slack).all())
-                # Python's integers hold any sum.
-                stats[cluster] = [len(own), exact, *([sum(map(int, c)) for c in units.T.tolist()] if exact else own.sum(axis=0).tolist())]
+                if not exact:
+                    sums = own.sum(axis=0).tolist()
+                elif np.abs(units).max() * len(own) < 2.0 ** 62:
+                    sums = units.astype(np.int64).sum(axis=0).tolist()
+                else:  # Python's integers hold any sum
+                    sums = [sum(map(int, c)) for c in units.T.tolist()]
+                stats[cluster] = [len(own), exact, *sums]
         return stats
 
     def run(batches):
