@@ -26,21 +26,20 @@ def _finite_sql(t: str) -> str:
             f"THEN try_cast({t} AS DOUBLE) END")
 
 
-def _numbers_sql(text: str, sep: str) -> str:
-    """Array of finite doubles from a separated list (null elements where unreadable)."""
-    return f"transform(split({text}, '{sep}', -1), t -> {_finite_sql('trim(t)')})"
+# For use within longer patterns: one match tells whether a whole list holds only numbers.
+_NUMBER = _DECIMAL_SQL.removeprefix("^").removesuffix("$")
 
 
-def _checked(arr: str, dim: int) -> str:
-    """``arr`` if it has ``dim`` values and no null, else null; named once, so that it is parsed once."""
-    return f"get(filter(array({arr}), a -> size(a) = {dim} AND forall(a, v -> v IS NOT NULL)), 0)"
+def _doubles_sql(text: str, sep: str) -> str:
+    """The numbers of a list as doubles, null if one overflows; ``text`` stands here once, so it is read once."""
+    return (f"get(filter(array(try_cast(split({text}, '{sep}', -1) AS ARRAY<DOUBLE>)), "
+            f"a -> array_max(a) <= {_MAX} AND array_min(a) >= -{_MAX}), 0)")
 
 
 def dense_sql(body: str, dim: int) -> str:
     """``[a, b, ...]`` with exactly ``dim`` finite values, else null."""
-    inner = f"regexp_extract({body}, '^\\\\[(.*)\\\\]$', 1)"
-    arr = _numbers_sql(inner, ",")
-    return f"CASE WHEN {body} RLIKE '^\\\\[.*\\\\]$' THEN {_checked(arr, dim)} END"
+    return (f"CASE WHEN {body} RLIKE '^\\\\[ *{_NUMBER} *(, *{_NUMBER} *){{{dim - 1}}}\\\\]$' "
+            f"THEN {_doubles_sql(f"substring_index(substring({body}, 2), ']', 1)", ',')} END")
 
 
 _SPARSE = "^\\\\(\\\\s*([0-9]+)\\\\s*,\\\\s*\\\\[([^\\\\]]*)\\\\]\\\\s*,\\\\s*\\\\[([^\\\\]]*)\\\\]\\\\s*\\\\)$"
@@ -48,21 +47,15 @@ _SPARSE = "^\\\\(\\\\s*([0-9]+)\\\\s*,\\\\s*\\\\[([^\\\\]]*)\\\\]\\\\s*,\\\\s*\\
 
 def sparse_sql(body: str, dim: int) -> str:
     """``(n,[indices],[values])`` of size ``dim`` as a dense array (zeros elsewhere), else null."""
-    size = f"try_cast(regexp_extract({body}, '{_SPARSE}', 1) AS INT)"
-    idx_text = f"regexp_extract({body}, '{_SPARSE}', 2)"
-    val_text = f"regexp_extract({body}, '{_SPARSE}', 3)"
-    idx = (f"CASE WHEN trim({idx_text}) = '' THEN CAST(array() AS ARRAY<INT>) ELSE "
-           f"transform(split({idx_text}, ',', -1), t -> CASE WHEN trim(t) RLIKE '^[0-9]+$' "
-           f"THEN try_cast(trim(t) AS INT) END) END")
-    vals = (f"CASE WHEN trim({val_text}) = '' THEN CAST(array() AS ARRAY<DOUBLE>) ELSE "
-            f"{_numbers_sql(val_text, ',')} END")
-    ok = (f"{body} RLIKE '{_SPARSE}' AND {size} = {dim} AND size({idx}) = size({vals}) "
-          f"AND forall({idx}, i -> i IS NOT NULL AND i >= 0 AND i < {dim}) "
-          f"AND size(array_distinct({idx})) = size({idx}) AND forall({vals}, v -> v IS NOT NULL)")
-    pairs = f"zip_with({idx}, {vals}, (a, b) -> named_struct('i', a, 'v', b))"
-    dense = (f"transform(sequence(0, {dim - 1}), p -> "
-             f"coalesce(try_element_at(filter({pairs}, z -> z.i = p), 1).v, CAST(0 AS DOUBLE)))")
-    return f"CASE WHEN {ok} THEN {dense} END"
+    size, idx_text, val_text = (f"regexp_extract({body}, '{_SPARSE}', {i})" for i in (1, 2, 3))
+    idx = (f"CASE WHEN trim({idx_text}) = '' THEN CAST(array() AS ARRAY<INT>) "
+           f"WHEN {idx_text} RLIKE '^ *[0-9]+ *(, *[0-9]+ *)*$' THEN try_cast(split({idx_text}, ',', -1) AS ARRAY<INT>) END")
+    vals = (f"CASE WHEN trim({val_text}) = '' THEN CAST(array() AS ARRAY<DOUBLE>) "
+            f"WHEN {val_text} RLIKE '^ *{_NUMBER} *(, *{_NUMBER} *)*$' THEN {_doubles_sql(val_text, ',')} END")
+    ok = f"size(s.i) = size(s.v) AND size(array_distinct(s.i)) = size(s.i) AND NOT exists(s.i, i -> i IS NULL OR i >= {dim})"
+    dense = f"transform(sequence(0, {dim - 1}), p -> coalesce(get(s.v, CAST(array_position(s.i, p) AS INT) - 1), CAST(0 AS DOUBLE)))"
+    return (f"CASE WHEN {body} RLIKE '{_SPARSE}' AND try_cast({size} AS INT) = {dim} "
+            f"THEN get(transform(array(named_struct('i', {idx}, 'v', {vals})), s -> CASE WHEN {ok} THEN {dense} END), 0) END")
 
 
 def vector_sql(body: str, dim: int) -> str:
@@ -85,8 +78,7 @@ def labeled_point(line: str = "line", dim: int = 5) -> Column:
     new_vec = vector_sql(f"trim(regexp_extract({body}, '{_LABELED}', 2))", dim)
     old_label = _finite_sql(f"trim(regexp_extract({body}, '{_OLD}', 1))")
     old_vals = f"regexp_replace(trim(regexp_extract({body}, '{_OLD}', 2)), '[ \\\\t]+', ' ')"
-    old_vec = _checked(f"CASE WHEN {old_vals} = '' THEN CAST(array() AS ARRAY<DOUBLE>) ELSE "
-                       f"{_numbers_sql(old_vals, ' ')} END", dim)
+    old_vec = f"CASE WHEN {old_vals} RLIKE '^{_NUMBER}( {_NUMBER}){{{dim - 1}}}$' THEN {_doubles_sql(old_vals, ' ')} END"
     whole = lambda label, vec: (f"get(filter(array(named_struct('label', {label}, 'features', {vec})), "
                                 "p -> p.label IS NOT NULL AND p.features IS NOT NULL), 0)")
     sql = (f"CASE WHEN {body} RLIKE '{_LABELED}' THEN {whole(new_label, new_vec)} "

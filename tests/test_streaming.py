@@ -282,6 +282,21 @@ def test_numbers_with_suffixes_are_unreadable(spark, line):
     assert row.select(training_vector("a"), labeled_point("b"), labeled_point("c")).first() == (None, None, None)
 
 
+def test_a_list_is_split_once(spark):
+    """Dense values, indices and sparse values: a line's lists stand once each in its expression."""
+    row = spark.createDataFrame([("[1,2,3,4,5]",)], "line string").select(training_vector().alias("v"))
+    assert row._jdf.queryExecution().analyzed().toString().count("split(") == 3
+
+
+@pytest.mark.parametrize("line, expected", [
+    ("(5,[3,0],[1e1, -.5])", [-0.5, 0.0, 0.0, 10.0, 0.0]), (" (5,[ ],[]) ", [0.0] * 5), ("[ 1,2 , 3.,4,+5]", [1.0, 2.0, 3.0, 4.0, 5.0]),
+    ("(5,[0,0],[1,2])", None), ("(5,[5],[1])", None), ("(5,[99999999999],[1])", None), ("(5,[0],[1e999])", None), ("(5,[0],[])", None),
+    ("(4,[0],[1])", None), ("[1,2,3,4]", None), ("[1,2,3,4,5,6]", None), ("[1,2,3,4,-1e999]", None), ("[1,2,,4,5]", None)])
+def test_vectors_of_lines(spark, line, expected):
+    row = spark.createDataFrame([(line, f"(1,{line.strip()})")], "a string, b string").select(training_vector("a"), labeled_point("b")["features"])
+    assert tuple(row.first()) == (expected, expected)
+
+
 def test_fit_kmeans_parallel_is_a_lloyd_fixed_point(spark, data_dir):
     x = vector_matrix(spark, data_dir)
     rows = sorted(vectors.fit_kmeans_parallel(spark, data_dir).collect(), key=lambda r: r["cluster"])
