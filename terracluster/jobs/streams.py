@@ -138,8 +138,9 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     start = fresh_start(spark, data_dir)
     state = run_training(spark, data_dir, start, 1.0, "score_stream")
     hours = [Hour.of(r) for r in hour_table(spark, state).orderBy("hour").collect()]  # k centers per training hour
-    points = scoring_rows(read_table(spark, data_dir, "score_lines"))
-    scored = score_as_of(points, [None, *(h.hour for h in hours)], [start, *(h.model for h in hours)])
+    lines = read_table(spark, data_dir, "score_lines")
+    scored = score_as_of(scoring_rows(lines), [None, *(h.hour for h in hours)], [start, *(h.model for h in hours)],
+                         point_hours=lines.select(hour_index(F.col("file_mtime")).alias("hour")))
     return scored.select(F.col("id").alias("sl_id"), "label", "cluster")
 
 

@@ -166,16 +166,18 @@ def learn(points: DataFrame, hours: list[int], start: Model, decay: float, digit
         yield settled
 
 
-def score_as_of(points: DataFrame, hours: list, models: list, broadcast_limit: int = 100_000) -> DataFrame:
+def score_as_of(points: DataFrame, hours: list, models: list, broadcast_limit: int = 100_000,
+                point_hours: DataFrame | None = None) -> DataFrame:
     """Score ``points`` (columns ``hour``, ``features``, ...) with the model after the last
     training batch whose hour is at or before the point's hour.
 
     The hour -> model table has one row per distinct scoring hour; it is joined to
     the points by hour, broadcast when its size is within ``broadcast_limit`` rows,
-    and distances are computed against the joined centers.
+    and distances are computed against the joined centers.  ``point_hours`` may name the
+    points' ``hour`` values, and more, where that is cheaper than making the points.
     """
     spark = points.sparkSession
-    score_hours = [r["hour"] for r in points.select("hour").distinct().collect()]
+    score_hours = [r["hour"] for r in (points if point_hours is None else point_hours).select("hour").distinct().collect()]
     known = hours[1:]
     rows = []
     for h in score_hours:

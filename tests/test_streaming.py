@@ -297,6 +297,13 @@ def test_vectors_of_lines(spark, line, expected):
     assert tuple(row.first()) == (expected, expected)
 
 
+def test_known_hours_spare_a_pass_over_the_points(spark):
+    hours = spark.createDataFrame([(1,), (5,)], "hour long")
+    unread = hours.select("hour", F.array(F.lit(0.0)).alias("features")).filter(F.raise_error(F.concat(F.lit("read "), "hour")).isNull())
+    model = Model.of([[0.0], [1.0]])
+    assert kmeans.score_as_of(unread, [None, 2], [model, model], point_hours=hours).columns == ["hour", "features", "cluster", "sqdist"]
+
+
 def test_fit_kmeans_parallel_is_a_lloyd_fixed_point(spark, data_dir):
     x = vector_matrix(spark, data_dir)
     rows = sorted(vectors.fit_kmeans_parallel(spark, data_dir).collect(), key=lambda r: r["cluster"])
