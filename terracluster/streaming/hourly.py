@@ -11,8 +11,8 @@ learned from it.  ``apply_lines`` takes one micro-batch of a stream:
    (``kmeans.learn``), and what it has learned is saved before the next one.
 3. The points to score in these hours are scored anew, and each hour's counts and costs are set.
 
-Points, scores and counts are replaced hour by hour, never added to, so a micro-batch that runs
-again after a stop changes nothing.  The hours at hand, a bounded number, are written whole for
+A micro-batch writes its points and scores to folders of its own, and of an hour only the newest
+scores count, so a micro-batch that runs again after a stop changes nothing.  The hours at hand, a bounded number, are written whole for
 each epoch; the file of the epoch before stays until the next one.  Older hours move to the
 history now and then, which only reports and files older than that read.
 """
@@ -34,6 +34,7 @@ from .kmeans import learn, score_as_of
 HOURS_AT_HAND = 24 * 14
 HOUR_SCHEMA = ("epoch long, hour long, batch_id long, learned boolean, ids array<int>, centers array<array<double>>, "
                "weights array<double>, sizes array<long>, n_trained long, n long, sqdist double")
+SCORE_SCHEMA = "id long, label double, cluster int, sqdist double, hour long"
 
 
 class StreamStopped(RuntimeError):
@@ -63,25 +64,31 @@ class Hour:
                     tuple(r["sizes"]), r["n_trained"], r["n"], r["sqdist"])
 
 
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
+
+
 def _read(spark: SparkSession, path: str, schema: str = HOUR_SCHEMA) -> DataFrame:
-    """The table at ``path``, empty if nothing has been written there yet."""
+    """The table at ``path``, empty (at no cost) if nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return _empty(spark, schema)
 
 
 def read_scores(spark: SparkSession, scores: str) -> DataFrame:
     """The scored points of all hours: ``id, label, cluster, sqdist, hour``."""
-    return _read(spark, scores, "id long, label double, cluster int, sqdist double, hour long")
+    saved = _read(spark, scores, f"{SCORE_SCHEMA}, epoch long")
+    newest = saved.groupBy("hour").agg(F.max("epoch").alias("epoch"))
+    return saved.join(F.broadcast(newest), ["hour", "epoch"]).select("id", "label", "cluster", "sqdist", "hour")
 
 
 def _write(spark: SparkSession, hours: list[Hour], epoch: int, path: str, mode: str = "overwrite") -> None:
     """Save ``hours``; as an Arrow table they reach Spark without a Python worker."""
     rows = [h.row(epoch) for h in hours]
-    saved = spark.createDataFrame(pa.Table.from_pylist(rows), StructType.fromDDL(HOUR_SCHEMA)) if rows else spark.createDataFrame([], HOUR_SCHEMA)
+    saved = spark.createDataFrame(pa.Table.from_pylist(rows), StructType.fromDDL(HOUR_SCHEMA)) if rows else _empty(spark, HOUR_SCHEMA)
     saved.coalesce(1).write.mode(mode).parquet(path)
 
 
@@ -116,20 +123,18 @@ def latest_model(spark: SparkSession, state: str, start: Model) -> Model:
     return Hour.of(last).model if last else start
 
 
-def _points(spark: SparkSession, state: str, like: DataFrame, role: str, hours: list[int]) -> DataFrame:
-    """The stored points from the first to the last of ``hours``.  They lie in folders by day; files
-    that hold none of them are skipped."""
-    folder = f"{state}/points"
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema)
-    days = sorted({h // 24 for h in hours})
-    return (spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/role={role}/day={d}" for d in days])
-            .filter(F.col("hour").between(min(hours), max(hours))).drop("role", "day"))
-
-
-def _put(df: DataFrame, path: str, *keys: str) -> None:
-    """Write ``df`` in folders by ``keys``, replacing just the folders it has rows for."""
-    (df.hint("rebalance", *keys).write.partitionBy(*keys).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
+def _points(batch: DataFrame, state: str, role: str, all_new: bool, hours: list[int]) -> DataFrame:
+    """The points from the first to the last of ``hours``: those of ``batch`` if it brought ``all_new``
+    hours, else the stored ones.  These lie in folders by day; files that hold none of them are skipped."""
+    if all_new:
+        points = batch.filter(F.col("role") == role).drop("role")
+    else:
+        folder = f"{state}/points"
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)
+        days = sorted({h // 24 for h in hours})
+        points = (batch.sparkSession.read.schema(schema).option("basePath", folder)
+                  .parquet(*[f"{folder}/role={role}/day={d}" for d in days]).drop("role", "day", "epoch"))
+    return points.filter(F.col("hour").between(min(hours), max(hours)))
 
 
 def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state: str, scores: str | None = None,
@@ -137,12 +142,13 @@ def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state:
     """Take in one micro-batch: ``role`` (train or score), ``hour``, ``features`` and more columns.
 
     Training lines may have null features: an unreadable line makes its hour a batch all the
-    same.  With ``scores``, scored points go there, one folder per hour.  ``stop_after`` stops
+    same.  It is read several times, so keep it cached.  With ``scores``, scored points go there,
+    one folder per micro-batch, to be read by ``read_scores``.  ``stop_after`` stops
     after that many trained hours, as a lost driver would; they are saved, and the next run of
     the same epoch goes on after them.
     """
     spark = batch.sparkSession
-    known = _at_hand(spark, state, epoch - 1)
+    known = _at_hand(spark, state, epoch - 1) if epoch else []
     if epoch and not known and not hour_table(spark, state).isEmpty():
         raise RuntimeError(f"{state} has no state of epoch {epoch - 1}: it belongs to another checkpoint")
     got: dict[str, set] = {"train": set(), "score": set()}
@@ -151,7 +157,9 @@ def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state:
     touched = got["train"] | got["score"]
     if not touched:
         return _write(spark, known, epoch, f"{state}/hours/slot={epoch % 2}")
-    _put(batch.withColumn("epoch", F.lit(epoch)).withColumn("day", F.floor(F.col("hour") / 24)), f"{state}/points", "role", "day", "epoch")
+    keys = ["role", "day", "epoch"]
+    (batch.withColumn("epoch", F.lit(epoch)).withColumn("day", F.floor(F.col("hour") / 24)).hint("rebalance", *keys)
+     .write.partitionBy(*keys).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{state}/points"))
     first = min(touched)
     if known and known[0].hour >= first:  # older than what is at hand
         known = sorted(map(Hour.of, hour_table(spark, state, before=epoch).collect()), key=lambda h: h.hour)
@@ -161,7 +169,9 @@ def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state:
     hours = [h for h in known if h.hour < first]
     done = {h.hour: h for h in _at_hand(spark, state, epoch) if h.hour >= first}
     todo = sorted(to_learn - set(done))[:stop_after]
-    points = _points(spark, state, batch, "train", todo).select("hour", "features").persist(StorageLevel.MEMORY_AND_DISK) if todo else None
+    points = _points(batch, state, "train", not later, todo).select("hour", "features") if todo else None
+    if todo and later:
+        points.persist(StorageLevel.MEMORY_AND_DISK)
     learning, settled, learned_now, saved = None, {}, 0, 0
     for hour in sorted(to_learn | to_score):
         last = hours[-1] if hours else Hour(None, -1, False, start)
@@ -182,13 +192,14 @@ def apply_lines(batch: DataFrame, epoch: int, start: Model, decay: float, state:
             if learned_now == stop_after:
                 _write(spark, hours[saved:], epoch, f"{state}/hours/slot={epoch % 2}", "append")
                 raise StreamStopped(f"stopped after {learned_now} batches")
-    if points is not None:
+    if todo and later:
         points.unpersist()
     if to_score:
-        scored = score_as_of(_points(spark, state, batch, "score", sorted(to_score)),
+        scored = score_as_of(_points(batch, state, "score", not later, sorted(to_score)),
                              [None, *(h.hour for h in hours)], [start, *(h.model for h in hours)])
         if scores:
-            _put(scored.drop("epoch", "features"), scores, "hour")
+            scored.drop("features").write.mode("overwrite").parquet(f"{scores}/epoch={epoch}")
+            scored = _read(spark, f"{scores}/epoch={epoch}", SCORE_SCHEMA)
         fits = {r["hour"]: r for r in scored.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), F.sum("sqdist").alias("sqdist")).collect()}
         hours = [replace(h, n=fits[h.hour]["n"], sqdist=fits[h.hour]["sqdist"]) if h.hour in fits else h for h in hours]
     if len(hours) > 2 * HOURS_AT_HAND:
@@ -209,9 +220,9 @@ def run_stream(lines: DataFrame, start: Model, decay: float, state: str, trigger
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             apply_lines(batch, epoch, start, decay, state, scores, stop_after, digits)
-            if scores and preview and not batch.filter("role = 'score'").isEmpty():
-                newest = batch.filter("role = 'score'").agg(F.max("hour")).first()[0]
-                read_scores(batch.sparkSession, scores).filter(F.col("hour") == newest).show(preview)
+            newest = batch.filter("role = 'score'").agg(F.max("hour")).first()[0] if scores and preview else None
+            if newest is not None:
+                _read(batch.sparkSession, f"{scores}/epoch={epoch}", SCORE_SCHEMA).filter(F.col("hour") == newest).show(preview)
         finally:
             batch.unpersist()
 

@@ -166,6 +166,24 @@ def test_a_trigger_reads_only_its_hours(spark, small_dir):
     assert read and all(hours == [last] for hours in read)
 
 
+def test_scores_of_a_trigger_lie_in_one_folder(spark):
+    """Forty hours of made-up points: files follow the number of triggers, and a late point scores later hours anew."""
+    rows = [(role, h, h, 1.0, [h % 3 + 0.5]) for h in range(40) for role in ("train", "score")]
+    lines = spark.createDataFrame(rows, "role string, id long, hour long, label double, features array<double>").cache()
+    start, state = Model.of([[0.0], [2.0]], weights=[0.0, 0.0]), work_path(spark, "folders")
+    whole = hourly._points(lines, state, "train", True, list(range(40)))
+    assert whole.count() == 40  # new hours are learned from the lines at hand, not read back
+    late = F.col("hour").isin(20, 30) & (F.col("role") == "train")
+    hourly.apply_lines(lines.filter(~late), 0, start, 1.0, state, f"{state}/scores")
+    hourly.apply_lines(lines.filter(late), 1, start, 1.0, state, f"{state}/scores")
+    folders = sorted(f for f in os.listdir(f"{state}/scores".removeprefix("file:")) if "=" in f)
+    assert folders == ["epoch=0", "epoch=1"]
+    once = work_path(spark, "once")
+    hourly.apply_lines(lines, 0, start, 1.0, once, f"{once}/scores")
+    scores = [sorted(map(tuple, hourly.read_scores(spark, f"{s}/scores").collect())) for s in (state, once)]
+    assert len(scores[0]) == 40 and close_to(*scores)
+
+
 def test_restart_goes_on_after_the_last_saved_hour(spark, small_dir):
     start, state = streams.fresh_start(spark, small_dir), work_path(spark, "restart")
     with pytest.raises(StreamingQueryException, match="stopped after"):
