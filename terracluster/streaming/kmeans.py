@@ -27,8 +27,9 @@ DYING_RATIO = 1e-8
 SPLIT_SCALE = 1e-14
 
 # The most vectors that one task learns from; an hour with more is added up by all tasks.
-# A run costs a few jobs whatever its length, and its vectors fit a worker many times over.
-RUN_VECTORS = 1 << 18
+# A run costs a few jobs whatever its length, and its vectors fit a worker many times over:
+# with five values each they take 40 MB.
+RUN_VECTORS = 1 << 20
 
 
 def _updater(decay: float, digits: int | None):

@@ -243,6 +243,13 @@ def test_one_job_learns_many_vectors(spark):
     assert max(abs(c[1] / 5e14 - 1) for c in settled[0][299][0].centers) < 1e-12
 
 
+def test_small_hours_share_a_job_up_to_a_million_vectors(spark):
+    """Half a million made-up points in 500 hours."""
+    points = spark.range(500_000).selectExpr("id % 500 AS hour", "array(id % 7 / 10D) AS features").cache()
+    settled = list(kmeans.learn(points, list(range(500)), Model.of([[0.0], [0.6]], weights=[0.0, 0.0]), 1.0))
+    assert [len(s) for s in settled] == [500] and sum(settled[0][499][0].weights) == pytest.approx(500_000)
+
+
 @pytest.mark.parametrize("most", [1, 60])
 def test_runs_of_any_length_learn_the_same(spark, small_dir, monkeypatch, most):
     """Hours that all tasks add up, and hours that one task learns in turn."""
