repair_readings: shuffle plain values, and only the times that have a gap

Symptom: repair_readings shuffled 591 MB for a log of 81 MB; most of it came from filling gaps.
Evidence: The windows' time-and-value pairs were built before the shuffle, which made it 269 MB, and the filled course of every node (72 MB) was shuffled into a join that needs 4 % of its times.
Fix: values_at deals out plain values and looks up times and values as separate columns. It returns only the times that the caller asks for; all rows still count as neighbours.
Effect: at 1 GB of input CPU 901 -> 723 s, shuffle 6.12 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 738 MB; at 6 GB of input CPU 4018 -> 3307 s, shuffle 34.68 -> 21.63 GB, spill 4.61 -> 5.00 GB, read 12.10 -> 12.10 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 979 -> 710 s, shuffle 6.07 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 570 -> 738 MB.

@@ -39,7 +39,7 @@ def repair_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     measured_lines(read_table(spark, data_dir, "sensor_log")).write.parquet(path)
     lines = spark.read.parquet(path)
     gap = F.greatest(*[F.col(n).isNull() for n in FEATURES])
-    course = values_at(lines, "node_id", "time", FEATURES, REPAIR_REACH)
+    course = values_at(lines, "node_id", "time", FEATURES, REPAIR_REACH, asked=gap)
     course = course.select("node_id", "time", *[F.col(n).alias(f"near_{n}") for n in FEATURES])
     filled = sum((F.col(n).isNull() & F.col(f"near_{n}").isNotNull()).cast("int") for n in FEATURES)
     repaired = lines.filter(gap).join(course, ["node_id", "time"]).select(
