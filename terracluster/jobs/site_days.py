@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import local_date
@@ -60,17 +60,19 @@ def load_delivery(rows: DataFrame, monday: date | None, sites: DataFrame, model:
     parsed = parsed.withColumn("day", local_date(F.col("local_time")))
     good = F.col("valid") & F.col("day").isNotNull()
     path = work_path(spark, "delivery")
-    (assign(select_features(parsed.withColumn("good", good)), model).join(sites, "node_id", "left")
-     .select("line_id", "file_name", "line_no", F.when(~F.col("good"), F.col("line")).alias("line"), F.sha2("line", 256).alias("digest"),
-             "good", F.coalesce("reason", F.lit("bad_time")).alias("reason"), "day", "site", "cluster").write.parquet(path))
-    lines = spark.read.parquet(path)
+    read = (assign(select_features(parsed.withColumn("good", good)), model).join(sites, "node_id", "left")
+            .select("line_id", "file_name", "line_no", F.when(~F.col("good"), F.col("line")).alias("line"), F.sha2("line", 256).alias("digest"),
+                    "good", F.coalesce("reason", F.lit("bad_time")).alias("reason"), "day", "site", "cluster"))
+    # The days of the readings are noted while the lines are written, which saves a scan for them.
+    seen = Observation()
+    read.observe(seen, F.collect_set(F.when(F.col("good"), F.col("day"))).alias("days")).write.parquet(path)
+    lines, days = spark.read.schema(read.schema).parquet(path), seen.get["days"]
 
     delivery = str(monday or "no arrival")
     bad = lines.filter("not good").select("line_id", "file_name", "line_no", "line", "reason", F.lit(delivery).alias("delivery"))
     aside.release(spark, {UNREADABLE: Load(bad, (delivery,))})
 
     readings = lines.filter("good").select("day", "file_name", "line_no", "digest", "site", "cluster")
-    days = [r[0] for r in readings.select("day").distinct().collect()]
     fresh = readings.join(tables.read(spark, COUNTED, days), ["day", "file_name", "line_no", "digest"], "left_anti")
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:

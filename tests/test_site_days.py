@@ -83,3 +83,12 @@ def test_deliveries_add_up(spark, tables, tmp_path, monkeypatch):
     aside = TableFolder(f"{state}/aside", part_by="delivery").read(spark, site_days.UNREADABLE)
     assert {(r["line_id"], r["reason"], r["delivery"]) for r in aside.collect()} == {
         (3, "too_few_fields", "2025-05-05"), (7, "bad_time", "2025-05-12")}
+
+
+def test_the_days_of_a_delivery_are_known_without_another_scan(spark, tables, tmp_path, monkeypatch):
+    log, sites = tables
+    frame, read = type(log), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda self: read.extend(self.inputFiles()) or collect(self))
+    assert site_days.load_delivery(log, FIRST, sites, MODEL, str(tmp_path / "state")) == [date(2025, 5, 5), date(2025, 5, 6)]
+    assert read and not [f for f in read if "/delivery/" in f]
